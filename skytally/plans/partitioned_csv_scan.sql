@@ -1,0 +1,2 @@
+WITH stored AS {{ snapshot_csv_round_trip }}
+SELECT * FROM (WITH flight AS (FROM stored) FROM {{ clean_flights }})
