@@ -15,25 +15,24 @@ _RECORD = rf"(?s)\A{_FIELD}(?:\|{_FIELD})*+\z"
 _NEXT_FIELD = rf"(?s)\G({_FIELD})\|"
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    unescaped = F.regexp_replace(inside, r'\\(["\\])', "$1")
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
-
-
 def split_at_pipes(line: Column | str) -> Column:
     """The pieces between pipes, with no regard for quotes."""
     return F.split(line, r"\|")
 
 
 def split_record(name: str) -> Column:
-    """The fields of a line, or null if one of them is not well formed.
+    """The fields of a line, still quoted, or null if one of them is not well formed.
 
     A field that starts with a double quote runs to the closing one, and a backslash escapes a
     quote or a backslash inside it. Anywhere else both are plain characters.
     """
     line = F.col(name)
     fields = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(_NEXT_FIELD), 1)
-    return F.when(~line.contains('"'), split_at_pipes(line)).when(
-        line.rlike(_RECORD), F.transform(fields, _unquote)
-    )
+    return F.when(~line.contains('"'), split_at_pipes(line)).when(line.rlike(_RECORD), fields)
+
+
+def unquote(field: Column) -> Column:
+    """The text of a well-formed field."""
+    inside = F.substring(field, 2, F.length(field) - 2)
+    unescaped = F.regexp_replace(inside, r'\\(["\\])', "$1")
+    return F.when(field.startswith('"'), unescaped).otherwise(field)

@@ -4,22 +4,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_object(name: str) -> Column:
-    """The text as a variant if it is exactly one complete JSON object, else null.
+def _seal(name: str) -> Column:
+    return F.hex(F.xxhash64(name))
+
+
+def parse_sealed(name: str) -> Column:
+    """Parse a text column into an envelope for `unseal`.
 
     Spark's parser stops after the first value and ignores whatever follows. The text is therefore
-    parsed as the first element of an array whose second element is the text's own hash, and it
-    counts as complete only if that hash is found in its place.
+    parsed inside an array that ends with the text's own hash, and that hash is only found in second
+    place if the text is exactly one JSON value.
     """
-    seal = F.hex(F.xxhash64(name))
-    sealed = F.try_parse_json(F.concat(F.lit("["), name, F.lit(',"'), seal, F.lit('"]')))
+    return F.try_parse_json(F.concat(F.lit("["), name, F.lit(',"'), _seal(name), F.lit('"]')))
 
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-    # Passing the parsed value through a one-element array parses it once for both of its uses.
-    return F.when(F.col(name).rlike(r"\A\s*\{"), F.transform(F.array(sealed), unseal)[0])
+def unseal(envelope: str, name: str, schema: str) -> Column:
+    """The text as a struct of `schema` if it was one complete JSON object, else null."""
+    intact = F.try_variant_get(envelope, "$[1]", "string") == _seal(name)
+    return F.when(intact, F.try_variant_get(envelope, "$[0]", schema))
 
 
 def json_string(value: Column) -> Column:
@@ -27,7 +29,8 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def json_number(value: Column) -> Column:
-    """A variant that is a JSON number, as a double; null for any other value."""
+def json_number(parent: Column, member: str) -> Column:
+    """A variant's `member` as a double if it is a JSON number; null for any other value."""
+    value = F.try_variant_get(parent, f"$.{member}", "variant")
     castable_non_number = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(~castable_non_number, F.try_variant_get(value, "$", "double"))
+    return F.when(~castable_non_number, F.try_variant_get(parent, f"$.{member}", "double"))

@@ -8,7 +8,7 @@ SENTINEL = "N/A"
 UNKNOWN_TEXT = (SENTINEL, "")
 
 _PLAIN_DECIMAL = r"\A[0-9]+(?:\.[0-9]+)?\z"
-_BLANKS = "".join(map(chr, range(ord(" "), -1, -1)))
+_BLANKS = "".join(map(chr, range(ord(" ") + 1)))
 
 
 def is_known(name: str) -> Column:
@@ -29,7 +29,11 @@ def plain_decimal(name: str) -> Column:
 
 def stored_text(name: str) -> Column:
     """Text as the flight store keeps it: no outer spaces or control characters, null if empty."""
-    return F.nullif(F.btrim(name, F.lit(_BLANKS)), F.lit(""))
+    text = F.col(name)
+    # Trimming a set of characters is slow, so it is spared the text whose end bytes are fine.
+    raw, space = text.cast("binary"), F.lit(b" ")
+    tidy = F.least(F.substring(raw, 1, 1), F.substring(raw, -1, 1)) > space
+    return F.when(tidy, text).otherwise(F.nullif(F.btrim(text, F.lit(_BLANKS)), F.lit("")))
 
 
 def continent_of(timezone: str) -> Column:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.delimited import split_at_pipes, split_record
+from skytally.functions.delimited import split_at_pipes, split_record, unquote
 from skytally.operators.cleaning import clean_flights, unknown_to_null
 from skytally.operators.joins import lookup
 from skytally.schemas import (
@@ -24,9 +24,10 @@ from skytally.schemas import (
     snapshot_record,
     text_columns,
 )
-from skytally.session import run_together
+from skytally.session import cached, run_together
 from skytally.sources.folders import new_folder
 from skytally.sources.landed import read_table
+from skytally.sources.scratch import materialize
 from skytally.sources.tables import SNAPSHOT_FOLDER, SnapshotTable, Table
 
 log = logging.getLogger(__name__)
@@ -38,44 +39,49 @@ _LINE = {"file_path": STRING, "line_no": LONG}
 _SET_ASIDE = record(**_LINE, line_text=STRING, status=STRING)
 
 
-def _path_snapshot() -> dict[str, Column]:
-    """The `date` and `hour` in a file's path. The date is null unless the whole path is right."""
-    return {
-        "date": F.regexp_extract("file_path", _SNAPSHOT_FILE, 1).try_cast("date"),
-        "hour": F.regexp_extract("file_path", _SNAPSHOT_FILE, 2).try_cast("int"),
-    }
+def _path_date() -> Column:
+    """The date in a file's path; null unless the whole path is that of a snapshot file."""
+    return F.regexp_extract("file_path", _SNAPSHOT_FILE, 1).try_cast("date")
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str], exact_header: bool) -> DataFrame:
-    """Every line after a header with its `status`, its snapshot and the text of `columns`.
-
-    The status is the first that applies of `bad_path`, `bad_header`, `bad_record` and `ok`. With
-    `exact_header`, a header must list exactly `columns`. Without, any distinct names that include
-    `id` will do: fields are then matched by name, and a column that the file lacks is null.
-    """
+def _layouts(lines: DataFrame, columns: Sequence[str], exact_header: bool) -> DataFrame:
+    """Per usable file: its snapshot, its `width` in fields, and the `places` of `columns`."""
     names = split_at_pipes("line_text")
     if exact_header:
         usable = F.col("line_text") == "|".join(columns)
     else:
         usable = F.array_contains(names, "id") & (F.array_distinct(names) == names)
-    layouts = lines.filter((F.col("line_no") == 1) & usable).select(
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name) - 1)
+    return lines.filter((F.col("line_no") == 1) & usable & _path_date().isNotNull()).select(
         "file_path",
+        _path_date().alias("date"),
+        F.regexp_extract("file_path", _SNAPSHOT_FILE, 2).try_cast("int").alias("hour"),
         F.array_size(names).alias("width"),
-        F.array(*(F.array_position(names, name) for name in columns))
-        .cast("array<int>")
-        .alias("places"),
+        places.cast("array<int>").alias("places"),
     )
+
+
+def parse_lines(lines: DataFrame, columns: Sequence[str], exact_header: bool) -> DataFrame:
+    """Every line after a header with its `status`, its snapshot and the text of `columns`.
+
+    The status is the first that applies of `bad_path`, `bad_header`, `bad_record` and `ok`. With
+    `exact_header`, a header must list exactly `columns`. Without, any distinct names that include
+    `id` will do: fields are then matched by name, and a column that the file lacks is null.
+    """
+    # Stored first, so that Spark sees how small the layouts are and need not shuffle the lines.
+    layouts = materialize(_layouts(lines, columns, exact_header))
     status = (
-        F.when(F.isnull("date"), "bad_path")
-        .when(F.isnull("width"), "bad_header")
-        .when(F.array_size("fields") == F.col("width"), "ok")
-        .otherwise("bad_record")
+        F.when(F.array_size("fields") == F.col("width"), "ok")
+        .when(F.isnotnull("width"), "bad_record")
+        .when(_path_date().isNotNull(), "bad_header")
+        .otherwise("bad_path")
     )
-    places = F.col("places")
-    cells = {name: F.get("fields", places[index] - 1) for index, name in enumerate(columns)}
+    cells = {
+        name: unquote(F.get("fields", F.get("places", index))) for index, name in enumerate(columns)
+    }
     return (
         lookup(lines.filter(F.col("line_no") > 1), layouts, ["file_path"])
-        .withColumns({**_path_snapshot(), "fields": split_record("line_text")})
+        .withColumn("fields", split_record("line_text"))
         .withColumns({"status": status, **cells})
         .drop("width", "places", "fields")
     )
@@ -84,14 +90,15 @@ def parse_lines(lines: DataFrame, columns: Sequence[str], exact_header: bool) ->
 def load_lines(parsed: DataFrame, flights: SnapshotTable, quarantine: Table) -> None:
     """Add the good lines to `flights` and the others to `quarantine`, each at most once."""
     ok = F.col("status") == "ok"
-    writes = [
-        partial(flights.append_new, parsed.filter(ok), list(_LINE)),
-        partial(quarantine.append_new, parsed.filter(~ok), list(_LINE)),
-    ]
-    run_together(parsed.sparkSession, writes)
+    with cached(parsed.withColumn("line_text", F.when(~ok, F.col("line_text")))) as lines:
+        writes = [
+            partial(flights.append_new, lines.filter(ok), list(_LINE)),
+            partial(quarantine.append_new, lines.filter(~ok), list(_LINE)),
+        ]
+        run_together(parsed.sparkSession, writes)
     skipped = quarantine.read().groupBy("status").agg(F.count("*"), F.count_distinct("file_path"))
     for status, line_count, file_count in skipped.collect():
-        log.info("%s: %d lines of %d files are in %s", status, line_count, file_count, quarantine.path)
+        log.info("In quarantine as %s: %d lines of %d files", status, line_count, file_count)
 
 
 def stored_csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.json import json_string, parse_object
+from skytally.functions.json import json_string, parse_sealed, unseal
 from skytally.operators.snapshots import stamp
 from skytally.schemas import (
     AIRLINE,
@@ -34,7 +34,7 @@ ANSWER_SCHEMA = """struct<
     airline: struct<icao: variant, name: variant>,
     origin: struct<iata: variant, name: variant, timezone: variant>,
     destination: struct<iata: variant, name: variant, timezone: variant>,
-    trail: array<struct<ts: variant, lat: variant, lon: variant>>
+    trail: array<variant>
 >"""
 
 _MEMBERS = {
@@ -61,14 +61,16 @@ def parse_answers(lines: DataFrame) -> DataFrame:
     The status is `malformed` unless the payload is one complete JSON object, `no_id` unless that
     has a string as its id, and else `ok`. A member that is not a JSON string gives null.
     """
-    answer = F.try_variant_get(parse_object("payload"), "$", ANSWER_SCHEMA)
+    flat = {name: json_string(F.col(f"answer.{path}")) for name, path in _MEMBERS.items()}
     status = F.when(F.isnull("answer"), "malformed").when(F.isnull("id"), "no_id").otherwise("ok")
     # Filters are not pushed through a generator, so later ones cannot parse the payload again.
     return (
-        lines.withColumn("answer", F.explode(F.array(answer)))
-        .withColumns({name: json_string(F.col(f"answer.{path}")) for name, path in _MEMBERS.items()})
+        lines.withColumn("envelope", parse_sealed("payload"))
+        .withColumn("answer", unseal("envelope", "payload", ANSWER_SCHEMA))
+        .withColumn("answer", F.explode(F.array("answer")))
+        .withColumns(flat)
         .withColumns({"status": status, "trail": F.col("answer.trail")})
-        .drop("answer")
+        .drop("envelope", "answer")
     )
 
 

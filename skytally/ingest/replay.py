@@ -28,7 +28,7 @@ def retry_unanswered(polls: Polls, late_lines: DataFrame, table: ExtractTable) -
         .withColumnsRenamed({"line_id": "response_id", "landed_at": "fetched_at"})
         .select(*LANDED["flight_details"].names)
     )
-    return enrich(Polls(unanswered.distinct(), late_details, polls.airports), table.columns)
+    return enrich(polls._replace(details=late_details), table.columns, unanswered.distinct())
 
 
 def run_replay(polls: Polls, late_lines: DataFrame, table: ExtractTable) -> DataFrame:

@@ -4,7 +4,7 @@ A row keeps the ticks of the snapshots that listed the flight rather than their
 snapshot again counts nothing twice. That list grows with the flight's duration, not its rows.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,28 +25,24 @@ def register_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _REGISTER, "id")
 
 
-def _fold(rows: DataFrame, all_ticks: Column, tick: Column) -> DataFrame:
-    """Per id, its ticks and the route of its latest row; among equals the smallest, nulls last."""
+def _fold(entries: DataFrame) -> DataFrame:
+    """Per id, all ticks and the route of its latest entry; of several the smallest, nulls last."""
     nulls_last = [part for name in _ROUTE for part in (F.isnull(name), F.col(name))]
     return (
-        rows.groupBy("id")
+        entries.withColumn("tick", F.explode("ticks"))
+        .groupBy("id")
         .agg(
-            F.sort_array(all_ticks).alias("ticks"),
-            F.min(F.struct(-tick, *nulls_last)).alias("latest"),
+            F.sort_array(F.collect_set("tick")).alias("ticks"),
+            F.min(F.struct(-F.col("tick"), *nulls_last)).alias("latest"),
         )
         .select("id", "ticks", *(f"latest.{name}" for name in _ROUTE))
     )
 
 
-def _combine(entries: DataFrame) -> DataFrame:
-    all_ticks = F.array_distinct(F.flatten(F.collect_list("ticks")))
-    return _fold(entries, all_ticks, F.array_max("ticks"))
-
-
 def upsert_register(register: KeyedTable, flights: DataFrame) -> None:
     """Merge a batch of stored flights. No earlier snapshot is needed."""
-    sightings = clean_flights(flights, "id").withColumn("tick", snapshot_tick())
-    register.merge(_fold(sightings, F.collect_set("tick"), F.col("tick")), _combine)
+    entries = clean_flights(flights, "id").withColumn("ticks", F.array(snapshot_tick()))
+    register.merge(entries.select(*_REGISTER.names), _fold)
 
 
 def read_register(register: KeyedTable) -> DataFrame:

@@ -6,10 +6,9 @@ to the neighbouring community that suits them best. Both are joins and partial a
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.operators.joins import lookup
 from skytally.sources.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
@@ -17,8 +16,7 @@ log = logging.getLogger(__name__)
 
 def _with_volume(members: DataFrame) -> DataFrame:
     """Add the `volume` of each node's community: the sum of its members' `strength`."""
-    volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
-    return lookup(members, volumes, ["community"])
+    return members.withColumn("volume", F.sum("strength").over(Window.partitionBy("community")))
 
 
 def _pulls(links: DataFrame, members: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import lookup
-from skytally.sources.scratch import materialize, materialize_and_measure
+from skytally.sources.scratch import materialize, materialize_and_measure, materialize_together
 
 _ITERATIONS_PER_STORED_STEP = 5
 
@@ -98,36 +98,31 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """For each `start` and each `node` it can reach, the fewest `hops` and the least `distance`.
 
-    Edges have a `length` that is not negative, and the two measures are minimised independently.
-    Each Bellman-Ford iteration follows only the edges of nodes that have just improved.
+    Edges have a `length` that is not negative, and the two measures are minimised independently,
+    by Bellman-Ford iterations in which only the nodes that have just improved make offers.
     """
-    edges = materialize(edges)
-    at_start = starts.select(
-        "start",
-        F.col("start").alias("node"),
-        F.lit(0).alias("hops"),
-        F.lit(0.0).alias("distance"),
-        F.lit(True).alias("improved"),
+    # A node keeps what it has by a free move to itself, so an iteration reads its input only once.
+    moving_or_staying = (
+        "stack(3, source, target, 1, length, source, source, 0, 0d, target, target, 0, 0d)"
+        " AS (node, target, hop, length)"
+    )
+    at_start = starts.selectExpr(
+        "start", "start AS node", "0 AS hops", "0d AS distance", "true AS improved"
     )
-    one_edge_further = {
-        "node": F.col("target"),
-        "hops": F.col("hops") + 1,
-        "distance": F.col("distance") + F.col("length"),
-    }
+    moves, reached = materialize_together(edges.selectExpr(moving_or_staying).distinct(), at_start)
+
+    staying = F.col("hop") == 0
+    distance = F.min(F.col("distance") + F.col("length"))
     best = [
-        F.min("hops").alias("hops"),
-        F.min("distance").alias("distance"),
+        F.min(F.col("hops") + F.col("hop")).alias("hops"),
+        distance.alias("distance"),
         # A node is first reached by its fewest hops, so only its distance can improve afterwards.
-        (~F.equal_null(F.min("distance"), F.min("known_distance"))).alias("improved"),
+        (~F.equal_null(distance, F.min(F.when(staying, F.col("distance"))))).alias("improved"),
     ]
-    reached, (improved,) = materialize_and_measure(at_start, F.count("*"))
+    improved = True
     while improved:
-        offers = (
-            reached.filter("improved")
-            .join(edges, F.col("node") == F.col("source"))
-            .withColumns(one_edge_further)
-        )
-        known = reached.withColumn("known_distance", F.col("distance"))
-        relaxed = known.unionByName(offers, allowMissingColumns=True).groupBy("start", "node")
-        reached, (improved,) = materialize_and_measure(relaxed.agg(*best), F.count_if("improved"))
+        for _ in range(_ITERATIONS_PER_STORED_STEP):
+            offers = reached.join(moves, "node").filter(staying | F.col("improved"))
+            reached = offers.groupBy("start", F.col("target").alias("node")).agg(*best)
+        reached, (improved,) = materialize_and_measure(reached, F.count_if("improved"))
     return reached.drop("improved")

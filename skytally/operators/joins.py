@@ -7,11 +7,35 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import time_slot
 
+# A key is hot from about 20,000 rows. Missing one costs time, never correctness.
+_SAMPLE_FRACTION = 0.001
+_HOT_FROM_SAMPLED_ROWS = 20
+_MAX_HOT_KEYS = 1000
+
 _AS_OF_SLOT_SECONDS = 60
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of `key`, null included, that a sample shows to be hot; the hottest 1,000."""
+    counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
+    hottest = counts.filter(F.col("count") >= _HOT_FROM_SAMPLED_ROWS).orderBy(F.desc("count"))
+    return [row[key] for row in hottest.take(_MAX_HOT_KEYS)]
+
+
+def _split(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
+    """The rows of the `hot` keys, and all the others."""
+    named = F.col(key).isin([value for value in hot if value is not None])
+    is_hot = F.isnull(key) | named if None in hot else F.isnotnull(key) & named
+    return rows.filter(is_hot), rows.filter(~is_hot)
+
+
+def _join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    added = [name for name in table.columns if name not in keys]
+    return facts.join(table, list(keys), how).select(*facts.columns, *added)
+
+
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `facts` to a `table` that has one row per key.
+    """Join `facts` to a narrow or smallish `table` that has one row per key.
 
     Spark broadcasts the table if it measures it as small, and otherwise splits the partitions of
     hot keys at run time. It can only split a join whose sides both come straight from a shuffle,
@@ -19,44 +43,81 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     through an expression that changes nothing keeps that shuffle in the plan.
     """
     reshuffled = table.withColumns({key: F.greatest(key, key) for key in keys})
-    added = [name for name in table.columns if name not in keys]
-    return facts.join(reshuffled, list(keys), how).select(*facts.columns, *added)
+    return _join(facts, reshuffled, keys, how)
 
 
-def as_of(
-    facts: DataFrame, versions: DataFrame, key: str, cutoff: Column, order: Sequence[str]
+def split_lookup(
+    facts: DataFrame, table: DataFrame, key: str, hot: Sequence, how: str = "left"
 ) -> DataFrame:
-    """Add to each fact the last of its key's `versions` at or before `cutoff`, or nulls.
+    """Like `lookup`, for a table that is too large to be shuffled a second time.
 
-    `order` names the versions' timestamp and then their tie-breakers. Facts and versions are never
-    paired up. They are laid on one timeline per key, along which the last version is carried
-    forward, first from minute to minute and then within each minute, so the work is linear and a
-    hot key is spread over many tasks.
+    Facts of the `hot` keys are not shuffled at all: they meet a broadcast of just those keys' rows,
+    one each. The other facts are shuffled to where the table already lies.
     """
-    values = [*order, *(name for name in versions.columns if name not in (key, *order))]
-    facts = facts.withColumn("moment", cutoff)
-    timeline = (
-        versions.select(key, F.col(order[0]).alias("moment"), F.struct(*values).alias("version"))
-        .unionByName(facts.select(key, "moment"), allowMissingColumns=True)
-        .filter(F.isnotnull(key))
-        .groupBy(key, "moment")
-        .agg(F.max("version").alias("version"))
-        .withColumn("slot", time_slot("moment", _AS_OF_SLOT_SECONDS))
-    )
-    earlier_slots = Window.partitionBy(key).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        timeline.groupBy(key, "slot")
-        .agg(F.max("version").alias("version"))
-        .withColumn("version", F.max("version").over(earlier_slots))
+    if not hot:
+        return _join(facts, table, [key], how)
+    hot_facts, other_facts = _split(facts, key, hot)
+    hot_rows, other_rows = _split(table, key, hot)
+    return _join(other_facts, other_rows, [key], how).union(
+        _join(hot_facts, F.broadcast(hot_rows), [key], how)
     )
+
+
+def _carry_forward(facts: DataFrame, versions: DataFrame, *keys: str) -> DataFrame:
+    """Give each fact the greatest `version` up to its `moment`, by sorting both into one line."""
     so_far = (
-        Window.partitionBy(key, "slot")
-        .orderBy(F.asc_nulls_first("moment"))
+        Window.partitionBy(*keys)
+        .orderBy(F.asc_nulls_first("moment"), F.asc_nulls_first("is_fact"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    known = (
-        timeline.unionByName(carried_in, allowMissingColumns=True)
+    return (
+        facts.withColumn("is_fact", F.lit(True))
+        .unionByName(versions, allowMissingColumns=True)
         .withColumn("version", F.max("version").over(so_far))
-        .select(key, "moment", "version.*")
+        .filter("is_fact")
+        .drop("is_fact")
+    )
+
+
+def _carry_forward_by_slot(facts: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """`_carry_forward` for hot keys: first from minute to minute, then within each minute."""
+    slot = time_slot("moment", _AS_OF_SLOT_SECONDS)
+    moments = facts.select(key, "moment").dropna().distinct().withColumn("slot", slot)
+    versions = versions.groupBy(key, "moment").agg(F.max("version").alias("version"))
+    versions = versions.withColumn("slot", slot)
+    earlier = Window.partitionBy(key).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried_in = (
+        versions.unionByName(moments, allowMissingColumns=True)
+        .groupBy(key, "slot")
+        .agg(F.max("version").alias("version"))
+        .withColumn("version", F.max("version").over(earlier))
+    )
+    in_slot = versions.unionByName(carried_in, allowMissingColumns=True)
+    known = _carry_forward(moments, in_slot, key, "slot").drop("slot")
+    return lookup(facts, known, [key, "moment"])
+
+
+def as_of(
+    facts: DataFrame,
+    versions: DataFrame,
+    key: str,
+    cutoff: Column,
+    order: Sequence[str],
+    hot: Sequence,
+) -> DataFrame:
+    """Add to each fact the last of its key's `versions` at or before `cutoff`, or nulls.
+
+    `order` names the versions' timestamp and then their tie-breakers. Facts and versions are never
+    paired up, so the work is linear, and the timelines of the `hot` keys are spread over tasks.
+    """
+    values = [*order, *(name for name in versions.columns if name not in (key, *order))]
+    facts = facts.withColumn("moment", cutoff)
+    versions = versions.filter(F.isnotnull(key)).select(
+        key, F.col(order[0]).alias("moment"), F.struct(*values).alias("version")
     )
-    return lookup(facts, known, [key, "moment"]).drop("moment")
+    hot_facts, other_facts = _split(facts, key, hot)
+    hot_versions, other_versions = _split(versions, key, hot)
+    matched = _carry_forward(other_facts, other_versions, key)
+    if hot:
+        matched = matched.unionByName(_carry_forward_by_slot(hot_facts, hot_versions, key))
+    return matched.select("*", "version.*").drop("moment", "version")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import lookup
+from skytally.sources.scratch import materialize
 
 _BLOCKS_PER_LOG_UNIT = 1000
 
@@ -50,7 +51,7 @@ def with_position(
     `block` must be a coarse, non-null form of `order` that never decreases along it. Each block is
     sorted on its own, and only the blocks' sums meet in one task. Keys must not be null.
     """
-    rows = rows.withColumn("block", block)
+    rows = materialize(rows.withColumn("block", block))
     group = Window.partitionBy(*keys)
     offsets = (
         rows.groupBy(*keys, "block")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally.functions.text import continent_of
 from skytally.operators.airports import with_distance
 from skytally.operators.cleaning import has_sentinel
-from skytally.operators.joins import lookup
+from skytally.operators.joins import hot_keys, split_lookup
 from skytally.operators.ranking import latest_per_key, top_places, with_position
 from skytally.operators.snapshots import stamp
 from skytally.schemas import (
@@ -70,15 +70,17 @@ def describe_flights(
     )
 
 
-def attach_flights(feed: DataFrame, flights: DataFrame) -> DataFrame:
-    """Each listing with its snapshot, and with the description and `verdict` of its flight."""
-    listings = lookup(stamp(feed, "observed_at"), flights, ["id"])
-    return listings.withColumn("verdict", F.coalesce("verdict", F.lit(NO_DETAILS)))
-
+def enrich(
+    polls: Polls, columns: Sequence[str] = FLIGHT_COLUMNS, listings: DataFrame | None = None
+) -> DataFrame:
+    """Each feed row with its snapshot, all that is known about its flight, and its `verdict`.
 
-def enrich(polls: Polls, columns: Sequence[str] = FLIGHT_COLUMNS) -> DataFrame:
-    """One row per feed row, with all that is known about it and its `verdict`."""
-    return attach_flights(polls.feed, describe_flights(polls.details, polls.airports, columns))
+    To enrich only some rows of the feed, pass them as `listings`.
+    """
+    flights = describe_flights(polls.details, polls.airports, columns)
+    stamped = stamp(polls.feed if listings is None else listings, "observed_at")
+    matched = split_lookup(stamped, flights, "id", hot_keys(polls.feed, "id"))
+    return matched.fillna({"verdict": NO_DETAILS})
 
 
 def rejected(enriched: DataFrame) -> DataFrame:

@@ -2,17 +2,18 @@
 
 import logging
 from collections.abc import Collection, Mapping
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators.cleaning import with_airline
-from skytally.operators.snapshots import Snapshot, snapshots_of
+from skytally.operators.snapshots import Snapshot
 from skytally.plans.config import EtlConfig
 from skytally.plans.indicators import INDICATORS, as_readings, compute_indicators, indicator_table
 from skytally.session import cached, run_together
 from skytally.sources.folders import new_folder
-from skytally.sources.landed import landed_table, read_flights
+from skytally.sources.landed import landed_table
 from skytally.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -38,23 +39,30 @@ def read_indicators(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: indicator_table(spark, folder, name).read() for name in INDICATORS}
 
 
-def run_transform(flights: Table, folder: str, require_airline: bool = False) -> None:
-    """Store the indicators of the newest snapshot, which is read once for all five.
+def update_indicators(
+    flights: Table, folder: str, snapshots: Collection[Snapshot], require_airline: bool = False
+) -> None:
+    """Compute and store the indicators of the given snapshots of `flights`.
 
-    With `require_airline`, flights without an airline are left out of every indicator.
+    From a columnar table each indicator scans just its own columns; a text table is parsed once
+    for all five. With `require_airline`, flights without an airline are left out of them all.
     """
-    with cached(flights.read_newest()) as newest:
-        tables = compute_indicators(with_airline(newest) if require_airline else newest)
-        store_indicators(flights.spark, tables, folder, snapshots_of(newest))
+    rows = flights.read_snapshots(snapshots)
+    if require_airline:
+        rows = with_airline(rows)
+    with nullcontext() if flights.is_columnar else cached(rows):
+        store_indicators(flights.spark, compute_indicators(rows), folder, snapshots)
 
 
-def run_backfill(flights: DataFrame, folder: str) -> None:
-    """Store the indicators of every snapshot.
+def run_transform(flights: Table, folder: str, require_airline: bool = False) -> None:
+    """Store the indicators of the newest snapshot."""
+    newest = flights.newest()
+    update_indicators(flights, folder, [newest] if newest else [], require_airline)
 
-    A history is too large to cache; each indicator scans just the columns that it needs.
-    """
-    tables = compute_indicators(flights)
-    store_indicators(flights.sparkSession, tables, folder, snapshots_of(flights))
+
+def run_backfill(flights: Table, folder: str, require_airline: bool = False) -> None:
+    """Store the indicators of every snapshot, in one batch."""
+    update_indicators(flights, folder, flights.snapshots(), require_airline)
 
 
 def transform_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -67,5 +75,5 @@ def transform_job(spark: SparkSession, data_dir: str, output: str | None = None)
 def indicator_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the five indicators of every snapshot, and return the stored readings."""
     folder = EtlConfig.under(output or new_folder(spark, "backfill")).transform_output
-    run_backfill(read_flights(spark, data_dir), folder)
+    run_backfill(landed_table(spark, data_dir, "flight"), folder)
     return as_readings(read_indicators(spark, folder))

@@ -12,6 +12,7 @@ from skytally.operators.joins import lookup
 from skytally.operators.ranking import greatest_first, top_row
 from skytally.schemas import AIRLINE, DESTINATION, DISTANCE, FLIGHT_COLUMNS, ORIGIN, SNAPSHOT
 from skytally.sources.landed import read_flights, read_table
+from skytally.sources.scratch import materialize
 
 
 def _rows_where(condition: Column) -> Column:
@@ -70,7 +71,11 @@ def check_schedule(flights: DataFrame, every_hours: int = 2) -> DataFrame:
 
 
 def repeated_flights(flights: DataFrame) -> DataFrame:
-    """The ids that a snapshot holds more than once, and the columns in which the rows disagree."""
+    """The ids that a snapshot holds more than once, and the columns in which the rows disagree.
+
+    The few repeated ids are found from the key columns alone, and only their rows are compared.
+    """
+    key = [*SNAPSHOT, "id"]
     attributes = [name for name in FLIGHT_COLUMNS if name != "id"]
 
     def if_it_differs(name: str) -> Column:
@@ -78,17 +83,18 @@ def repeated_flights(flights: DataFrame) -> DataFrame:
         cell = F.coalesce(name, F.lit(""))
         return F.when(F.min(cell) != F.max(cell), name)
 
+    identified = keep_known(flights, "id")
+    repeated = identified.groupBy(*key).count().filter(F.col("count") > 1).select(*key)
     return (
-        unknown_to_null(keep_known(flights, "id"))
-        .groupBy(*SNAPSHOT, "id", *attributes)
+        unknown_to_null(lookup(identified, materialize(repeated), key, "left_semi"))
+        .groupBy(*key, *attributes)
         .count()
-        .groupBy(*SNAPSHOT, "id")
+        .groupBy(*key)
         .agg(
             F.sum("count").alias("row_count"),
             F.count("*").alias("variants"),
             F.concat_ws(",", *map(if_it_differs, attributes)).alias("differing_columns"),
         )
-        .filter(F.col("row_count") > 1)
     )
 
 
@@ -111,7 +117,7 @@ def check_distances(flights: DataFrame, airports: DataFrame, tolerance_km: float
 def name_variants(flights: DataFrame) -> DataFrame:
     """Every name used with an airline code, beside the name that most of its flights carry."""
     named = clean_flights(flights, AIRLINE, "airline_name")
-    variants = named.groupBy(AIRLINE, "airline_name").agg(flights_number())
+    variants = materialize(named.groupBy(AIRLINE, "airline_name").agg(flights_number()))
     codes = (
         top_row(variants, [AIRLINE], greatest_first("flights_number", "airline_name"))
         .select(AIRLINE, F.col("airline_name").alias("usual_name"))

@@ -8,7 +8,7 @@ from skytally.functions.json import json_number
 from skytally.ingest.details_json import parse_answers
 from skytally.operators.airports import with_distance, with_nearest_airport
 from skytally.operators.cleaning import keep_known
-from skytally.operators.joins import as_of, lookup
+from skytally.operators.joins import as_of, hot_keys, lookup
 from skytally.operators.ranking import latest_per_key
 from skytally.operators.runs import value_runs
 from skytally.schemas import AIRLINE, DESTINATION, ORIGIN
@@ -22,7 +22,8 @@ def details_known_at_poll(feed: DataFrame, details: DataFrame, grace_minutes: in
     answer = ["response_id", "fetched_at", "aircraft_model", AIRLINE, ORIGIN, DESTINATION]
     listings = feed.select("feed_seq", "id", "observed_at").distinct()
     cutoff = F.col("observed_at") + F.make_dt_interval(mins=F.lit(grace_minutes))
-    matched = as_of(listings, details.select("id", *answer), "id", cutoff, _ANSWER_ORDER)
+    hot = hot_keys(feed.select("id").union(details.select("id")), "id")
+    matched = as_of(listings, details.select("id", *answer), "id", cutoff, _ANSWER_ORDER, hot)
     return matched.select(*listings.columns, *answer)
 
 
@@ -54,9 +55,9 @@ def _in_flown_order(trail: Column) -> Column:
     points = F.transform(
         trail,
         lambda point: F.struct(
-            json_number(point["ts"]).alias("time"),
-            json_number(point["lat"]).alias("latitude"),
-            json_number(point["lon"]).alias("longitude"),
+            json_number(point, "ts").alias("time"),
+            json_number(point, "lat").alias("latitude"),
+            json_number(point, "lon").alias("longitude"),
         ),
     )
     usable = F.filter(points, lambda point: F.isnotnull(point["time"]) & is_on_earth(point))

@@ -4,10 +4,12 @@ The copy survives the loss of executors. Unlike a checkpoint, it also gives the
 size in place of estimates that would otherwise be multiplied from one iteration to the next.
 """
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
+from skytally.session import run_together
 from skytally.sources.folders import new_folder
 
 
@@ -18,6 +20,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent results side by side."""
+    return run_together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
+
+
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
     """Like `materialize`, and also evaluate `aggregates` over the rows in the same pass."""
     observation = Observation()

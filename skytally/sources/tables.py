@@ -55,6 +55,11 @@ class Table:
         if self.format not in FORMATS:
             raise ValueError(f"Format must be one of {', '.join(FORMATS)}, not {self.format!r}")
 
+    @property
+    def is_columnar(self) -> bool:
+        """Whether single columns can be read without parsing whole rows."""
+        return self.format in ("orc", "parquet")
+
     def create(self) -> None:
         """Make the table readable before anything has been written to it."""
         folders.make_folder(self.spark, self.path)
@@ -63,6 +68,10 @@ class Table:
         """All rows. A CSV header or record that does not fit the schema is an error."""
         return self._reader().load(self.path)
 
+    def snapshots(self) -> set[Snapshot]:
+        """The snapshots that the table holds."""
+        return snapshots_of(self.read())
+
     def read_snapshots(self, snapshots: Collection[Snapshot]) -> DataFrame:
         """The rows of the given snapshots."""
         return self.read().filter(in_snapshots(snapshots))
@@ -152,10 +161,9 @@ class SnapshotTable(DailyTable):
 
     partitions = SNAPSHOT
 
-    def snapshots(self, dates: Collection[dt.date | str] = ("*",)) -> set[Snapshot]:
-        """The snapshots that have a folder, on the given dates or on all."""
-        found = (folders.find(self.spark, self.path, f"date={date}/hour=*") for date in dates)
-        return {_parse_folder(name) for names in found for name in names} - {None}
+    def snapshots(self) -> set[Snapshot]:
+        """The snapshots that have a folder, even an empty one."""
+        return self._snapshots_in("date=*")
 
     def read_snapshots(self, snapshots: Collection[Snapshot]) -> DataFrame:
         """The rows of the given snapshots. The files of other snapshots are not even listed."""
@@ -169,7 +177,7 @@ class SnapshotTable(DailyTable):
         if not folders.exists(self.spark, self.path):
             raise FileNotFoundError(f"There is no table at {self.path}")
         for day in reversed(folders.find(self.spark, self.path, "date=*")):
-            for snapshot in sorted(self.snapshots([day.removeprefix("date=")]), reverse=True):
+            for snapshot in sorted(self._snapshots_in(day), reverse=True):
                 if not self.read_snapshots([snapshot]).isEmpty():
                     return snapshot
         return None
@@ -201,11 +209,17 @@ class SnapshotTable(DailyTable):
         return self.read_snapshots(snapshots_of(rows))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows.withColumn("hour", F.lpad(F.col("hour").cast("string"), 2, "0")))
+        two_digits = F.lpad(F.col("hour").cast("string"), 2, "0")
+        return super()._writer(rows.withColumn("hour", two_digits))
+
+    def _snapshots_in(self, day_folder: str) -> set[Snapshot]:
+        names = folders.find(self.spark, self.path, f"{day_folder}/hour=*")
+        return set(filter(None, map(_parse_folder, names)))
 
     def _present(self, snapshots: Collection[Snapshot]) -> list[Snapshot]:
-        dates = {snapshot.date for snapshot in snapshots}
-        return sorted(self.snapshots(dates).intersection(snapshots))
+        days = {f"date={snapshot.date}" for snapshot in snapshots}
+        stored = {snapshot for day in days for snapshot in self._snapshots_in(day)}
+        return sorted(stored.intersection(snapshots))
 
     def _folder(self, snapshot: Snapshot) -> str:
         return f"{self.path}/date={snapshot.date}/hour={snapshot.hour:02d}"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.aggregates import flights_number
 from skytally.functions.clock import SECONDS_PER_HOUR, snapshot_tick, tick_time, time_slot
 from skytally.operators.cleaning import keep_known
-from skytally.operators.joins import lookup
+from skytally.operators.joins import hot_keys, split_lookup
 from skytally.operators.snapshots import in_snapshots, shifted, snapshots_of, stamp
 from skytally.plans.enrich import newest_answers
 from skytally.schemas import AIRLINE, LONG, STRING, TIMESTAMP, snapshot_record
@@ -39,8 +39,8 @@ class AirlineActivity:
         slide = time_slot("observed_at", SLIDE_HOURS * SECONDS_PER_HOUR) * SLIDE_HOURS
         listings = stamp(keep_known(feed, "id"), tick_time(slide))
         airlines = keep_known(newest_answers(details), AIRLINE).select("id", AIRLINE)
-        sightings = lookup(listings, airlines, ["id"], "inner").select(*_SIGHTINGS.names)
-        self._sightings.append_new(sightings.distinct(), _SIGHTINGS.names)
+        sightings = split_lookup(listings, airlines, "id", hot_keys(listings, "id"), "inner")
+        self._sightings.append_new(sightings.select(*_SIGHTINGS.names).distinct(), _SIGHTINGS.names)
 
         starts = shifted(snapshots_of(listings), range(0, -WINDOW_HOURS, -SLIDE_HOURS))
         slides = shifted(starts, range(0, WINDOW_HOURS, SLIDE_HOURS))

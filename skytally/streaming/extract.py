@@ -38,7 +38,7 @@ class ListingStore:
         for table in (self.flights, self.quarantine):
             unseen = unseen.join(table.read_snapshots(snapshots), "feed_seq", "left_anti")
         needed = [*self.flights.schema.names, "observed_at", "verdict"]
-        with cached(enrich(polls._replace(feed=unseen)).select(*needed)) as enriched:
+        with cached(enrich(polls, listings=unseen).select(*needed)) as enriched:
             writes = [
                 partial(self.flights.append, trim_text(accepted(enriched))),
                 partial(self.quarantine.append, rejected(enriched)),

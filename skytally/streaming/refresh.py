@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators.snapshots import snapshots_of
 from skytally.plans.config import EtlConfig
-from skytally.plans.indicators import INDICATORS, as_readings, compute_indicators, indicator_table
-from skytally.plans.transform import read_indicators, store_indicators
+from skytally.plans.indicators import INDICATORS, as_readings, indicator_table
+from skytally.plans.transform import read_indicators, update_indicators
 from skytally.sources.folders import new_folder
 from skytally.sources.landed import landed_table
 from skytally.sources.tables import Table
@@ -16,6 +16,7 @@ def refresh_indicators(
     flights: Table,
     folder: str,
     checkpoint: str,
+    require_airline: bool = False,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> None:
@@ -28,9 +29,7 @@ def refresh_indicators(
         indicator_table(flights.spark, folder, name).create()
 
     def refresh(landed: DataFrame) -> None:
-        affected = snapshots_of(landed)
-        tables = compute_indicators(flights.read_snapshots(affected))
-        store_indicators(flights.spark, tables, folder, affected)
+        update_indicators(flights, folder, snapshots_of(landed), require_airline)
 
     run_stream(flights.stream_changes(files_per_batch), refresh, checkpoint, every)
 
