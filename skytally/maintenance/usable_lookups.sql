@@ -1,3 +1,3 @@
 SELECT DISTINCT * REPLACE (make_timestamp(epoch_us(fetched_at)) AS fetched_at)
 FROM airport_lookups
-WHERE iata NOT IN ('', 'N/A') AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+WHERE iata NOT IN ('', 'N/A') AND {{ is_on_earth }}

@@ -1 +1 @@
-SELECT * FROM airports WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+SELECT * FROM airports WHERE {{ is_on_earth }}

@@ -15,7 +15,7 @@ path AS (
     SELECT *, count(*) OVER (PARTITION BY id) AS points,
            row_number() OVER (PARTITION BY id ORDER BY ts, latitude, longitude) AS step
     FROM numbers
-    WHERE ts IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    WHERE ts IS NOT NULL AND {{ is_on_earth }}
 )
 SELECT id, points, flown_km, direct_km
 FROM (

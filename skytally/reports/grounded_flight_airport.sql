@@ -1,7 +1,7 @@
 WITH grounded AS (
     SELECT DISTINCT feed_seq, id, latitude, longitude
     FROM flight_feed
-    WHERE altitude = 0 AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    WHERE altitude = 0 AND {{ is_on_earth }}
 ),
 candidates AS (
     SELECT feed_seq, iata, {{ great_circle_km }} AS distance_km

@@ -16,7 +16,7 @@ def statement_files() -> dict[str, Path]:
 
 
 def expand(text: str) -> str:
-    """Replace each `{{ name }}` by that statement as a subquery."""
+    """Replace each `{{ name }}` by that statement in parentheses."""
     return _INCLUDE.sub(lambda include: f"(\n{statement(include[1])})", text)
 
 

@@ -9,6 +9,6 @@ FROM (
 )
 LEFT JOIN (
     SELECT * FROM flight_feed
-    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    WHERE {{ is_on_earth }}
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY observed_at DESC, feed_seq DESC) = 1
 ) USING (id)
