@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame
 
 Query = Callable[..., DataFrame]
 
-_PACKAGES = ("plans", "ingest", "maintenance", "quality", "reports", "network", "models", "streaming")
+_PACKAGES = (
+    "plans",
+    "ingest",
+    "maintenance",
+    "quality",
+    "reports",
+    "network",
+    "models",
+    "streaming",
+)
 
 
 def _is_query(member: object) -> bool:

@@ -7,8 +7,9 @@ WITH compared AS (
 ),
 numbered AS (
     SELECT *,
-           CAST(count_if(changed) OVER (PARTITION BY iata ORDER BY fetched_at, lookup_id) AS INTEGER)
-               AS version
+           CAST(count_if(changed) OVER (
+               PARTITION BY iata ORDER BY fetched_at, lookup_id
+           ) AS INTEGER) AS version
     FROM compared
 )
 SELECT iata, version, airport_name, latitude, longitude, timezone_name,

@@ -27,7 +27,7 @@ def verify_compaction(flights: DataFrame, table: SnapshotTable) -> None:
     expected = _copies_per_snapshot(flights.withColumn("copies", F.lit(1)))
     stored = _copies_per_snapshot(table.read().filter(in_snapshots(expected)))
     if wrong := [snapshot for snapshot, rows in expected.items() if stored.get(snapshot) != rows]:
-        raise CompactionError(f"{len(wrong)} snapshots have lost or gained rows, first {min(wrong)}")
+        raise CompactionError(f"{len(wrong)} snapshots lost or gained rows, first {min(wrong)}")
 
 
 def compact(flights: DataFrame, table: SnapshotTable) -> None:

@@ -7,10 +7,12 @@ A forecast is the product of four learned factors:
 * the airline's own leaning towards that hour, drawn towards 1 where it has few flights;
 * how busy the day of the week is, drawn towards 1 where few weeks have been seen.
 
-Thin snapshots are polls that failed halfway, so they are kept out of all four.
+A snapshot with less than half or more than twice the usual flights of its hour is a poll that went
+wrong, and is kept out of all four.
 """
 
 import logging
+from collections import defaultdict
 from statistics import fmean, median
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,12 +31,15 @@ from skytally.sources.versioned import publish
 log = logging.getLogger(__name__)
 
 _FORECASTS = record(
-    **{AIRLINE: STRING}, date=DATE, hour=INT, flights_number=LONG, forecast=DOUBLE, baseline=DOUBLE
+    airline_icao=STRING, date=DATE, hour=INT, flights_number=LONG, forecast=DOUBLE, baseline=DOUBLE
 )
 
 # Flights of ordinary traffic that are assumed before an airline's hour, or a weekday, is judged.
 _RHYTHM_PRIOR_FLIGHTS = 10.0
 _WEEKDAY_PRIOR_FLIGHTS = 500.0
+# Snapshots are not told apart by so few flights, nor while their hour has fewer than three.
+_NOISE_FLIGHTS = 10
+_SNAPSHOTS_TO_JUDGE_BY = 3
 
 
 def snapshot_counts(flights: DataFrame) -> DataFrame:
@@ -42,35 +47,54 @@ def snapshot_counts(flights: DataFrame) -> DataFrame:
     return clean_flights(flights).groupBy(*SNAPSHOT, AIRLINE).agg(flights_number())
 
 
-class _Calendar:
+def _by_hour(totals: dict[Snapshot, int]) -> dict[int, list[int]]:
+    hours = defaultdict(list)
+    for snapshot, total in totals.items():
+        hours[snapshot.hour].append(total)
+    return dict(hours)
+
+
+def _is_sound(total: int, same_hour: list[int]) -> bool:
+    ratio = (total + _NOISE_FLIGHTS) / (median(same_hour) + _NOISE_FLIGHTS)
+    return len(same_hour) < _SNAPSHOTS_TO_JUDGE_BY or 0.5 <= ratio <= 2
+
+
+class _Seasonality:
     """What the total flights of the training snapshots say about hours and weekdays."""
 
     def __init__(self, totals: dict[Snapshot, int]) -> None:
-        self.totals = totals
-        floor = median(totals.values()) / 2 if totals else 0
-        self.sound = {snapshot: total for snapshot, total in totals.items() if total >= floor}
-        self.by_hour: dict[int, list[int]] = {}
-        for snapshot, total in self.sound.items():
-            self.by_hour.setdefault(snapshot.hour, []).append(total)
-
-    def weekday_factor(self, weekday: int) -> float:
-        alike = [snapshot for snapshot in self.sound if snapshot.date.weekday() == weekday]
-        seen = sum(self.sound[snapshot] for snapshot in alike)
-        usual = sum(fmean(self.by_hour[snapshot.hour]) for snapshot in alike)
-        prior = _WEEKDAY_PRIOR_FLIGHTS + sum(map(fmean, self.by_hour.values()))
-        return (seen + prior) / (usual + prior)
+        self._all_by_hour = _by_hour(totals)
+        self._sound = {
+            snapshot: total
+            for snapshot, total in totals.items()
+            if _is_sound(total, self._all_by_hour[snapshot.hour])
+        }
+        self._sound_by_hour = _by_hour(self._sound)
+        self.unsound = totals.keys() - self._sound.keys()
+
+    def _weekday_factor(self, weekday: int) -> float:
+        """Seen against usual flights on that weekday, both with one ordinary day added."""
+        usual = {hour: fmean(totals) for hour, totals in self._sound_by_hour.items()}
+        alike = [snapshot for snapshot in self._sound if snapshot.date.weekday() == weekday]
+        prior = _WEEKDAY_PRIOR_FLIGHTS + sum(usual.values())
+        seen = sum(self._sound[snapshot] for snapshot in alike)
+        return (seen + prior) / (sum(usual[snapshot.hour] for snapshot in alike) + prior)
 
     def outlook(self, target: Snapshot) -> Column:
-        """The figures that forecasts and baselines for one snapshot need, as a literal struct."""
-        same_hour = self.by_hour.get(target.hour, [])
-        all_flights = max(sum(self.sound.values()), 1)
-        usual = fmean(same_hour or list(self.sound.values()) or [0])
-        expected = usual * self.weekday_factor(target.date.weekday())
+        """A literal struct for one snapshot to forecast.
+
+        Of all sound training flights, `past_part` fell in its `hour` and `expected_part` are
+        expected in it. `snapshots` counts the training snapshots of that hour, sound or not.
+        """
+        same_hour = self._sound_by_hour.get(target.hour, [])
+        all_flights = max(sum(self._sound.values()), 1)
+        usual = fmean(same_hour or list(self._sound.values()) or [0])
+        expected = usual * self._weekday_factor(target.date.weekday())
         return F.struct(
             F.lit(target.hour).alias("hour"),
             F.lit(sum(same_hour) / all_flights).alias("past_part"),
             F.lit(expected / all_flights).alias("expected_part"),
-            F.lit(sum(snapshot.hour == target.hour for snapshot in self.totals)).alias("snapshots"),
+            F.lit(len(self._all_by_hour.get(target.hour, []))).alias("snapshots"),
         )
 
 
@@ -81,18 +105,18 @@ def forecast_last_day(counts: DataFrame) -> DataFrame:
     the earlier snapshots of the same hour.
     """
     per_snapshot = counts.groupBy(*SNAPSHOT).sum("flights_number").collect()
-    totals = {Snapshot(date, hour): total for date, hour, total in per_snapshot}
+    totals = {Snapshot(date, hour): total for date, hour, total in sorted(per_snapshot)}
     if not totals:
         return empty_rows(counts.sparkSession, _FORECASTS)
     day = max(totals).date
-    calendar = _Calendar({past: total for past, total in totals.items() if past.date < day})
-    outlooks = [calendar.outlook(snapshot) for snapshot in totals if snapshot.date == day]
+    seasonality = _Seasonality({past: total for past, total in totals.items() if past.date < day})
+    outlooks = [seasonality.outlook(snapshot) for snapshot in totals if snapshot.date == day]
 
     def flights_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("flights_number")))
 
     training = F.col("date") < day
-    sound = training & ~in_snapshots(calendar.totals.keys() - calendar.sound.keys())
+    sound = training & ~in_snapshots(seasonality.unsound)
     airlines = (
         counts.filter(training & F.isnotnull(AIRLINE))
         .groupBy(AIRLINE)
@@ -105,12 +129,13 @@ def forecast_last_day(counts: DataFrame) -> DataFrame:
     )
     ordinary = F.col("size") * F.col("past_part")
     leaning = (F.col("sound_flights") + _RHYTHM_PRIOR_FLIGHTS) / (ordinary + _RHYTHM_PRIOR_FLIGHTS)
+    forecast = F.col("size") * F.col("expected_part") * leaning
     return (
         airlines.select("*", F.inline(F.array(*outlooks)))
         .join(hours, [AIRLINE, "hour"], "left")
         .withColumn("baseline", F.try_divide("past_flights", "snapshots"))
         .fillna(0)
-        .withColumns({"date": F.lit(day), "forecast": F.col("size") * F.col("expected_part") * leaning})
+        .withColumns({"date": F.lit(day), "forecast": forecast})
         .select(*_FORECASTS.names)
     )
 

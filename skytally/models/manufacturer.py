@@ -69,8 +69,9 @@ def _commonest(model: DataFrame, name: str, *keys: str) -> DataFrame:
 
 
 def _choices(model: DataFrame, cases: DataFrame) -> DataFrame:
-    """For each airline and band among `cases`, the likeliest manufacturer of the airline's fleet."""
+    """For each airline and band among `cases`, the likeliest manufacturer in its fleet."""
     overall = _label_counts(model).toDF("label", "overall")
+    in_band = _label_counts(model, "band").toDF("band", "label", "in_band")
     bands = model.groupBy("band").agg(F.sum("count").alias("band_flights"))
     expected_in_band = F.col("overall") / model.agg(F.sum("count")).scalar() * F.col("band_flights")
     typical = (F.col("in_band") + _SMOOTHING_FLIGHTS) / (expected_in_band + _SMOOTHING_FLIGHTS)
@@ -81,7 +82,7 @@ def _choices(model: DataFrame, cases: DataFrame) -> DataFrame:
         .join(_label_counts(model, AIRLINE).toDF(AIRLINE, "label", "fleet"), AIRLINE)
         .join(overall, "label")
         .join(bands, "band", "left")
-        .join(_label_counts(model, "band").toDF("band", "label", "in_band"), ["band", "label"], "left")
+        .join(in_band, ["band", "label"], "left")
         .join(model, [AIRLINE, "band", "label"], "left")
         .fillna(0, ["band_flights", "in_band", "count"])
         .withColumn("prior", F.col("fleet") * typical)

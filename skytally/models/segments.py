@@ -1,6 +1,6 @@
 """Clustering airlines into peer groups with k-means."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from skytally.sources.scratch import materialize_and_measure
 
 _FEATURES = ("ln(flights_number)", "average_km", "regional_share")
 _MAX_ITERATIONS = 200
+_SEEDS = range(1, 11)
 # Each seeding step is all but certain to add a point that is not a centre yet, so with this many
 # even a handful of airlines fills every segment.
 _SEEDING_STEPS = 5
@@ -37,7 +38,19 @@ def _standardised(feature: str, mean: float, deviation: float) -> Column:
     return F.lit(0.0) if constant else (F.expr(feature) - mean) / deviation
 
 
-def with_segment(profiles: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+def _fit(points: DataFrame, segments: int) -> KMeansModel:
+    """Run k-means, and start again from another seed if a centre ends up without points."""
+    k_means = KMeans(
+        k=segments, initSteps=_SEEDING_STEPS, maxIter=_MAX_ITERATIONS, predictionCol="segment"
+    )
+    for seed in _SEEDS:
+        model = k_means.setSeed(seed).fit(points)
+        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+            break
+    return model
+
+
+def with_segment(profiles: DataFrame, segments: int = 5) -> DataFrame:
     """Add each airline's `segment`, from 0, by k-means on its standardised features."""
     moments = [moment(F.expr(feature)) for moment in (F.avg, F.stddev_pop) for feature in _FEATURES]
     profiles, (airlines, *values) = materialize_and_measure(profiles, F.count("*"), *moments)
@@ -46,16 +59,9 @@ def with_segment(profiles: DataFrame, segments: int = 5, seed: int = 1) -> DataF
     means, deviations = values[: len(_FEATURES)], values[len(_FEATURES) :]
     features = F.array(*map(_standardised, _FEATURES, means, deviations))
     points = profiles.withColumn("features", array_to_vector(features))
-    k_means = KMeans(
-        k=segments,
-        seed=seed,
-        initSteps=_SEEDING_STEPS,
-        maxIter=_MAX_ITERATIONS,
-        predictionCol="segment",
-    )
-    return k_means.fit(points).transform(points).drop("features")
+    return _fit(points, segments).transform(points).drop("features")
 
 
 def airline_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airlines clustered by size, typical distance and regional share, to compare like with like."""
+    """Airlines in peer groups of similar size, typical distance and regional share."""
     return with_segment(airline_profiles(read_flights(spark, data_dir)))

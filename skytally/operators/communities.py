@@ -20,9 +20,9 @@ def _with_volume(members: DataFrame) -> DataFrame:
 
 
 def _pulls(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Each node with the `weight` of its links into each `other` community, and into its own."""
-    neighbours = members.selectExpr("node AS target", "community AS other", "volume AS other_volume")
-    return links.join(neighbours, "target").join(members, "node")
+    """Each link with the membership of its node, and the `other` community that it leads into."""
+    ends = members.select("node", "community", "volume").toDF("target", "other", "other_volume")
+    return links.join(ends, "target").join(members, "node")
 
 
 def _merge_communities(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
@@ -80,15 +80,15 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFram
         .groupBy("node", "target")
         .agg(F.sum("weight").alias("weight"))
     )
-    links, (total,) = materialize_and_measure(links, F.coalesce(F.sum("weight"), F.lit(1.0)))
+    links, (total,) = materialize_and_measure(links, F.sum("weight"))
     alone = links.groupBy("node").agg(F.sum("weight").alias("strength"))
     members = materialize(alone.selectExpr("*", "node AS community", "strength AS volume"))
 
     best, best_modularity, gain = members, -1.0, min_gain
-    while gain >= min_gain:
+    while total and gain >= min_gain:
         merged = materialize(_with_volume(_merge_communities(links, members, total)))
         moved = _with_volume(_move_nodes(links, merged, total))
-        members, (modularity,) = materialize_and_measure(moved, F.coalesce(F.sum("fit"), F.lit(0.0)))
+        members, (modularity,) = materialize_and_measure(moved, F.sum("fit"))
         gain = modularity - best_modularity
         if gain > 0:
             best, best_modularity = merged, modularity

@@ -12,6 +12,7 @@ _SAMPLE_FRACTION = 0.001
 _HOT_FROM_SAMPLED_ROWS = 20
 _MAX_HOT_KEYS = 1000
 
+_MAX_BROADCAST_HASHES = 1_000_000
 _AS_OF_SLOT_SECONDS = 60
 
 
@@ -63,6 +64,18 @@ def split_lookup(
     )
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """`table` with at least the rows that `batch` can match, so a small batch shuffles little.
+
+    Up to a million batch rows, the 8-byte hashes of their keys are broadcast as a filter. A larger
+    batch gets the whole table.
+    """
+    if batch.count() > _MAX_BROADCAST_HASHES:
+        return table
+    hashes = batch.select(F.xxhash64(key).alias("wanted"))
+    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("wanted"), "left_semi")
+
+
 def _carry_forward(facts: DataFrame, versions: DataFrame, *keys: str) -> DataFrame:
     """Give each fact the greatest `version` up to its `moment`, by sorting both into one line."""
     so_far = (

@@ -123,7 +123,8 @@ INDICATORS = {
 
 def indicator_table(spark: SparkSession, folder: str, name: str) -> SnapshotTable:
     """The CSV table of the named indicator under `folder`."""
-    return SnapshotTable(spark, f"{folder}/{name}", INDICATORS[name].schema, "csv")
+    schema = INDICATORS[name].schema
+    return SnapshotTable(spark, f"{folder}/{name}", schema, "csv", one_file_per_partition=True)
 
 
 def compute_indicators(flights: DataFrame) -> dict[str, DataFrame]:

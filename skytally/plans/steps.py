@@ -13,7 +13,7 @@ from skytally.operators.cleaning import (
     regional,
     unknown_to_null,
 )
-from skytally.operators.joins import lookup
+from skytally.operators.joins import hot_keys, split_lookup
 from skytally.operators.ranking import greatest_first, top_row
 from skytally.operators.snapshots import newest_rows, stamp
 from skytally.plans.enrich import accepted, enrich, newest_answers
@@ -44,7 +44,8 @@ def snapshot_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_details_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing that has details, with the newest of them."""
     feed, details, _ = read_polls(spark, data_dir)
-    return lookup(feed.select("feed_seq", "id"), newest_answers(details), ["id"], "inner")
+    listings = feed.select("feed_seq", "id")
+    return split_lookup(listings, newest_answers(details), "id", hot_keys(feed, "id"), "inner")
 
 
 def complete_rows_filter(spark: SparkSession, data_dir: str) -> DataFrame:

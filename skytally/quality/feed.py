@@ -2,11 +2,12 @@
 
 import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.aggregates import flights_number
-from skytally.functions.clock import seconds_between
+from skytally.functions.clock import SECONDS_PER_HOUR, seconds_between
+from skytally.functions.geo import great_circle_km, is_on_earth, position
 from skytally.functions.text import known_or_null
 from skytally.operators.airports import located
 from skytally.operators.cleaning import keep_known
@@ -72,6 +73,31 @@ def unlocated_codes(details: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
+def impossible_moves(feed: DataFrame, top_speed_kmh: float = 1500) -> DataFrame:
+    """The moves from one poll to a flight's next that are faster than any airliner.
+
+    A poll's position is that of the flight's last listing in it with valid coordinates.
+    """
+    fix = F.struct("observed_at", "feed_seq", "latitude", "longitude")
+    fix_before = F.lag("fix").over(Window.partitionBy("id").orderBy(*SNAPSHOT))
+    hours = seconds_between("before.observed_at", "fix.observed_at") / SECONDS_PER_HOUR
+    return (
+        stamp(keep_known(feed, "id").filter(is_on_earth(position())), "observed_at")
+        .groupBy("id", *SNAPSHOT)
+        .agg(F.max(fix).alias("fix"))
+        .withColumn("before", fix_before)
+        .withColumn("distance_km", great_circle_km(F.col("before"), F.col("fix")))
+        .select(
+            "id",
+            F.col("before.observed_at").alias("seen_before"),
+            "fix.observed_at",
+            "distance_km",
+            F.try_divide("distance_km", hours).alias("speed_kmh"),
+        )
+        .filter(F.col("speed_kmh") > top_speed_kmh)
+    )
+
+
 def extract_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll, how many listings the extract accepts and why it loses the others."""
     return verdicts_per_poll(read_polls(spark, data_dir))
@@ -82,6 +108,11 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_delays(read_table(spark, data_dir, "flight_feed"))
 
 
+def position_jump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that move impossibly fast between polls, from bad positions or reused ids."""
+    return impossible_moves(read_table(spark, data_dir, "flight_feed"))
+
+
 def unknown_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport codes that make the extract lose flights, with the flights affected."""
     polls = read_polls(spark, data_dir)

@@ -5,12 +5,21 @@ from pyspark.sql import functions as F
 
 from skytally.functions.aggregates import flights_number
 from skytally.functions.clock import date_and_hour, snapshot_tick
-from skytally.functions.text import SENTINEL, known_or_null
+from skytally.functions.text import SENTINEL, continent_of, known_or_null
 from skytally.operators.airports import with_distance
 from skytally.operators.cleaning import clean_flights, keep_known, unknown_to_null
 from skytally.operators.joins import lookup
 from skytally.operators.ranking import greatest_first, top_row
-from skytally.schemas import AIRLINE, DESTINATION, DISTANCE, FLIGHT_COLUMNS, ORIGIN, SNAPSHOT
+from skytally.schemas import (
+    AIRLINE,
+    DESTINATION,
+    DESTINATION_CONTINENT,
+    DISTANCE,
+    FLIGHT_COLUMNS,
+    ORIGIN,
+    ORIGIN_CONTINENT,
+    SNAPSHOT,
+)
 from skytally.sources.landed import read_flights, read_table
 from skytally.sources.scratch import materialize
 
@@ -114,6 +123,24 @@ def check_distances(flights: DataFrame, airports: DataFrame, tolerance_km: float
     )
 
 
+def check_continents(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """The flights per airport and stored continent, where that is not its time zone's area.
+
+    An airport whose time zone is unknown is expected to have no continent.
+    """
+    both_ends = F.stack(F.lit(2), ORIGIN, ORIGIN_CONTINENT, DESTINATION, DESTINATION_CONTINENT)
+    expected = airports.select("iata", continent_of("timezone_name").alias("expected_continent"))
+    return (
+        clean_flights(flights, "id")
+        .select("id", both_ends.alias("iata", "stored_continent"))
+        .join(expected, "iata")
+        .dropna(subset="stored_continent")
+        .filter(~F.equal_null("stored_continent", "expected_continent"))
+        .groupBy("iata", "stored_continent", "expected_continent")
+        .agg(flights_number())
+    )
+
+
 def name_variants(flights: DataFrame) -> DataFrame:
     """Every name used with an airline code, beside the name that most of its flights carry."""
     named = clean_flights(flights, AIRLINE, "airline_name")
@@ -146,6 +173,11 @@ def stored_distance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_distances(read_flights(spark, data_dir), read_table(spark, data_dir, "airports"))
 
 
+def stored_continent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find airports stored under the wrong continent, which misleads the regional indicators."""
+    return check_continents(read_flights(spark, data_dir), read_table(spark, data_dir, "airports"))
+
+
 def airline_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each airline's name variants, which split its count in the indicators, to one name."""
     return name_variants(read_flights(spark, data_dir))

@@ -51,7 +51,9 @@ def leader_streaks(flights: DataFrame) -> DataFrame:
             F.count("*").alias("snapshots"),
             F.max("flights_number").alias("peak_flights"),
         )
-        .select("continent", "first_snapshot", "last_snapshot", AIRLINE, "snapshots", "peak_flights")
+        .select(
+            "continent", "first_snapshot", "last_snapshot", AIRLINE, "snapshots", "peak_flights"
+        )
     )
 
 
@@ -68,10 +70,11 @@ def most_used_models(flights: DataFrame, places: int = 3) -> DataFrame:
 
 def longest_flights(flights: DataFrame, places: int = 3) -> DataFrame:
     """Each airline's longest flights, every flight counted once at its greatest distance."""
-    rows = clean_flights(flights, "id", AIRLINE, DISTANCE).withColumnRenamed(DISTANCE, "distance_km")
-    once = top_row(rows, [AIRLINE, "id"], greatest_first("distance_km", ORIGIN, DESTINATION))
-    top = top_places(once, [AIRLINE], greatest_first("distance_km", "id"), places)
-    return top.select(AIRLINE, "place", "id", ORIGIN, DESTINATION, "distance_km")
+    rows = clean_flights(flights, "id", AIRLINE, DISTANCE)
+    once = top_row(rows, [AIRLINE, "id"], greatest_first(DISTANCE, ORIGIN, DESTINATION))
+    return top_places(once, [AIRLINE], greatest_first(DISTANCE, "id"), places).select(
+        AIRLINE, "place", "id", ORIGIN, DESTINATION, F.col(DISTANCE).alias("distance_km")
+    )
 
 
 def rolling_flights(flights: DataFrame, hours: int = 24) -> DataFrame:

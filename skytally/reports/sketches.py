@@ -10,7 +10,7 @@ from skytally.sources.folders import new_folder
 from skytally.sources.landed import read_flights
 from skytally.sources.tables import DailyTable
 
-DAILY_SKETCHES = record(**{AIRLINE: STRING}, sketch=BinaryType(), date=DATE)
+DAILY_SKETCHES = record(airline_icao=STRING, sketch=BinaryType(), date=DATE)
 
 # 2^14 HyperLogLog registers: at most 16 KiB a sketch, for a standard error below 1%.
 _LOG2_REGISTERS = 14
@@ -82,7 +82,7 @@ def frequent_routes(flights: DataFrame, one_in: int = 1000) -> DataFrame:
 def approx_flights_by_airline(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each airline's flights over trailing three days, from daily sketches that outlive the rows."""
+    """Each airline's flights over the trailing three days, from sketches that outlive the rows."""
     output = output or new_folder(spark, "sketches")
     table = DailyTable(spark, f"{output}/airline_sketches", DAILY_SKETCHES)
     table.replace(daily_sketches(read_flights(spark, data_dir)))

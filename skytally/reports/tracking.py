@@ -13,11 +13,14 @@ from skytally.operators.ranking import latest_per_key
 from skytally.operators.runs import value_runs
 from skytally.schemas import AIRLINE, DESTINATION, ORIGIN
 from skytally.sources.landed import read_polls, read_table
+from skytally.sources.scratch import materialize
 
 _ANSWER_ORDER = ("fetched_at", "response_id")
 
 
-def details_known_at_poll(feed: DataFrame, details: DataFrame, grace_minutes: int = 15) -> DataFrame:
+def details_known_at_poll(
+    feed: DataFrame, details: DataFrame, grace_minutes: int = 15
+) -> DataFrame:
     """Each distinct listing with the newest answer fetched up to `grace_minutes` after its poll."""
     answer = ["response_id", "fetched_at", "aircraft_model", AIRLINE, ORIGIN, DESTINATION]
     listings = feed.select("feed_seq", "id", "observed_at").distinct()
@@ -36,7 +39,7 @@ def destination_changes(details: DataFrame, airports: DataFrame) -> DataFrame:
         .filter("diverted")
         .select("id")
     )
-    their_answers = lookup(answers, diverted, ["id"], "left_semi")
+    their_answers = lookup(answers, materialize(diverted), ["id"], "left_semi")
     changes = (
         value_runs(their_answers, "id", _ANSWER_ORDER, [DESTINATION])
         .groupBy("id")
@@ -65,7 +68,7 @@ def _in_flown_order(trail: Column) -> Column:
 
 
 def trail_lengths(lines: DataFrame) -> DataFrame:
-    """For each flight's newest answer, the length of its trail and the direct line between its ends.
+    """The length of the trail in each flight's newest answer, and of the line between its ends.
 
     Trails are measured where they are read, so only a few numbers per answer are shuffled.
     """

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from skytally.functions.aggregates import flights_number
 from skytally.functions.clock import date_and_hour, snapshot_tick
+from skytally.functions.geo import is_on_earth, position
 from skytally.functions.text import manufacturer_of
-from skytally.operators.cleaning import clean_flights, regional
+from skytally.operators.cleaning import clean_flights, keep_known, regional
 from skytally.operators.ranking import exact_percentile, rank_histogram
+from skytally.operators.snapshots import stamp
 from skytally.schemas import AIRLINE, DESTINATION_CONTINENT, DISTANCE, ORIGIN_CONTINENT, SNAPSHOT
-from skytally.sources.landed import read_flights
+from skytally.sources.landed import read_flights, read_table
 
 MEDIUM_HAUL_FROM_KM = 1500
 LONG_HAUL_FROM_KM = 4000
@@ -60,7 +62,10 @@ def manufacturer_hauls(flights: DataFrame) -> DataFrame:
         .groupBy("date", manufacturer_of("aircraft_model").alias("aircraft_manufacturer"), "id")
         .agg(*(F.bool_or(test).alias(haul) for haul, test in hauls.items()))
         .groupBy("date", "aircraft_manufacturer")
-        .agg(F.count("*").alias("flights_number"), *(F.count_if(haul).alias(haul) for haul in hauls))
+        .agg(
+            F.count("*").alias("flights_number"),
+            *(F.count_if(haul).alias(haul) for haul in hauls),
+        )
         .withColumn("share", _share_within("date"))
     )
 
@@ -114,6 +119,30 @@ def turnover(flights: DataFrame) -> DataFrame:
     )
 
 
+def airborne_per_cell(feed: DataFrame, cell_degrees: int = 5) -> DataFrame:
+    """Per poll and map cell, named by its south-west corner, the flights that are in the air.
+
+    The north pole belongs to the top row of cells, and longitude 180 is longitude -180.
+    """
+
+    def lower_edge(degrees: Column) -> Column:
+        return (F.floor(degrees / cell_degrees) * cell_degrees).cast("int")
+
+    south = lower_edge(F.least("latitude", F.lit(89.5)))
+    west = lower_edge(F.when(F.col("longitude") == 180, -180).otherwise(F.col("longitude")))
+    airborne = keep_known(feed, "id").filter((F.col("altitude") > 0) & is_on_earth(position()))
+    return (
+        stamp(airborne, "observed_at")
+        .groupBy(*SNAPSHOT, south.alias("south"), west.alias("west"))
+        .agg(flights_number())
+    )
+
+
+def airspace_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's heat map: airborne flights per poll in cells of five degrees."""
+    return airborne_per_cell(read_table(spark, data_dir, "flight_feed"))
+
+
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights and mean distance by day, continent and airline, with subtotals to drill down."""
     return subtotals(read_flights(spark, data_dir))

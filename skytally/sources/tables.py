@@ -42,12 +42,16 @@ SNAPSHOT_FOLDER = re.compile(r"date=([0-9]{4}-[0-9]{2}-[0-9]{2})/hour=([01][0-9]
 
 @dataclass(frozen=True)
 class Table:
-    """A file, or a folder of files, that is read with a declared schema."""
+    """A file, or a folder of files, that is read with a declared schema.
+
+    Set `one_file_per_partition` only where a partition holds a few rows at any scale.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     format: str = "parquet"
+    one_file_per_partition: bool = False
 
     partitions: ClassVar[tuple[str, ...]] = ()
 
@@ -132,9 +136,14 @@ class Table:
         return _CSV_WRITE
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives small partitions one file each and splits large ones among tasks.
-        arranged = rows.select(*self.schema.names).hint("rebalance", *self.partitions)
-        writer = arranged.write.format(self.format).options(**self._write_options())
+        rows = rows.select(*self.schema.names)
+        if self.one_file_per_partition:
+            # The cost lies in creating the files, so all cores share it however few the bytes.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partitions)
+        else:
+            # Rebalancing gives small partitions one file each and splits large ones among tasks.
+            rows = rows.hint("rebalance", *self.partitions)
+        writer = rows.write.format(self.format).options(**self._write_options())
         return writer.partitionBy(*self.partitions)
 
 

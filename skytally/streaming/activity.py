@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from skytally.functions.aggregates import flights_number
 from skytally.functions.clock import SECONDS_PER_HOUR, snapshot_tick, tick_time, time_slot
 from skytally.operators.cleaning import keep_known
-from skytally.operators.joins import hot_keys, split_lookup
-from skytally.operators.snapshots import in_snapshots, shifted, snapshots_of, stamp
+from skytally.operators.joins import hot_keys, narrowed_to, split_lookup
+from skytally.operators.snapshots import Snapshot, in_snapshots, shifted, snapshots_of, stamp
 from skytally.plans.enrich import newest_answers
-from skytally.schemas import AIRLINE, LONG, STRING, TIMESTAMP, snapshot_record
+from skytally.schemas import AIRLINE, LONG, SNAPSHOT, STRING, TIMESTAMP, snapshot_record
 from skytally.sources.folders import new_folder
 from skytally.sources.landed import landed_table, read_table
 from skytally.sources.tables import SnapshotTable
@@ -18,8 +18,10 @@ from skytally.streaming.runner import run_stream
 WINDOW_HOURS = 6
 SLIDE_HOURS = 2
 
-_SIGHTINGS = snapshot_record(**{AIRLINE: STRING}, id=STRING)
-_COUNTS = {"window_start": TIMESTAMP, "window_end": TIMESTAMP, AIRLINE: STRING, "flights_number": LONG}
+_SIGHTINGS = snapshot_record(airline_icao=STRING, id=STRING)
+_COUNTS = snapshot_record(
+    window_start=TIMESTAMP, window_end=TIMESTAMP, airline_icao=STRING, flights_number=LONG
+)
 
 
 class AirlineActivity:
@@ -31,7 +33,7 @@ class AirlineActivity:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._sightings = SnapshotTable(spark, f"{folder}/airline_sightings", _SIGHTINGS)
-        self._counts = SnapshotTable(spark, f"{folder}/airline_activity", snapshot_record(**_COUNTS))
+        self._counts = SnapshotTable(spark, f"{folder}/airline_activity", _COUNTS)
         self._counts.create()
 
     def add(self, feed: DataFrame, details: DataFrame) -> None:
@@ -41,10 +43,12 @@ class AirlineActivity:
         airlines = keep_known(newest_answers(details), AIRLINE).select("id", AIRLINE)
         sightings = split_lookup(listings, airlines, "id", hot_keys(listings, "id"), "inner")
         self._sightings.append_new(sightings.select(*_SIGHTINGS.names).distinct(), _SIGHTINGS.names)
+        self._recount(shifted(snapshots_of(listings), range(0, -WINDOW_HOURS, -SLIDE_HOURS)))
 
-        starts = shifted(snapshots_of(listings), range(0, -WINDOW_HOURS, -SLIDE_HOURS))
+    def _recount(self, starts: set[Snapshot]) -> None:
         slides = shifted(starts, range(0, WINDOW_HOURS, SLIDE_HOURS))
-        window = F.window(tick_time(snapshot_tick()), f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")
+        slide_start = tick_time(snapshot_tick())
+        window = F.window(slide_start, f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")
         counts = (
             self._sightings.read_snapshots(slides)
             .groupBy(window, AIRLINE)
@@ -55,7 +59,7 @@ class AirlineActivity:
 
     def read(self) -> DataFrame:
         """One row per window and airline."""
-        return self._counts.read().select(*_COUNTS)
+        return self._counts.read().drop(*SNAPSHOT)
 
 
 def stream_airline_activity(
@@ -66,7 +70,8 @@ def stream_airline_activity(
     activity = AirlineActivity(spark, output)
 
     def add(listings: DataFrame) -> None:
-        activity.add(listings, read_table(spark, data_dir, "flight_details"))
+        details = read_table(spark, data_dir, "flight_details")
+        activity.add(listings, narrowed_to(details, listings, "id"))
 
     feed = landed_table(spark, data_dir, "flight_feed").stream()
     run_stream(feed, add, f"{output}/checkpoints/airline_activity", every)

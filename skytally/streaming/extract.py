@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators.cleaning import trim_text
+from skytally.operators.joins import narrowed_to
 from skytally.operators.snapshots import snapshots_of, stamp
 from skytally.plans.enrich import accepted, enrich, rejected
 from skytally.plans.extract import quarantine_table
@@ -55,7 +56,7 @@ def stream_extract(
 
     def add(listings: DataFrame) -> None:
         # Opened anew each time, so that a long run sees the answers that land meanwhile.
-        details = read_table(spark, data_dir, "flight_details")
+        details = narrowed_to(read_table(spark, data_dir, "flight_details"), listings, "id")
         store.add(Polls(listings, details, read_table(spark, data_dir, "airports")))
 
     feed = landed_table(spark, data_dir, "flight_feed").stream()

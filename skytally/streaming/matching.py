@@ -91,5 +91,6 @@ def stream_details_match(
     matches = AnswerMatches(spark, output)
     feed = landed_table(spark, data_dir, "flight_feed").stream()
     details = landed_table(spark, data_dir, "flight_details").stream()
-    run_stream(interleave(feed, details), matches.add, f"{output}/checkpoints/answer_matches", every)
+    both = interleave(feed, details)
+    run_stream(both, matches.add, f"{output}/checkpoints/answer_matches", every)
     return matches.read()

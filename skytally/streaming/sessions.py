@@ -6,7 +6,6 @@ from pyspark.sql.types import ArrayType
 
 from skytally.functions.clock import SECONDS_PER_HOUR, seconds_between, time_slot
 from skytally.operators.cleaning import keep_known
-from skytally.operators.joins import lookup
 from skytally.operators.snapshots import snapshots_of, stamp
 from skytally.schemas import INT, LONG, SNAPSHOT, STRING, TIMESTAMP, record, snapshot_record
 from skytally.sources.folders import new_folder
@@ -63,7 +62,7 @@ class TrackingSessions:
     """The stored sessions under a folder, and the distinct sightings behind them.
 
     A session keeps one summary per hour that it covers. A micro-batch summarises its own hours
-    anew and rebuilds the sessions of its flights from such summaries, so a late sighting can join
+    anew and rebuilds their flights' sessions from such summaries, so a late sighting can join
     two sessions, and a flight's share of a task is bounded by its hours and not by its rows.
     """
 
@@ -76,8 +75,7 @@ class TrackingSessions:
         arrived = stamp(keep_known(feed, "id"), "observed_at").select(*_SIGHTINGS.names)
         self._sightings.append_new(arrived.distinct(), ["feed_seq"])
         same_hours = self._sightings.read_snapshots(snapshots_of(arrived))
-        changed = lookup(same_hours, arrived.select("id").distinct(), ["id"], "left_semi")
-        self.table.merge(_hourly_sessions(changed), _rebuild)
+        self.table.merge(_hourly_sessions(same_hours), _rebuild)
 
     def read(self) -> DataFrame:
         """One row per session, those that are still open included."""

@@ -16,7 +16,7 @@ LATE_IDS = [f"late{number}" for number in range(12)]
 # The last two sort differently by code point than by UTF-16 unit.
 AIRLINES = ["ALP", "BRV", "CHL", "alp", " ALP", "\uff21", "\U0001f600"]
 MODELS = ["Kestrel K20", "Kestrel K30", "Osprey 7", "Tern72", " Kestrel", "Osprey\u00a07"]
-NAMES = ["Ayton", "A | B", 'The "Field"', "back\\slash\\", "two\nlines", " padded\t", "Zürich", "#1"]
+NAMES = ["Ayton", "A | B", 'The "Field"', "back\\slash\\", "two\nlines", " pad\t", "Zürich", "#1"]
 CONTINENTS = ["Europe", "Europe", "Europe", "Asia", "N", " Asia"]
 ZONES = ["Europe/Ayton", "Europe/Bee", "America/Far/Away", "UTC", "/Nowhere", " Asia/Pad"]
 DISTANCES = ["999.5", "15000.0", "1500", "4000.00", "12.5", "12.50", "0", "111.19", "1056.63"]
@@ -39,6 +39,11 @@ POSITIONS = [(0.0, 0.0), (0.1, 0.9), (10.0, -179.99), (10.0, 180.0), (89.9, -150
 BAD_POSITIONS = [(None, 1.0), (math.nan, 0.0), (0.0, 180.5)]
 
 
+def _csv_field(text: str) -> str:
+    text = " ".join(text.splitlines())
+    return json.dumps(text) if "|" in text or '"' in text else text
+
+
 class _Maker(Random):
     def mostly(self, usual: list, odd: list = UNKNOWN):
         return self.choice(odd if self.random() < 0.1 else usual)
@@ -133,9 +138,7 @@ class _Maker(Random):
 
     def csv_line(self, columns: list[str]) -> str:
         row = self.flight() | {"altitude": "1200", "remark": "x"}
-        cells = [row[name] or "" for name in columns]
-        quoted = [json.dumps(cell.replace("\n", " ").replace("\t", " ")) for cell in cells]
-        line = "|".join(quoted[i] if set(cell) & set('|"\n') else cell for i, cell in enumerate(cells))
+        line = "|".join(_csv_field(row[name] or "") for name in columns)
         return self.mostly([line], ["", line[:20], line + "|", '"' + line, '"a"b' + line])
 
     def csv_lines(self) -> list[dict]:

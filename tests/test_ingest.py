@@ -59,9 +59,10 @@ def test_replay_moves_recovered_listings_from_quarantine_to_the_store(spark, tmp
     )
     extract_job(spark, data_dir, output)
     table = EtlConfig.under(output).flights
+    quarantine = quarantine_table(spark, table.quarantine_path)
     for _ in range(2):
         rejected_rows_replay(spark, data_dir, output)
         assert values(table.open(spark).read(), "id") == ["late", "late", "stored"]
-        assert bag(quarantine_table(spark, table.quarantine_path).read(), "id", "reason") == Counter(
+        assert bag(quarantine.read(), "id", "reason") == Counter(
             [("marked", "sentinel"), ("lost", "unknown_airport"), ("silent", "no_details")]
         )

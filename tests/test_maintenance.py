@@ -17,7 +17,17 @@ from skytally.plans.indicators import compute_indicators, indicator_table
 from skytally.sources.tables import SnapshotTable
 from skytally.sources.versioned import current_version_folder
 from skytally.statements import statement
-from tests.builders import AIRPORTS, airport_lookup, at, bag, data_files, day, flight, landed, values
+from tests.builders import (
+    AIRPORTS,
+    airport_lookup,
+    at,
+    bag,
+    data_files,
+    day,
+    flight,
+    landed,
+    values,
+)
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import odd_tables
 

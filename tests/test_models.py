@@ -33,7 +33,9 @@ MANUFACTURER_BASELINE = """
 
 FORECAST_BASELINE = """
     WITH counts AS (
-        SELECT airline_icao, date, hour, count(DISTINCT id) AS n FROM {{ clean_flights }} GROUP BY ALL
+        SELECT airline_icao, date, hour, count(DISTINCT id) AS n
+        FROM {{ clean_flights }}
+        GROUP BY ALL
     ),
     snapshots AS (SELECT *, date = max(date) OVER () AS held FROM {{ calendar }})
     SELECT airline_icao, hour, max(coalesce(n, 0)) FILTER (held) AS actual,
@@ -141,7 +143,8 @@ class TestAirlineSegments:
 
         rows = result.toArrow().to_pandas()
         assert set(rows.segment) == set(range(5))
-        points = np.column_stack([np.log(rows.flights_number), rows.average_km, rows.regional_share])
+        size = np.log(rows.flights_number)
+        points = np.column_stack([size, rows.average_km, rows.regional_share])
         points = (points - points.mean(axis=0)) / points.std(axis=0)
         centres = np.array([points[rows.segment == segment].mean(axis=0) for segment in range(5)])
         squared = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -150,7 +153,12 @@ class TestAirlineSegments:
 
     @pytest.mark.parametrize(
         ("distances", "segments"),
-        [([0.1] * 7, 1), ([1, 1, 9], 2), ([1, 1.001, 1.002, 50, 9000], 5), ([7] * 99 + [1, 2, 3, 4], 5)],
+        [
+            ([0.1] * 7, 1),
+            ([1, 1, 9], 2),
+            ([1, 1.001, 1.002, 50, 9000], 5),
+            ([7] * 99 + [1, 2, 3, 4], 5),
+        ],
     )
     def test_few_distinct_airlines_each_get_a_segment(self, spark, distances, segments):
         columns = "flights_number long, average_km double, regional_share double"

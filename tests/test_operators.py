@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import EARTH_RADIUS_KM
 from skytally.operators.airports import with_nearest_airport
-from skytally.operators.joins import as_of, hot_keys, split_lookup
+from skytally.operators.joins import as_of, hot_keys, narrowed_to, split_lookup
 from skytally.operators.ranking import exact_percentile, rank_histogram, with_position
 from skytally.operators.runs import value_runs
 from skytally.operators.snapshots import Snapshot, in_snapshots, newest_rows, within_days
@@ -33,6 +33,11 @@ def test_split_lookup_equals_a_plain_join(spark, hot, how):
     assert bag(split_lookup(facts, table, "key", hot, how)) == bag(facts.join(table, "key", how))
 
 
+@pytest.mark.parametrize(("batch_rows", "kept"), [(3, [0, 1, 2]), (2_000_000, [-1, 0, 1, 2, 3])])
+def test_only_a_small_batch_narrows_a_table(spark, batch_rows, kept):
+    assert values(narrowed_to(spark.range(-1, 4), spark.range(batch_rows), "id"), "id") == kept
+
+
 @pytest.mark.parametrize("hot", HOT_CHOICES)
 def test_as_of_takes_the_last_version_up_to_the_cutoff(spark, hot):
     random = Random(1)
@@ -90,8 +95,9 @@ def test_percentiles_are_exact(spark, size):
     numbers = sorted(random.choice([0.0, random.gauss(0, 9), 1e9 + n]) for n in range(size))
     histogram = frame(spark, "x double, n long", list(Counter(numbers).items()))
     percents = [1, 7, 50, 99, 100]
-    found = rank_histogram(histogram, [], "x", "n").agg(*(exact_percentile("x", p) for p in percents))
-    assert list(found.first()) == [numbers[(percent * size + 99) // 100 - 1] for percent in percents]
+    ranked = rank_histogram(histogram, [], "x", "n")
+    found = ranked.agg(*(exact_percentile("x", percent) for percent in percents)).first()
+    assert list(found) == [numbers[(percent * size + 99) // 100 - 1] for percent in percents]
 
 
 def _arc_km(a, b):

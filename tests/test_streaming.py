@@ -43,6 +43,7 @@ STREAMED_TABLES = {
     stream_flight_sessions: ["flight_feed"],
     stream_details_match: ["flight_feed", "flight_details"],
 }
+TABLE_WRITES = [(SnapshotTable, "append"), (SnapshotTable, "replace"), (KeyedTable, "merge")]
 
 
 def stop_after_one_write(patch):
@@ -57,7 +58,7 @@ def stop_after_one_write(patch):
 
         return wrapper
 
-    for kind, name in [(SnapshotTable, "append"), (SnapshotTable, "replace"), (KeyedTable, "merge")]:
+    for kind, name in TABLE_WRITES:
         patch.setattr(kind, name, failing(getattr(kind, name)))
 
 

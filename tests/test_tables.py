@@ -57,7 +57,8 @@ def test_nulls_survive_in_a_single_column_table(spark, output):
 
 
 def test_a_different_header_is_an_error(spark, output):
-    put(SnapshotTable(spark, output, snapshot_record(id=STRING, airline_icao=STRING), "csv"), flight("a"))
+    written = SnapshotTable(spark, output, snapshot_record(id=STRING, airline_icao=STRING), "csv")
+    put(written, flight("a"))
     swapped = SnapshotTable(spark, output, snapshot_record(airline_icao=STRING, id=STRING), "csv")
     with pytest.raises(Exception, match="header does not conform"):
         swapped.read().collect()
