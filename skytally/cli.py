@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from skytally.catalog import all_queries, summary
@@ -13,9 +14,8 @@ from skytally.maintenance.retention import purge
 from skytally.plans.config import EtlConfig, read_config
 from skytally.plans.etl import run_etl
 from skytally.plans.extract import run_extract
-from skytally.plans.indicators import INDICATORS, indicator_table
 from skytally.plans.load import run_load
-from skytally.plans.transform import read_indicators, run_backfill, run_transform
+from skytally.plans.transform import read_indicators, run_backfill, run_transform, stored_indicators
 from skytally.plans.views import register_views, run_query
 from skytally.session import build_session
 from skytally.sources.landed import Polls, read_polls
@@ -113,8 +113,7 @@ def _refresh(arguments: Arguments) -> None:
 def _purge(arguments: Arguments) -> None:
     """Copy the last days of the flights and indicators to new tables."""
     flights, folder = _stored(arguments)
-    tables = {name: indicator_table(flights.spark, folder, name) for name in INDICATORS}
-    for name, table in {"flight": flights, **tables}.items():
+    for name, table in {"flight": flights, **stored_indicators(flights.spark, folder)}.items():
         print(purge(table, f"{arguments.target}/{name}", arguments.days, arguments.as_of).path)
 
 
@@ -175,4 +174,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("skytally").setLevel(logging.INFO)
-    arguments.run(arguments)
+    try:
+        arguments.run(arguments)
+    except (AnalysisException, FileNotFoundError, ValueError) as mistake:
+        raise SystemExit(f"skytally: {mistake}") from mistake

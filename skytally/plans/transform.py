@@ -12,9 +12,9 @@ from skytally.operators.snapshots import Snapshot
 from skytally.plans.config import EtlConfig
 from skytally.plans.indicators import INDICATORS, as_readings, compute_indicators, indicator_table
 from skytally.session import cached, run_together
-from skytally.sources.folders import new_folder
+from skytally.sources.folders import exists, new_folder
 from skytally.sources.landed import landed_table
-from skytally.sources.tables import Table
+from skytally.sources.tables import SnapshotTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +34,15 @@ def store_indicators(
     log.info("Stored %d indicators of %d snapshots in %s", len(tables), len(snapshots), folder)
 
 
+def stored_indicators(spark: SparkSession, folder: str) -> dict[str, SnapshotTable]:
+    """The tables of the indicators that have been stored under `folder`, by name."""
+    tables = {name: indicator_table(spark, folder, name) for name in INDICATORS}
+    return {name: table for name, table in tables.items() if exists(spark, table.path)}
+
+
 def read_indicators(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The whole stored history of every indicator, by name."""
-    return {name: indicator_table(spark, folder, name).read() for name in INDICATORS}
+    """The whole history of every stored indicator, by name."""
+    return {name: table.read() for name, table in stored_indicators(spark, folder).items()}
 
 
 def update_indicators(

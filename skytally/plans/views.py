@@ -31,11 +31,11 @@ DAILY_OVERVIEW = """
 def register_views(flights: DataFrame, indicators: Mapping[str, DataFrame] | None = None) -> None:
     """Publish the cleaned flights as `flight` and each indicator under its name.
 
-    Pass the stored `indicators` if there are any. Otherwise an indicator is computed when a
-    statement uses it, and a filter on `date` or `hour` limits that work to the snapshots asked for.
+    Pass the `indicators` that are stored. Any other is computed when a statement uses it, and a
+    filter on `date` or `hour` limits that work to the snapshots asked for.
     """
     clean_flights(flights).createOrReplaceTempView("flight")
-    for name, rows in (indicators or compute_indicators(flights)).items():
+    for name, rows in {**compute_indicators(flights), **(indicators or {})}.items():
         rows.createOrReplaceTempView(name)
 
 

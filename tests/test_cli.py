@@ -40,9 +40,11 @@ def test_a_configured_run_prints_every_indicator(data_dir, tmp_path, output, cap
 def test_separate_steps_share_a_store(spark, data_dir, output):
     store = ["--store", output]
     main(["extract", "--data", data_dir, *store])
+    main(["sql", "SELECT id FROM longest_flight", *store, "--save", f"{output}/computed"])
     main(["refresh", *store])
-    main(["sql", "SELECT id FROM longest_flight", *store, "--save", f"{output}/answer"])
-    assert values(spark.read.parquet(f"{output}/answer"), "id") == ["early", "first"]
+    main(["sql", "SELECT id FROM longest_flight", *store, "--save", f"{output}/stored"])
+    for name in ("computed", "stored"):
+        assert values(spark.read.parquet(f"{output}/{name}"), "id") == ["early", "first"]
     main(["purge", *store, "--target", f"{output}/kept"])
     kept = data_files(f"{output}/kept")
     assert len(kept) == 1 + len(INDICATORS) and all("date=2024-02-29" in name for name in kept)
@@ -57,8 +59,12 @@ def test_named_queries_are_listed_and_run(data_dir, capsys):
 
 @pytest.mark.parametrize(
     ("arguments", "message"),
-    [(["nothing"], "no query nothing"), (["longest_flight", "--output", "x"], "not take --output")],
+    [
+        (["nothing"], "no query nothing"),
+        (["longest_flight", "--output", "x"], "not take --output"),
+        (["longest_flight"], "Path does not exist"),
+    ],
 )
 def test_mistakes_are_explained(arguments, message):
     with pytest.raises(SystemExit, match=message):
-        main(["query", *arguments, "--data", "unused"])
+        main(["query", *arguments, "--data", "no-such-folder"])
