@@ -9,9 +9,10 @@ from skytally.functions.aggregates import flights_number
 from skytally.operators.cleaning import clean_flights, is_regional
 from skytally.schemas import AIRLINE, DISTANCE
 from skytally.sources.landed import read_flights
-from skytally.sources.scratch import materialize_and_measure
+from skytally.sources.scratch import materialize
 
-_FEATURES = ("ln(flights_number)", "average_km", "regional_share")
+# Means of equal numbers can differ in their last bits; that is not a spread worth scaling up.
+_FLOAT_NOISE = 1e-12
 _MAX_ITERATIONS = 200
 _SEEDS = range(1, 11)
 # Each seeding step is all but certain to add a point that is not a centre yet, so with this many
@@ -32,10 +33,15 @@ def airline_profiles(flights: DataFrame) -> DataFrame:
     )
 
 
-def _standardised(feature: str, mean: float, deviation: float) -> Column:
-    # Means of equal numbers can differ in their last bits; that is not a spread worth scaling up.
-    constant = deviation <= 1e-12 * abs(mean)
-    return F.lit(0.0) if constant else (F.expr(feature) - mean) / deviation
+def _standardised(profiles: DataFrame) -> Column:
+    """The feature vector, each feature scaled to mean 0 and deviation 1, or 0 if it is constant."""
+    features = [F.log("flights_number"), F.col("average_km"), F.col("regional_share")]
+    moments = profiles.agg(*(F.struct(F.avg(x), F.stddev_pop(x)) for x in features)).first()
+    scaled = [
+        (feature - mean) / deviation if deviation > _FLOAT_NOISE * abs(mean) else F.lit(0.0)
+        for feature, (mean, deviation) in zip(features, moments)
+    ]
+    return array_to_vector(F.array(*scaled))
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
@@ -52,13 +58,10 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
 
 def with_segment(profiles: DataFrame, segments: int = 5) -> DataFrame:
     """Add each airline's `segment`, from 0, by k-means on its standardised features."""
-    moments = [moment(F.expr(feature)) for moment in (F.avg, F.stddev_pop) for feature in _FEATURES]
-    profiles, (airlines, *values) = materialize_and_measure(profiles, F.count("*"), *moments)
-    if not airlines:
+    profiles = materialize(profiles)
+    if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    means, deviations = values[: len(_FEATURES)], values[len(_FEATURES) :]
-    features = F.array(*map(_standardised, _FEATURES, means, deviations))
-    points = profiles.withColumn("features", array_to_vector(features))
+    points = profiles.withColumn("features", _standardised(profiles))
     return _fit(points, segments).transform(points).drop("features")
 
 

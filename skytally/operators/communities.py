@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.sources.scratch import materialize, materialize_and_measure
+from skytally.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -74,21 +74,21 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFram
         "source, source, 0d, target, target, 0d) AS (node, target, weight)"
     )
     # The weightless link from a node to itself makes staying one of its choices.
-    links = (
+    links = materialize(
         edges.withColumn("weight", F.col("weight").cast("double"))
         .selectExpr(both_ways)
         .groupBy("node", "target")
         .agg(F.sum("weight").alias("weight"))
     )
-    links, (total,) = materialize_and_measure(links, F.sum("weight"))
+    total = links.agg(F.sum("weight")).first()[0]
     alone = links.groupBy("node").agg(F.sum("weight").alias("strength"))
     members = materialize(alone.selectExpr("*", "node AS community", "strength AS volume"))
 
     best, best_modularity, gain = members, -1.0, min_gain
     while total and gain >= min_gain:
         merged = materialize(_with_volume(_merge_communities(links, members, total)))
-        moved = _with_volume(_move_nodes(links, merged, total))
-        members, (modularity,) = materialize_and_measure(moved, F.sum("fit"))
+        members = materialize(_with_volume(_move_nodes(links, merged, total)))
+        modularity = members.agg(F.sum("fit")).first()[0]
         gain = modularity - best_modularity
         if gain > 0:
             best, best_modularity = merged, modularity

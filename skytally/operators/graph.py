@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import lookup
-from skytally.sources.scratch import materialize, materialize_and_measure, materialize_together
+from skytally.sources.scratch import materialize, materialize_together
 
 _ITERATIONS_PER_STORED_STEP = 5
 
@@ -35,8 +35,8 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
         F.greatest("source", "target").alias("high"),
         F.least("source", "target").alias("low"),
     )
-    links, (moved,) = materialize_and_measure(links.filter(high != low).distinct(), F.count("*"))
-    while moved:
+    links = materialize(links.filter(high != low).distinct().withColumn("moved", F.lit(True)))
+    while not links.filter("moved").isEmpty():
         large_star = with_lowest_neighbour(links, "low").select(
             *within, high, F.coalesce(lowest, low).alias("low"), lowest.isNotNull().alias("moved")
         )
@@ -46,8 +46,8 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
             lowest.alias("low"),
             (F.col("moved") | (low != lowest)).alias("moved"),
         )
-        distinct = small_star.groupBy(*within, high, low).agg(F.bool_or("moved").alias("moved"))
-        links, (moved,) = materialize_and_measure(distinct, F.count_if("moved"))
+        distinct = small_star.groupBy(*within, high, low)
+        links = materialize(distinct.agg(F.bool_or("moved").alias("moved")))
     nodes = F.explode(F.array(high, low)).alias("node")
     return links.select(*within, nodes, low.alias("component")).distinct()
 
@@ -61,14 +61,13 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """
     edges = materialize(edges)
     both_ends = F.stack(F.lit(2), "source", F.col("weight").cast("double"), "target", F.lit(0.0))
-    is_dead_end = F.col("outgoing") == 0
-    nodes, (node_count, dead_end_count) = materialize_and_measure(
+    nodes = materialize(
         edges.select(both_ends.alias("node", "weight"))
         .groupBy("node")
-        .agg(F.sum("weight").alias("outgoing")),
-        F.count("*"),
-        F.count_if(is_dead_end),
+        .agg(F.sum("weight").alias("outgoing"))
     )
+    is_dead_end = F.col("outgoing") == 0
+    node_count, dead_end_count = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
     even_share = 1 / max(node_count, 1)
 
     shares = (
@@ -119,10 +118,9 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
         # A node is first reached by its fewest hops, so only its distance can improve afterwards.
         (~F.equal_null(distance, F.min(F.when(staying, F.col("distance"))))).alias("improved"),
     ]
-    improved = True
-    while improved:
+    while not reached.filter("improved").isEmpty():
         for _ in range(_ITERATIONS_PER_STORED_STEP):
             offers = reached.join(moves, "node").filter(staying | F.col("improved"))
             reached = offers.groupBy("start", F.col("target").alias("node")).agg(*best)
-        reached, (improved,) = materialize_and_measure(reached, F.count_if("improved"))
+        reached = materialize(reached)
     return reached.drop("improved")

@@ -67,16 +67,6 @@ def newest_snapshot(rows: DataFrame) -> Snapshot | None:
     return None if tick is None else Snapshot.at(tick)
 
 
-def newest_rows(rows: DataFrame) -> DataFrame:
-    """All rows of the newest snapshot.
-
-    The snapshot is looked up first and then selected by literals, so that only its files or row
-    groups are read in full.
-    """
-    newest = newest_snapshot(rows)
-    return rows.filter(in_snapshots([newest] if newest else []))
-
-
 def last_date(rows: DataFrame) -> Column:
     """The greatest date, as a literal that can prune a scan; null if there are no rows."""
     return F.lit(rows.agg(F.max("date")).first()[0]).cast("date")

@@ -18,7 +18,6 @@ from skytally.functions.aggregates import flights_number, mean_to_two_decimals
 from skytally.functions.text import manufacturer_of
 from skytally.operators.cleaning import clean_flights, regional, with_airline
 from skytally.operators.ranking import greatest_first, top_row
-from skytally.operators.snapshots import newest_rows
 from skytally.schemas import (
     AIRLINE,
     DISTANCE,
@@ -29,7 +28,7 @@ from skytally.schemas import (
     snapshot_record,
     text_columns,
 )
-from skytally.sources.landed import read_flights
+from skytally.sources.landed import read_newest_flights
 from skytally.sources.tables import SnapshotTable
 
 # What describes the longest flight, in the order in which ties are broken.
@@ -157,7 +156,7 @@ def as_readings(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _newest(
     spark: SparkSession, data_dir: str, compute: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    return compute(clean_flights(newest_rows(read_flights(spark, data_dir)))).drop(*SNAPSHOT)
+    return compute(clean_flights(read_newest_flights(spark, data_dir))).drop(*SNAPSHOT)
 
 
 def airline_with_most_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,4 +188,4 @@ def aircraft_manufacturer_with_most_active_flights(spark: SparkSession, data_dir
 
 def airline_present_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned newest snapshot, with only the flights that have an airline."""
-    return with_airline(newest_rows(read_flights(spark, data_dir)))
+    return with_airline(read_newest_flights(spark, data_dir))

@@ -15,7 +15,7 @@ from skytally.operators.cleaning import (
 )
 from skytally.operators.joins import hot_keys, split_lookup
 from skytally.operators.ranking import greatest_first, top_row
-from skytally.operators.snapshots import newest_rows, stamp
+from skytally.operators.snapshots import stamp
 from skytally.plans.enrich import accepted, enrich, newest_answers
 from skytally.plans.extract import snapshot_csv_round_trip
 from skytally.schemas import (
@@ -28,7 +28,7 @@ from skytally.schemas import (
     ORIGIN_CONTINENT,
     SNAPSHOT,
 )
-from skytally.sources.landed import read_flights, read_polls, read_table
+from skytally.sources.landed import read_flights, read_newest_flights, read_polls, read_table
 
 
 def feed_scan(spark: SparkSession, data_dir: str, format: str = "parquet") -> DataFrame:
@@ -118,7 +118,7 @@ def partitioned_csv_scan(
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot, exactly as it is stored."""
-    return newest_rows(read_flights(spark, data_dir))
+    return read_newest_flights(spark, data_dir)
 
 
 def sentinel_to_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,11 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight")
 
 
+def read_newest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest snapshot of the stored flight history."""
+    return landed_table(spark, data_dir, "flight").read_newest()
+
+
 def read_polls(spark: SparkSession, data_dir: str, format: str = "parquet") -> Polls:
     """The three inputs of the extract."""
     return Polls(

@@ -81,11 +81,16 @@ class Table:
         return self.read().filter(in_snapshots(snapshots))
 
     def newest(self) -> Snapshot | None:
-        """The newest snapshot that has rows, if there is one."""
-        return newest_snapshot(self.read())
+        """The newest snapshot that has rows. If there are date folders, only the last is read."""
+        rows = self.read()
+        for day in reversed(folders.find(self.spark, self.path, "date=*")):
+            date = F.lit(day.removeprefix("date=")).try_cast("date")
+            if newest := newest_snapshot(rows.filter(F.col("date") == date)):
+                return newest
+        return newest_snapshot(rows)
 
     def read_newest(self) -> DataFrame:
-        """The rows of the newest snapshot."""
+        """The rows of the newest snapshot, selected by literals that prune the scan."""
         newest = self.newest()
         return self.read_snapshots([newest] if newest else [])
 

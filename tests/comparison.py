@@ -53,6 +53,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Assert equal column names, types and order, and equal rows in any order."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
+    assert len(actual) == len(expected), f"{data_dir}: {len(actual)} rows, not {len(expected)}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+        assert all(map(_same, got, wanted)), f"{data_dir}: {got} != {wanted}"

@@ -13,7 +13,7 @@ from skytally.operators.airports import with_nearest_airport
 from skytally.operators.joins import as_of, hot_keys, narrowed_to, split_lookup
 from skytally.operators.ranking import exact_percentile, rank_histogram, with_position
 from skytally.operators.runs import value_runs
-from skytally.operators.snapshots import Snapshot, in_snapshots, newest_rows, within_days
+from skytally.operators.snapshots import Snapshot, in_snapshots, newest_snapshot, within_days
 from tests.builders import DAY, airport, at, bag, day, flight, frame, landed, values
 
 KEYS = ["hot"] * 5 + ["a", "b", "c", None]
@@ -136,7 +136,7 @@ def test_nearest_airport_across_longitude_180_and_at_the_poles(spark):
 def test_snapshots_are_pairs_not_separate_dates_and_hours(spark):
     rows = [flight(f"{d}/{h}", date=day(d), hour=h) for d, h in [(0, 2), (0, 22), (1, 2), (1, 4)]]
     flights = landed(spark, "flight", rows)
-    assert values(newest_rows(flights), "id") == ["1/4"]
+    assert newest_snapshot(flights) == Snapshot(day(1), 4)
     chosen = in_snapshots([Snapshot(DAY, 22), Snapshot(day(1), 2)])
     assert values(flights.filter(chosen), "id") == ["0/22", "1/2"]
 

@@ -11,7 +11,8 @@ from skytally.plans.indicators import airline_with_most_flights, longest_flight
 from skytally.reports.airlines import top_models_per_airline
 from skytally.schemas import STRING, snapshot_record
 from skytally.sources.landed import read_polls
-from skytally.sources.tables import SnapshotTable
+from skytally.sources.tables import SnapshotTable, Table
+from skytally.streaming.runner import run_stream
 from tests.builders import DAY, answer, at, data_files, polls
 
 AS_IF_LARGE = {
@@ -89,3 +90,13 @@ def test_a_large_snapshot_is_written_by_many_tasks(spark, skewed, output):
     table.replace(skewed.withColumns({"date": F.lit(DAY), "hour": F.lit(8)}))
     assert len(data_files(output)) >= 4
     assert table.read().count() == ROWS
+
+
+def test_hot_keys_are_spread_inside_a_micro_batch_too(spark, skewed, tmp_path, output):
+    def join(batch):
+        shares.append(largest_task_share(lookup(batch, batch.groupBy("id").count(), ["id"])))
+
+    shares = []
+    skewed.write.parquet(output)
+    run_stream(Table(spark, output, skewed.schema).stream(), join, str(tmp_path / "checkpoint"))
+    assert len(shares) == 1 and shares[0] < 0.1

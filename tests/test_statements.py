@@ -1,8 +1,11 @@
 """Every query against its SQL statement, on sample, odd and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from skytally.catalog import all_queries
+from skytally.session import run_together
 from skytally.statements import statement, statement_files
 from tests.comparison import assert_matches_sql
 
@@ -13,15 +16,16 @@ UNSTATED = [name for name in QUERIES if name not in STATED]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, capsys, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, statement(name), data_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+def test_query_matches_its_statement(spark, small_dir, odd_dir, empty_dir, capsys, name):
+    def check(data_dir: str) -> None:
+        result = QUERIES[name](spark.newSession(), data_dir)
+        assert_matches_sql(result, statement(name), data_dir)
+        result.explain()
+
+    run_together(spark, [partial(check, folder) for folder in (small_dir, odd_dir, empty_dir)])
+    plans = capsys.readouterr().out
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plans]
 
 
 @pytest.mark.parametrize("name", UNSTATED)

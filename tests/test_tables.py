@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skytally.operators.snapshots import Snapshot
 from skytally.schemas import FLIGHT_COLUMNS, INT, LANDED, STRING, record, snapshot_record
 from skytally.sources.folders import shared_folder
-from skytally.sources.landed import read_table
+from skytally.sources.landed import read_newest_flights, read_table
 from skytally.sources.tables import FORMATS, SnapshotTable
 from skytally.sources.versioned import KeyedTable, publish, read_published
 from tests.builders import DAY, at, bag, data_files, day, flight, frame, landed, listing, values
@@ -83,6 +83,14 @@ def test_newest_snapshot_is_read_without_opening_older_ones(store):
     assert values(store.read_newest(), "id") == ["new"]
 
 
+def test_a_history_in_date_folders_has_only_its_last_date_scanned(spark, tmp_path):
+    rows = [flight("old", hour=22), *(flight(f"at {h}", date=day(1), hour=h) for h in (2, 10))]
+    history = tmp_path / "flight.parquet"
+    landed(spark, "flight", rows).write.partitionBy("date", "hour").parquet(str(history))
+    (history / "date=2024-02-29/hour=22/damaged.parquet").write_text("not Parquet")
+    assert values(read_newest_flights(spark, str(tmp_path)), "id") == ["at 10"]
+
+
 def test_appending_new_rows_twice_doubles_nothing(spark, store):
     for ids in ("ab", "bc", "bc"):
         store.append_new(landed(spark, "flight", [flight(id) for id in ids]), ["id"])
