@@ -19,7 +19,7 @@ from skytally.plans.transform import read_indicators, run_backfill, run_transfor
 from skytally.plans.views import register_views, run_query
 from skytally.session import build_session
 from skytally.sources.landed import Polls, read_polls
-from skytally.sources.tables import FORMATS, SnapshotTable
+from skytally.sources.tables import SnapshotTable
 from skytally.streaming.refresh import refresh_indicators
 
 Arguments = argparse.Namespace
@@ -27,8 +27,7 @@ Arguments = argparse.Namespace
 _OPTIONS = {
     "name": {"help": "a name that the list command shows"},
     "statement": {"help": "a query over the views `flight` and those of the indicators"},
-    "--data": {"required": True, "help": "folder of the landed tables"},
-    "--format": {"choices": FORMATS, "default": "parquet", "help": "format of the landed tables"},
+    "--data": {"required": True, "help": "folder of the input tables"},
     "--store": {"required": True, "help": "folder of the stored flights and indicators"},
     "--config": {"help": "JSON file of columns and paths; relative paths start at --store"},
     "--limit": {"type": int, "help": "store at most this many flights of each poll"},
@@ -50,7 +49,7 @@ def _config(arguments: Arguments) -> EtlConfig:
 
 
 def _polls(arguments: Arguments) -> Polls:
-    return read_polls(build_session(), arguments.data, arguments.format)
+    return read_polls(build_session(), arguments.data)
 
 
 def _stored(arguments: Arguments) -> tuple[SnapshotTable, str]:
@@ -143,7 +142,7 @@ def _list(_: Arguments) -> None:
 
 
 _STORE = ("--store", "--config")
-_POLLS = ("--data", "--format", "--limit")
+_POLLS = ("--data", "--limit")
 _COMMANDS: dict[str, tuple[Callable[[Arguments], None], Sequence[str]]] = {
     "etl": (_etl, [*_POLLS, *_STORE, "--require-airline", "--rows"]),
     "extract": (_extract, [*_POLLS, *_STORE]),

@@ -31,9 +31,9 @@ from skytally.schemas import (
 from skytally.sources.landed import read_flights, read_newest_flights, read_polls, read_table
 
 
-def feed_scan(spark: SparkSession, data_dir: str, format: str = "parquet") -> DataFrame:
+def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed feed, as the extract reads it."""
-    return read_table(spark, data_dir, "flight_feed", format)
+    return read_table(spark, data_dir, "flight_feed")
 
 
 def snapshot_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +43,9 @@ def snapshot_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_details_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing that has details, with the newest of them."""
-    feed, details, _ = read_polls(spark, data_dir)
-    listings = feed.select("feed_seq", "id")
-    return split_lookup(listings, newest_answers(details), "id", hot_keys(feed, "id"), "inner")
+    listings = feed_scan(spark, data_dir).select("feed_seq", "id")
+    answers = newest_answers(read_table(spark, data_dir, "flight_details"))
+    return split_lookup(listings, answers, "id", hot_keys(listings, "id"), "inner")
 
 
 def complete_rows_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,8 @@ def complete_rows_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answer whose two airports can be located, with their coordinates."""
-    _, details, airports = read_polls(spark, data_dir)
+    details = read_table(spark, data_dir, "flight_details")
+    airports = read_table(spark, data_dir, "airports")
     coordinates = [
         F.col(f"{end}_position.{axis}").alias(f"{role}_{axis}")
         for end, role in [("start", "origin"), ("end", "destination")]
@@ -68,7 +69,8 @@ def airport_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_distance_km(spark: SparkSession, data_dir: str) -> DataFrame:
     """The great-circle distance between the two airports of each answer."""
-    _, details, airports = read_polls(spark, data_dir)
+    details = read_table(spark, data_dir, "flight_details")
+    airports = read_table(spark, data_dir, "airports")
     routes = details.select("response_id", ORIGIN, DESTINATION)
     return with_distance(routes, airports, "distance_km")
 
@@ -109,13 +111,6 @@ def partitioned_csv_sink(
     return stored.groupBy(folder.alias("folder")).agg(F.count("*").alias("row_count"))
 
 
-def partitioned_csv_scan(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Store the history as CSV, and scan it into the typed rows that the indicators see."""
-    return clean_flights(snapshot_csv_round_trip(spark, data_dir, output))
-
-
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot, exactly as it is stored."""
     return read_newest_flights(spark, data_dir)

@@ -115,5 +115,5 @@ def position_jump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport codes that make the extract lose flights, with the flights affected."""
-    polls = read_polls(spark, data_dir)
-    return unlocated_codes(polls.details, polls.airports)
+    details = read_table(spark, data_dir, "flight_details")
+    return unlocated_codes(details, read_table(spark, data_dir, "airports"))

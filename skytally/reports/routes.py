@@ -10,7 +10,7 @@ from skytally.operators.cleaning import is_regional, legs, regional
 from skytally.operators.ranking import greatest_first, top_places
 from skytally.operators.snapshots import last_date
 from skytally.schemas import AIRLINE, DESTINATION, DESTINATION_CONTINENT, ORIGIN, ORIGIN_CONTINENT
-from skytally.sources.landed import read_flights, read_polls
+from skytally.sources.landed import read_flights, read_table
 
 _PAIR = ("airport_a", "airport_b")
 
@@ -83,8 +83,8 @@ def opened_and_dropped(flights: DataFrame, days: int = 3) -> DataFrame:
 
 def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of all routes seen, with their distance and continents."""
-    polls = read_polls(spark, data_dir)
-    return known_routes(polls.details, polls.airports)
+    details = read_table(spark, data_dir, "flight_details")
+    return known_routes(details, read_table(spark, data_dir, "airports"))
 
 
 def busiest_regional_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from skytally.operators.joins import as_of, hot_keys, lookup
 from skytally.operators.ranking import latest_per_key
 from skytally.operators.runs import value_runs
 from skytally.schemas import AIRLINE, DESTINATION, ORIGIN
-from skytally.sources.landed import read_polls, read_table
+from skytally.sources.landed import read_table
 from skytally.sources.scratch import materialize
 
 _ANSWER_ORDER = ("fetched_at", "response_id")
@@ -97,14 +97,14 @@ def locate_grounded(feed: DataFrame, airports: DataFrame, within_km: float = 25)
 
 def details_as_of_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     """The details known at each listing's poll, so that reprocessing uses no later answers."""
-    polls = read_polls(spark, data_dir)
-    return details_known_at_poll(polls.feed, polls.details)
+    feed = read_table(spark, data_dir, "flight_feed")
+    return details_known_at_poll(feed, read_table(spark, data_dir, "flight_details"))
 
 
 def diverted_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights whose destination changed between answers, and how far it moved."""
-    polls = read_polls(spark, data_dir)
-    return destination_changes(polls.details, polls.airports)
+    details = read_table(spark, data_dir, "flight_details")
+    return destination_changes(details, read_table(spark, data_dir, "airports"))
 
 
 def flown_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +114,5 @@ def flown_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grounded_flight_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed flights that are on the ground, each at its nearest airport."""
-    polls = read_polls(spark, data_dir)
-    return locate_grounded(polls.feed, polls.airports)
+    feed = read_table(spark, data_dir, "flight_feed")
+    return locate_grounded(feed, read_table(spark, data_dir, "airports"))

@@ -1,11 +1,12 @@
-"""The tables that the flight tracker's collector lands in a data folder, as `NAME.FORMAT`."""
+"""The tables of a data folder."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.schemas import LANDED
-from skytally.sources.tables import Table
+from skytally.sources.folders import exists
+from skytally.sources.tables import FORMATS, SnapshotTable, Table
 
 
 class Polls(NamedTuple):
@@ -16,14 +17,24 @@ class Polls(NamedTuple):
     airports: DataFrame
 
 
-def landed_table(spark: SparkSession, data_dir: str, name: str, format: str = "parquet") -> Table:
-    """The named table, which may be one file or a folder of files."""
-    return Table(spark, f"{data_dir}/{name}.{format}", LANDED[name], format)
+def landed_table(spark: SparkSession, data_dir: str, name: str) -> Table:
+    """The named table: the file or folder `NAME.FORMAT`, in the first format that is there.
 
+    The history may also be the folder `flight` of CSV snapshots that the extract writes.
+    """
+    path = f"{data_dir}/{name}"
+    candidates = [Table(spark, f"{path}.{format}", LANDED[name], format) for format in FORMATS]
+    if name == "flight":
+        candidates.append(SnapshotTable(spark, path, LANDED[name], "csv"))
+    for table in candidates:
+        if exists(spark, table.path):
+            return table
+    raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
-def read_table(spark: SparkSession, data_dir: str, name: str, format: str = "parquet") -> DataFrame:
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of the named table, read with its declared schema."""
-    return landed_table(spark, data_dir, name, format).read()
+    return landed_table(spark, data_dir, name).read()
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +47,10 @@ def read_newest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_table(spark, data_dir, "flight").read_newest()
 
 
-def read_polls(spark: SparkSession, data_dir: str, format: str = "parquet") -> Polls:
+def read_polls(spark: SparkSession, data_dir: str) -> Polls:
     """The three inputs of the extract."""
     return Polls(
-        feed=read_table(spark, data_dir, "flight_feed", format),
-        details=read_table(spark, data_dir, "flight_details", format),
-        airports=read_table(spark, data_dir, "airports", format),
+        feed=read_table(spark, data_dir, "flight_feed"),
+        details=read_table(spark, data_dir, "flight_details"),
+        airports=read_table(spark, data_dir, "airports"),
     )

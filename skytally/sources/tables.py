@@ -22,7 +22,7 @@ from skytally.sources import folders
 
 log = logging.getLogger(__name__)
 
-FORMATS = ("csv", "json", "orc", "parquet")
+FORMATS = ("parquet", "orc", "json", "csv")
 
 # The stored CSV dialect: pipe-separated UTF-8 with a header.
 _CSV = {"sep": "|", "encoding": "UTF-8", "header": True}
@@ -62,7 +62,7 @@ class Table:
     @property
     def is_columnar(self) -> bool:
         """Whether single columns can be read without parsing whole rows."""
-        return self.format in ("orc", "parquet")
+        return self.format in ("parquet", "orc")
 
     def create(self) -> None:
         """Make the table readable before anything has been written to it."""

@@ -1,9 +1,12 @@
 """The command line, from landed files to printed tables."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
+from skytally.catalog import all_queries
 from skytally.cli import main
 from skytally.plans.indicators import INDICATORS
 from skytally.schemas import FLIGHT_COLUMNS
@@ -50,6 +53,12 @@ def test_separate_steps_share_a_store(spark, data_dir, output):
     assert len(kept) == 1 + len(INDICATORS) and all("date=2024-02-29" in name for name in kept)
 
 
+def test_reports_read_the_store_that_the_extract_writes(data_dir, output, capsys):
+    main(["extract", "--data", data_dir, "--store", output])
+    main(["query", "top_models_per_airline", "--data", output])
+    assert "|Kestrel K20   |3 " in capsys.readouterr().out
+
+
 def test_named_queries_are_listed_and_run(data_dir, capsys):
     main(["list"])
     assert "extract_funnel: Per poll" in capsys.readouterr().out
@@ -57,12 +66,17 @@ def test_named_queries_are_listed_and_run(data_dir, capsys):
     assert "|2024-02-29|8   |2 " in capsys.readouterr().out
 
 
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parent.parent / "QUERIES.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^- \[`(\w+)`\]", text, re.MULTILINE)) == all_queries().keys()
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
         (["nothing"], "no query nothing"),
         (["longest_flight", "--output", "x"], "not take --output"),
-        (["longest_flight"], "Path does not exist"),
+        (["longest_flight"], "no table flight in"),
     ],
 )
 def test_mistakes_are_explained(arguments, message):

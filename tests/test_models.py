@@ -7,61 +7,14 @@ from skytally.models.forecast import airline_traffic_forecast
 from skytally.models.manufacturer import manufacturer_prediction
 from skytally.models.segments import airline_segments, with_segment
 from skytally.sources.versioned import read_published
-from skytally.statements import expand
+from skytally.statements import statement
 from tests.builders import bag, day, flight, frame, land, values
 from tests.comparison import assert_matches_sql, run_sql
 from tests.odd_tables import odd_tables
 
-MANUFACTURER_BASELINE = """
-    WITH examples AS (
-        SELECT id, string_split(min(aircraft_model), ' ')[1] AS label, min(airline_icao) AS airline,
-               min(date) < (SELECT max(date) FROM flight) AND label IS NOT NULL AS training
-        FROM {{ clean_flights }}
-        WHERE id IS NOT NULL
-        GROUP BY id
-    )
-    SELECT id, label, (
-        SELECT label FROM examples seen WHERE training GROUP BY label
-        ORDER BY count(*) FILTER (seen.airline = held.airline) DESC,
-                 CASE WHEN count(*) FILTER (seen.airline = held.airline) = 0 THEN count(*) END DESC,
-                 label
-        LIMIT 1
-    ) AS baseline
-    FROM examples held
-    WHERE NOT training
-"""
-
-FORECAST_BASELINE = """
-    WITH counts AS (
-        SELECT airline_icao, date, hour, count(DISTINCT id) AS n
-        FROM {{ clean_flights }}
-        GROUP BY ALL
-    ),
-    snapshots AS (SELECT *, date = max(date) OVER () AS held FROM {{ calendar }})
-    SELECT airline_icao, hour, max(coalesce(n, 0)) FILTER (held) AS actual,
-           coalesce(avg(coalesce(n, 0)) FILTER (NOT held), 0) AS baseline
-    FROM (
-        SELECT DISTINCT airline_icao FROM counts JOIN snapshots USING (date, hour)
-        WHERE NOT held AND airline_icao IS NOT NULL
-    )
-    CROSS JOIN snapshots
-    LEFT JOIN counts USING (airline_icao, date, hour)
-    GROUP BY ALL
-    HAVING bool_or(held)
-"""
-
-AIRLINE_PROFILES = """
-    SELECT airline_icao, count(DISTINCT id) AS flights_number, avg(km) AS average_km,
-           count(*) FILTER (origin_airport_continent = destination_airport_continent) / count(*)
-               AS regional_share
-    FROM (SELECT *, distance_origine_destination_airports_km AS km FROM {{ clean_flights }})
-    WHERE id IS NOT NULL AND airline_icao IS NOT NULL AND km IS NOT NULL
-    GROUP BY ALL
-"""
-
-
-def beside_baseline(result, sql, data_dir, key):
-    expected = run_sql(expand(sql), data_dir).to_pandas()
+
+def beside_baseline(result, baseline, data_dir, key):
+    expected = run_sql(statement(baseline), data_dir).to_pandas()
     found = result.toArrow().to_pandas()
     both = found.merge(expected, on=key, validate="one_to_one")
     assert len(both) == len(found) == len(expected)
@@ -71,7 +24,7 @@ def beside_baseline(result, sql, data_dir, key):
 class TestManufacturerPrediction:
     def test_it_beats_the_airlines_commonest_manufacturer(self, spark, medium_dir, output):
         result = manufacturer_prediction(spark, medium_dir, output)
-        rows = beside_baseline(result, MANUFACTURER_BASELINE, medium_dir, "id")
+        rows = beside_baseline(result, "manufacturer_baseline", medium_dir, "id")
         assert rows.actual_manufacturer.equals(rows.label)
         assert rows.predicted_manufacturer.notna().all()
 
@@ -107,7 +60,7 @@ class TestTrafficForecast:
     def test_it_beats_the_mean_of_the_same_hour(self, spark, request, output, tables):
         data_dir = request.getfixturevalue(tables)
         result = airline_traffic_forecast(spark, data_dir, output)
-        rows = beside_baseline(result, FORECAST_BASELINE, data_dir, ["airline_icao", "hour"])
+        rows = beside_baseline(result, "forecast_baseline", data_dir, ["airline_icao", "hour"])
         assert rows.flights_number.equals(rows.actual)
         assert (rows.forecast >= 0).all()
 
@@ -139,7 +92,7 @@ class TestAirlineSegments:
     def test_segments_are_tight_and_settled(self, spark, request, tables):
         data_dir = request.getfixturevalue(tables)
         result = airline_segments(spark, data_dir)
-        assert_matches_sql(result.drop("segment"), expand(AIRLINE_PROFILES), data_dir)
+        assert_matches_sql(result.drop("segment"), statement("airline_profiles"), data_dir)
 
         rows = result.toArrow().to_pandas()
         assert set(rows.segment) == set(range(5))

@@ -13,18 +13,10 @@ from skytally.reports.sketches import (
     trailing_flights,
 )
 from skytally.schemas import AIRLINE, DESTINATION, DISTANCE, ORIGIN
-from skytally.statements import expand
+from skytally.statements import statement
 from tests.builders import DAY, day, flight, land
 from tests.comparison import run_sql
 
-EXACT_TRAILING_FLIGHTS = """
-    SELECT DISTINCT airline_icao, date, count(DISTINCT id) OVER (
-        PARTITION BY airline_icao ORDER BY date RANGE INTERVAL 2 DAYS PRECEDING
-    ) AS flights
-    FROM {{ clean_flights }}
-    WHERE id IS NOT NULL AND airline_icao IS NOT NULL
-"""
-
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
 def data_dir(request):
@@ -32,7 +24,7 @@ def data_dir(request):
 
 
 def test_flight_estimates_are_close(spark, data_dir):
-    rows = run_sql(expand(EXACT_TRAILING_FLIGHTS), data_dir).to_pylist()
+    rows = run_sql(statement("exact_trailing_flights"), data_dir).to_pylist()
     exact = {(row[AIRLINE], row["date"]): row["flights"] for row in rows}
     found = approx_flights_by_airline(spark, data_dir).collect()
     assert {row[:2]: row.flights_estimate for row in found} == pytest.approx(exact, 0.05, 2)
@@ -58,7 +50,7 @@ def test_sketches_outlive_the_rows(spark, tmp_path, output):
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    flights = run_sql(expand("FROM {{ clean_flights }}"), data_dir).to_pandas()
+    flights = run_sql(statement("clean_flights"), data_dir).to_pandas()
     distances = flights.dropna(subset=DISTANCE).groupby(AIRLINE)[DISTANCE].apply(sorted)
     found = approx_distance_quantiles(spark, data_dir).collect()
     assert len(found) == len(distances)

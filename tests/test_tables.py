@@ -108,7 +108,7 @@ def test_an_append_does_not_commit_what_a_killed_one_left(spark, store, tmp_path
 def test_landed_tables_can_be_json_lines(spark, tmp_path):
     feed = landed(spark, "flight_feed", [listing(1, "007", at(8, seconds=1)), listing(2, None)])
     feed.write.json(str(tmp_path / "flight_feed.json"))
-    assert bag(read_table(spark, str(tmp_path), "flight_feed", "json")) == bag(feed)
+    assert bag(read_table(spark, str(tmp_path), "flight_feed")) == bag(feed)
 
 
 def test_a_cluster_must_name_its_shared_folder():
