@@ -81,8 +81,13 @@ def extract_table(entry: Mapping[str, Any], root: str) -> ExtractTable:
 
 def read_config(spark: SparkSession, path: str, root: str) -> EtlConfig:
     """Read a JSON configuration from any file system that Spark can reach."""
-    text = spark.read.text(path, wholetext=True).first().value
-    return EtlConfig.from_settings(json.loads(text), root)
+    text = "".join(row.value for row in spark.read.text(path, wholetext=True).take(1))
+    try:
+        return EtlConfig.from_settings(json.loads(text), root)
+    except KeyError as error:
+        raise ValueError(f"Configuration {path} lacks the setting {error}") from error
+    except (TypeError, ValueError) as error:
+        raise ValueError(f"Configuration {path} is not valid: {error}") from error
 
 
 def _locate(path: str, root: str) -> str:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
-from skytally.plans.config import EtlConfig, ExtractTable
+from skytally.plans.config import EtlConfig, ExtractTable, read_config
 from skytally.plans.enrich import accepted, enrich
 from skytally.plans.etl import run_etl
 from skytally.plans.extract import extract_into_history, quarantine_table, run_extract
@@ -17,9 +17,11 @@ from skytally.plans.load import run_load
 from skytally.plans.transform import read_indicators, run_backfill, run_transform
 from skytally.plans.views import adhoc_sql
 from skytally.schemas import DISTANCE
+from skytally.sources.landed import read_polls
 from skytally.statements import statement
 from tests.builders import DAY, answer, at, bag, flight, landed, listing, polls, values
 from tests.comparison import assert_matches_sql
+from tests.odd_tables import odd_tables
 
 BRAVO = {"airline_icao": "BRV", "airline_name": "Bravo Air", "aircraft_model": "Osprey 7"}
 NO_AIRLINE = {"airline_icao": "N/A", "airline_name": "N/A", "aircraft_model": "De Tern 8"}
@@ -62,6 +64,22 @@ def test_indicator(spark, name, expected):
     assert bag(table) == Counter((*row, DAY, 8) for row in expected)
 
 
+def test_indicators_ignore_row_order_partitioning_and_doubling(spark):
+    rows = odd_tables()["flight"]
+    plain = landed(spark, "flight", rows).coalesce(1)
+    jumbled = landed(spark, "flight", rows[::-1] * 2).repartition(7)
+    expected, found = (as_readings(compute_indicators(flights)) for flights in (plain, jumbled))
+    assert bag(found) == bag(expected)
+
+
+def test_every_feed_row_is_either_stored_or_quarantined(spark, odd_dir, config, store):
+    inputs = read_polls(spark, odd_dir)
+    verdicts = run_extract(inputs, config.flights)
+    quarantined = quarantine_table(spark, config.flights.quarantine_path).read().count()
+    assert store.read().count() == verdicts["accepted"]
+    assert verdicts["accepted"] + quarantined == verdicts.total() == inputs.feed.count()
+
+
 def test_each_listing_gets_the_first_verdict_that_applies(spark):
     cases = {
         "fine": ({}, "accepted"),
@@ -111,6 +129,21 @@ def test_relative_paths_in_a_configuration_start_at_the_root():
     assert (config.transform_output, config.load_input) == ("s3a://bucket/kpi", "/mirror/kpi")
 
 
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ("", "is not valid"),
+        ('{"extract": []}', "lacks the setting 'transform'"),
+        ('{"extract": [{"output_path": "x", "colums": ["id"]}]}', "colums"),
+    ],
+)
+def test_a_faulty_configuration_file_is_explained(spark, tmp_path, text, complaint):
+    path = tmp_path / "config.json"
+    path.write_text(text)
+    with pytest.raises(ValueError, match=complaint):
+        read_config(spark, str(path), "root")
+
+
 def test_a_rerun_replaces_its_polls_even_if_nothing_is_accepted(spark, config, store):
     first = [listing(1, "a", at(2)), listing(2, "b", at(4)), listing(3, "c", at(6))]
     run_extract(polls(spark, first, [answer(1, "a"), answer(2, "b")]), config.flights)
