@@ -23,11 +23,14 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in hottest.take(_MAX_HOT_KEYS)]
 
 
-def _split(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
-    """The rows of the `hot` keys, and all the others."""
+def is_hot(key: str, hot: Sequence) -> Column:
+    """Whether a row's key is one of the `hot` ones. Never null."""
     named = F.col(key).isin([value for value in hot if value is not None])
-    is_hot = F.isnull(key) | named if None in hot else F.isnotnull(key) & named
-    return rows.filter(is_hot), rows.filter(~is_hot)
+    return F.isnull(key) | named if None in hot else F.isnotnull(key) & named
+
+
+def _split(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
+    return rows.filter(is_hot(key, hot)), rows.filter(~is_hot(key, hot))
 
 
 def _join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

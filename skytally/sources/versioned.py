@@ -27,14 +27,10 @@ def _complete_versions(spark: SparkSession, path: str) -> set[int]:
     return {_numbers(marker)[0] for marker in folders.find(spark, path, "version=*/_SUCCESS")}
 
 
-def _next_version(spark: SparkSession, path: str) -> int:
-    started = (_numbers(folder)[0] for folder in folders.find(spark, path, "version=*"))
-    return max(started, default=0) + 1
-
-
 def next_version_folder(spark: SparkSession, path: str) -> str:
     """The unused folder in which to write the next version of the table at `path`."""
-    return f"{path}/version={_next_version(spark, path)}"
+    started = (_numbers(folder)[0] for folder in folders.find(spark, path, "version=*"))
+    return f"{path}/version={max(started, default=0) + 1}"
 
 
 def current_version_folder(spark: SparkSession, path: str) -> str | None:
@@ -61,15 +57,17 @@ def read_published(spark: SparkSession, path: str) -> DataFrame | None:
 class KeyedTable:
     """A large table that batches are merged into by a non-null key.
 
-    The keys that one merge inserts form a cohort and stay together in a `cohort=N` folder. A merge
-    rewrites only the cohorts that hold one of its keys. A flight lasts hours, so those are the
-    last few, and the rest of the table is merely scanned for its key column.
+    Keys that are inserted at about the same time form a cohort and stay together in a `cohort=N`
+    folder; the youngest cohort takes in new keys until it has grown to `cohort_bytes`. Of the older
+    ones, a merge rewrites only those that hold one of its keys. A flight lasts hours, so those are
+    the last few, and the rest of the table is merely scanned for its key column.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: str
+    cohort_bytes: int = 2**30
 
     def read(self) -> DataFrame:
         """The current rows; none before the first merge."""
@@ -81,16 +79,18 @@ class KeyedTable:
         `combine` receives stored and new rows together and returns each key's resulting rows. If
         it is blind to the order and repetition of its input, then so is the table.
         """
-        version = _next_version(self.spark, self.path)
-        stored = self._read(self._folders_holding(batch))
-        homes = stored.groupBy(self.key).agg(F.min("cohort").alias("cohort"))
+        cohorts = self._cohorts()
+        intake = self._intake(cohorts)
+        growing = self._read([cohorts.pop(intake)] if intake in cohorts else [])
+        touched = self._read(self._holding_keys_of(batch, cohorts))
+        homes = touched.groupBy(self.key).agg(F.min("cohort").alias("cohort"))
         merged = (
-            combine(stored.drop("cohort").unionByName(batch))
+            combine(touched.union(growing).drop("cohort").unionByName(batch))
             .join(homes, self.key, "left")
-            .select(*self.schema.names, F.coalesce("cohort", F.lit(version)).alias("cohort"))
+            .select(*self.schema.names, F.coalesce("cohort", F.lit(intake)).alias("cohort"))
         )
         writer = merged.write.options(**_MARK_SUCCESS).partitionBy("cohort")
-        writer.parquet(f"{self.path}/version={version}")
+        writer.parquet(next_version_folder(self.spark, self.path))
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer use, for the storage's lifecycle rules to free."""
@@ -107,8 +107,14 @@ class KeyedTable:
             if version in complete
         }
 
-    def _folders_holding(self, batch: DataFrame) -> list[str]:
-        cohorts = self._cohorts()
+    def _intake(self, cohorts: dict[int, str]) -> int:
+        """The cohort that new keys join: the youngest, or a new one if that is full."""
+        youngest = max(cohorts, default=0)
+        if cohorts and folders.size_in_bytes(self.spark, cohorts[youngest]) < self.cohort_bytes:
+            return youngest
+        return youngest + 1
+
+    def _holding_keys_of(self, batch: DataFrame, cohorts: dict[int, str]) -> list[str]:
         keys = batch.select(self.key).distinct()
         touched = self._read(cohorts.values()).join(keys, self.key, "left_semi")
         return [cohorts[row.cohort] for row in touched.select("cohort").distinct().collect()]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import seconds_between, time_slot
+from skytally.operators.joins import hot_keys, is_hot
 from skytally.operators.snapshots import shifted, snapshots_of, stamp
 from skytally.schemas import AIRLINE, LONG, STRING, TIMESTAMP, snapshot_record
 from skytally.session import run_together
@@ -16,6 +17,7 @@ from skytally.streaming.runner import run_stream
 
 # An answer is timely if it is fetched within this long after the listing. At most one hour.
 TIMELY_SECONDS = 15 * 60
+_SALTS_PER_HOT_ID = 32
 
 _LISTING = {"feed_seq": LONG, "id": STRING, "observed_at": TIMESTAMP}
 _ANSWER = {"response_id": LONG, "fetched_at": TIMESTAMP, AIRLINE: STRING}
@@ -24,18 +26,23 @@ _ANSWER = {"response_id": LONG, "fetched_at": TIMESTAMP, AIRLINE: STRING}
 def match_timely(listings: DataFrame, answers: DataFrame) -> DataFrame:
     """Each listing with each of its timely answers, or once with nulls if it has none.
 
-    The join is on id and time slot, so a listing never meets answers from far-off times.
+    The join is on id and time slot, so a listing never meets answers from far-off times. The
+    listings of a hot id are salted over several tasks, each of which gets a copy of its answers.
     """
+    salts = F.when(is_hot("id", hot_keys(listings, "id")), _SALTS_PER_HOT_ID).otherwise(1)
     slot = time_slot("fetched_at", TIMELY_SECONDS)
-    offered = answers.select(
-        F.col("id").alias("about"), F.explode(F.array(slot - 1, slot)).alias("slot"), *_ANSWER
+    offered = (
+        answers.withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .select(F.col("id").alias("about"), "slot", "salt", *_ANSWER)
     )
     timely = (
         (F.col("id") == F.col("about"))
         & (time_slot("observed_at", TIMELY_SECONDS) == F.col("slot"))
+        & (F.pmod(F.hash("feed_seq"), salts) == F.col("salt"))
         & seconds_between("observed_at", "fetched_at").between(0, TIMELY_SECONDS)
     )
-    return listings.join(offered, timely, "left").drop("about", "slot")
+    return listings.join(offered, timely, "left").drop("about", "slot", "salt")
 
 
 def interleave(feed: DataFrame, details: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Upserts, compaction and retention under reruns, reordering and stops."""
 
+from dataclasses import replace
+
 import pytest
 
 from skytally.maintenance.airports import upsert_airports
@@ -32,13 +34,13 @@ from tests.comparison import assert_matches_sql
 from tests.odd_tables import odd_tables
 
 
-def test_details_ignore_the_cut_order_and_repetition_of_batches(spark, odd_dir, output):
+@pytest.mark.parametrize("cohort_bytes", [1, 2**30])
+def test_details_ignore_how_batches_are_cut_and_repeated(spark, odd_dir, output, cohort_bytes):
+    table = replace(current_details_table(spark, output), cohort_bytes=cohort_bytes)
     answers = odd_tables()["flight_details"]
-    for start in (2, 0, 2, 1):
-        batch = landed(spark, "flight_details", answers[start::3])
-        upsert_details(current_details_table(spark, output), batch)
-    stored = current_details_table(spark, output).read()
-    assert_matches_sql(stored, statement("details_upsert"), odd_dir)
+    for batch in (answers[:20], answers[20:60], answers[:20], answers[60:]):
+        upsert_details(table, landed(spark, "flight_details", batch))
+    assert_matches_sql(table.read(), statement("details_upsert"), odd_dir)
 
 
 def test_register_ignores_the_order_and_repetition_of_batches(spark, odd_dir, output):

@@ -12,8 +12,9 @@ from skytally.reports.airlines import top_models_per_airline
 from skytally.schemas import STRING, snapshot_record
 from skytally.sources.landed import read_polls
 from skytally.sources.tables import SnapshotTable, Table
+from skytally.streaming.matching import match_timely
 from skytally.streaming.runner import run_stream
-from tests.builders import DAY, answer, at, data_files, polls
+from tests.builders import DAY, answer, at, data_files, landed, polls
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -85,6 +86,14 @@ def test_the_extract_spreads_a_hot_flight(spark, skewed):
     assert largest_task_share(enrich(inputs).select("feed_seq", "verdict")) < 0.1
 
 
+def test_matching_salts_a_hot_flight(spark, skewed, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    answers = landed(spark, "flight_details", [answer(1, "hot"), answer(2, "hot", at(9))])
+    matches = match_timely(skewed.withColumn("observed_at", F.lit(at(8))), answers)
+    assert largest_task_share(matches) < 0.1
+    assert dict(matches.groupBy("response_id").count().collect())[1] == ROWS // 3
+
+
 def test_a_large_snapshot_is_written_by_many_tasks(spark, skewed, output):
     table = SnapshotTable(spark, output, snapshot_record(id=STRING), "csv")
     table.replace(skewed.withColumns({"date": F.lit(DAY), "hour": F.lit(8)}))

@@ -2,6 +2,7 @@
 
 import shutil
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -132,7 +133,7 @@ def test_a_failed_publication_leaves_the_last_version(spark, output):
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, output):
-        return KeyedTable(spark, output, record(key=STRING, best=INT), "key")
+        return KeyedTable(spark, output, record(key=STRING, best=INT), "key", cohort_bytes=1)
 
     @staticmethod
     def merge(table, **entries):
@@ -147,6 +148,15 @@ class TestKeyedTable:
         assert bag(table.read()) == Counter([("a", 1), ("b", 1), ("c", 2), ("d", 5), ("e", 2)])
         assert table.superseded() == [f"{table.path}/version=2/cohort=2"]
 
+    def test_small_merges_share_a_cohort(self, table):
+        self.merge(table, a=1)
+        self.merge(table, b=1)
+        roomy = replace(table, cohort_bytes=2**20)
+        self.merge(roomy, c=1)
+        self.merge(roomy, a=2, d=1)
+        assert bag(table.read()) == Counter([("a", 2), ("b", 1), ("c", 1), ("d", 1)])
+        assert {name.split("/")[1] for name in data_files(table.path)} == {"cohort=1", "cohort=2"}
+
     def test_an_unfinished_version_is_ignored(self, spark, table):
         self.merge(table, a=1, b=1)
         partial = frame(spark, "key string, best int", [("a", 99)])
