@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from skytally.ingest.details_json import parse_answers
 from skytally.operators.cleaning import as_text, trim_text
-from skytally.operators.joins import lookup
+from skytally.operators.joins import hot_keys, split_lookup
 from skytally.operators.snapshots import snapshots_of
 from skytally.plans.config import EtlConfig, ExtractTable
 from skytally.plans.enrich import ACCEPTED, accepted, enrich, rejected
 from skytally.plans.extract import quarantine_table
-from skytally.schemas import AIRLINE, DESTINATION, DISTANCE, LANDED, ORIGIN
+from skytally.schemas import AIRLINE, DESTINATION, DISTANCE, LANDED, LISTING, ORIGIN
 from skytally.session import run_together
 from skytally.sources.folders import new_folder
 from skytally.sources.landed import Polls, read_polls, read_table
@@ -21,8 +21,10 @@ from skytally.sources.scratch import materialize
 
 def retry_unanswered(polls: Polls, late_lines: DataFrame, table: ExtractTable) -> DataFrame:
     """Enrich the distinct listings that have no details from the JSON answers that came later."""
+    needed = [name for name in polls.feed.columns if name in (*LISTING, *table.columns)]
+    listings = polls.feed.filter(F.isnotnull("id")).select(*needed)
     answered = polls.details.select("id").distinct()
-    unanswered = lookup(polls.feed.filter(F.isnotnull("id")), answered, ["id"], "left_anti")
+    unanswered = split_lookup(listings, answered, "id", hot_keys(listings, "id"), "left_anti")
     late_details = (
         parse_answers(late_lines)
         .withColumnsRenamed({"line_id": "response_id", "landed_at": "fetched_at"})

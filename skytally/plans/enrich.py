@@ -16,12 +16,11 @@ from skytally.schemas import (
     DESTINATION_TIMEZONE,
     DISTANCE,
     FLIGHT_COLUMNS,
-    LONG,
+    LISTING,
     ORIGIN_CONTINENT,
     ORIGIN_TIMEZONE,
     SNAPSHOT,
     STRING,
-    TIMESTAMP,
     snapshot_record,
 )
 from skytally.sources.landed import Polls
@@ -30,7 +29,7 @@ from skytally.sources.landed import Polls
 VERDICTS = ("no_details", "sentinel", "unknown_airport", "null_timezone", "accepted")
 NO_DETAILS, HAS_SENTINEL, UNKNOWN_AIRPORT, NULL_TIMEZONE, ACCEPTED = VERDICTS
 
-REJECTED = snapshot_record(feed_seq=LONG, id=STRING, observed_at=TIMESTAMP, reason=STRING)
+REJECTED = snapshot_record(**LISTING, reason=STRING)
 
 _LARGEST_MAP_SIDE_LIMIT = 1000
 _FEED_BLOCK_BITS = 20
@@ -73,14 +72,17 @@ def describe_flights(
 def enrich(
     polls: Polls, columns: Sequence[str] = FLIGHT_COLUMNS, listings: DataFrame | None = None
 ) -> DataFrame:
-    """Each feed row with its snapshot, all that is known about its flight, and its `verdict`.
+    """Each feed row's identity and snapshot, with its flight's `columns` and its `verdict`.
 
     To enrich only some rows of the feed, pass them as `listings`.
     """
     flights = describe_flights(polls.details, polls.airports, columns)
     stamped = stamp(polls.feed if listings is None else listings, "observed_at")
-    matched = split_lookup(stamped, flights, "id", hot_keys(polls.feed, "id"))
-    return matched.fillna({"verdict": NO_DETAILS})
+    return (
+        split_lookup(stamped, flights, "id", hot_keys(polls.feed, "id"))
+        .fillna({"verdict": NO_DETAILS})
+        .select(*dict.fromkeys([*LISTING, *columns]), "verdict", *SNAPSHOT)
+    )
 
 
 def rejected(enriched: DataFrame) -> DataFrame:

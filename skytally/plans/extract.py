@@ -40,8 +40,7 @@ def run_extract(polls: Polls, table: ExtractTable, limit: int | None = None) ->
     snapshots are left alone. With a positive `limit`, each poll stores only its first listings.
     """
     spark = polls.feed.sparkSession
-    needed = dict.fromkeys([*table.columns, "feed_seq", "id", "observed_at", "verdict", *SNAPSHOT])
-    with cached(enrich(polls, table.columns).select(*needed)) as enriched:
+    with cached(enrich(polls, table.columns)) as enriched:
         verdicts, polled = Counter(), set()
         for date, hour, verdict, count in enriched.groupBy(*SNAPSHOT, "verdict").count().collect():
             verdicts[verdict] += count

@@ -11,7 +11,7 @@ from skytally.operators.cleaning import keep_known
 from skytally.operators.joins import as_of, hot_keys, lookup
 from skytally.operators.ranking import latest_per_key
 from skytally.operators.runs import value_runs
-from skytally.schemas import AIRLINE, DESTINATION, ORIGIN
+from skytally.schemas import AIRLINE, DESTINATION, LISTING, ORIGIN
 from skytally.sources.landed import read_table
 from skytally.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ def details_known_at_poll(
 ) -> DataFrame:
     """Each distinct listing with the newest answer fetched up to `grace_minutes` after its poll."""
     answer = ["response_id", "fetched_at", "aircraft_model", AIRLINE, ORIGIN, DESTINATION]
-    listings = feed.select("feed_seq", "id", "observed_at").distinct()
+    listings = feed.select(*LISTING).distinct()
     cutoff = F.col("observed_at") + F.make_dt_interval(mins=F.lit(grace_minutes))
     hot = hot_keys(feed.select("id").union(details.select("id")), "id")
     matched = as_of(listings, details.select("id", *answer), "id", cutoff, _ANSWER_ORDER, hot)

@@ -60,14 +60,15 @@ AIRPORT_VALUES = {
     "timezone_name": STRING,
 }
 
+# What identifies a row of the feed.
+LISTING = {"feed_seq": LONG, "id": STRING, "observed_at": TIMESTAMP}
+
 TYPED_FLIGHT_COLUMNS = {**text_columns(FLIGHT_COLUMNS), DISTANCE: DOUBLE}
 
 LANDED = {
     "flight": snapshot_record(**text_columns(FLIGHT_COLUMNS)),
     "flight_feed": record(
-        feed_seq=LONG,
-        id=STRING,
-        observed_at=TIMESTAMP,
+        **LISTING,
         received_at=TIMESTAMP,
         latitude=DOUBLE,
         longitude=DOUBLE,

@@ -9,7 +9,7 @@ from skytally.operators.joins import narrowed_to
 from skytally.operators.snapshots import snapshots_of, stamp
 from skytally.plans.enrich import accepted, enrich, rejected
 from skytally.plans.extract import quarantine_table
-from skytally.schemas import LONG, TYPED_FLIGHT_COLUMNS, snapshot_record
+from skytally.schemas import LISTING, LONG, TYPED_FLIGHT_COLUMNS, snapshot_record
 from skytally.session import cached, run_together
 from skytally.sources.folders import new_folder
 from skytally.sources.landed import Polls, landed_table, read_table
@@ -35,11 +35,10 @@ class ListingStore:
     def add(self, polls: Polls) -> None:
         """Enrich and store the listings that neither table holds yet."""
         snapshots = snapshots_of(stamp(polls.feed, "observed_at"))
-        unseen = polls.feed.select("feed_seq", "id", "observed_at").distinct()
+        unseen = polls.feed.select(*LISTING).distinct()
         for table in (self.flights, self.quarantine):
             unseen = unseen.join(table.read_snapshots(snapshots), "feed_seq", "left_anti")
-        needed = [*self.flights.schema.names, "observed_at", "verdict"]
-        with cached(enrich(polls, listings=unseen).select(*needed)) as enriched:
+        with cached(enrich(polls, listings=unseen)) as enriched:
             writes = [
                 partial(self.flights.append, trim_text(accepted(enriched))),
                 partial(self.quarantine.append, rejected(enriched)),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import seconds_between, time_slot
 from skytally.operators.joins import hot_keys, is_hot
 from skytally.operators.snapshots import shifted, snapshots_of, stamp
-from skytally.schemas import AIRLINE, LONG, STRING, TIMESTAMP, snapshot_record
+from skytally.schemas import AIRLINE, LISTING, LONG, STRING, TIMESTAMP, snapshot_record
 from skytally.session import run_together
 from skytally.sources.folders import new_folder
 from skytally.sources.landed import landed_table
@@ -19,7 +19,6 @@ from skytally.streaming.runner import run_stream
 TIMELY_SECONDS = 15 * 60
 _SALTS_PER_HOT_ID = 32
 
-_LISTING = {"feed_seq": LONG, "id": STRING, "observed_at": TIMESTAMP}
 _ANSWER = {"response_id": LONG, "fetched_at": TIMESTAMP, AIRLINE: STRING}
 
 
@@ -48,7 +47,7 @@ def match_timely(listings: DataFrame, answers: DataFrame) -> DataFrame:
 def interleave(feed: DataFrame, details: DataFrame) -> DataFrame:
     """Both inputs as one stream, so that a single checkpoint tracks the two."""
     answers = details.select("id", *_ANSWER)
-    return feed.select(*_LISTING).unionByName(answers, allowMissingColumns=True)
+    return feed.select(*LISTING).unionByName(answers, allowMissingColumns=True)
 
 
 class AnswerMatches:
@@ -62,9 +61,9 @@ class AnswerMatches:
         def table(name: str, **columns) -> SnapshotTable:
             return SnapshotTable(spark, f"{folder}/{name}", snapshot_record(**columns))
 
-        self._listings = table("listings", **_LISTING)
+        self._listings = table("listings", **LISTING)
         self._answers = table("answers", id=STRING, **_ANSWER)
-        self._matches = table("answer_matches", **_LISTING, **_ANSWER)
+        self._matches = table("answer_matches", **LISTING, **_ANSWER)
         self._matches.create()
 
     def add(self, interleaved: DataFrame) -> None:
@@ -87,7 +86,7 @@ class AnswerMatches:
 
     def read(self) -> DataFrame:
         """The matched and the unanswered listings."""
-        return self._matches.read().select(*_LISTING, *_ANSWER)
+        return self._matches.read().select(*LISTING, *_ANSWER)
 
 
 def stream_details_match(

@@ -7,7 +7,16 @@ from pyspark.sql.types import ArrayType
 from skytally.functions.clock import SECONDS_PER_HOUR, seconds_between, time_slot
 from skytally.operators.cleaning import keep_known
 from skytally.operators.snapshots import snapshots_of, stamp
-from skytally.schemas import INT, LONG, SNAPSHOT, STRING, TIMESTAMP, record, snapshot_record
+from skytally.schemas import (
+    INT,
+    LISTING,
+    LONG,
+    SNAPSHOT,
+    STRING,
+    TIMESTAMP,
+    record,
+    snapshot_record,
+)
 from skytally.sources.folders import new_folder
 from skytally.sources.landed import landed_table
 from skytally.sources.tables import SnapshotTable
@@ -16,7 +25,7 @@ from skytally.streaming.runner import run_stream
 
 LONGEST_GAP_SECONDS = 3 * SECONDS_PER_HOUR
 
-_SIGHTINGS = snapshot_record(feed_seq=LONG, id=STRING, observed_at=TIMESTAMP, altitude=INT)
+_SIGHTINGS = snapshot_record(**LISTING, altitude=INT)
 _SUMMARY = {"first_seen": TIMESTAMP, "last_seen": TIMESTAMP, "sightings": LONG, "max_altitude": INT}
 _SESSIONS = record(id=STRING, **_SUMMARY, hours=ArrayType(record(**_SUMMARY)))
 
