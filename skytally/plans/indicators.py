@@ -150,6 +150,8 @@ def _readings(name: str, table: DataFrame) -> DataFrame:
 
 def as_readings(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stack indicator tables: one labelled value per snapshot, indicator and continent."""
+    if not tables:
+        raise ValueError("There is no indicator to show")
     return reduce(DataFrame.union, (_readings(name, table) for name, table in tables.items()))
 
 

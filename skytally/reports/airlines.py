@@ -1,4 +1,4 @@
-"""Reports by airline code. Windows here run over counts or over one flight's snapshots."""
+"""Reports by airline code. No window here gathers an airline's or a snapshot's raw rows."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
