@@ -177,3 +177,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.run(arguments)
     except (AnalysisException, FileNotFoundError, ValueError) as mistake:
         raise SystemExit(f"skytally: {mistake}") from mistake
+    except KeyboardInterrupt:
+        raise SystemExit("skytally: stopped") from None

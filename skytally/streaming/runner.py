@@ -1,5 +1,6 @@
 """Running a stream through a function that handles one micro-batch."""
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,9 @@ def run_stream(
         .start()
     )
     try:
+        # An endless run waits in Python, where an interrupt cannot break a call into the JVM.
+        while every and query.isActive:
+            time.sleep(1)
         query.awaitTermination()
     finally:
         query.stop()
