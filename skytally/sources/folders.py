@@ -1,8 +1,10 @@
-"""Folders on whatever file system the cluster uses. Nothing here deletes or renames anything."""
+"""Folders on whatever file system the cluster uses."""
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +43,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if there is one already."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and authority, so that it means the same in any process."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match a glob pattern, relative to it and sorted."""
     literal_folder = _GLOB_CHARACTER.sub(r"\\\g<0>", folder)
@@ -67,3 +85,15 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/skytally/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed with its content when the block ends."""
+    path = new_folder(spark, "work")
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
