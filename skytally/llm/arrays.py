@@ -72,10 +72,14 @@ def lists(values: np.ndarray, owners: np.ndarray, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)), values)
 
 
-def text_slices(batches: Batches, column: str = "text") -> Batches:
-    """Cut batches into at most `SLICE_ROWS` rows whose working arrays stay in the CPU's cache."""
+def text_slices(batches: Batches, *columns: str) -> Batches:
+    """Cut batches into at most `SLICE_ROWS` rows whose working arrays stay in the CPU's cache.
+
+    Rows are measured by the given columns, by default `text`.
+    """
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // _SLICE_BYTES
+        sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in columns or ["text"])
+        filled = np.cumsum(sizes) // _SLICE_BYTES
         starts = run_starts(filled, np.arange(len(batch)) // SLICE_ROWS)
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
