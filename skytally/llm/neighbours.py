@@ -101,7 +101,7 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, breadth: int) -> p
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, breadth: int = 96, block_rows: int = 4096
+    index: DataFrame, queries: DataFrame, k: int = 20, breadth: int = 128, block_rows: int = 4096
 ) -> DataFrame:
     """For each usable query, the `k` nearest rows found: `query_id`, `rank`, `vec_id` and `score`.
 
