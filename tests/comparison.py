@@ -8,17 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skytally.schemas import LANDED
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of `sql` over views of the landed tables in `data_dir`."""
+    """The result of `sql` over views of the tables in `data_dir`."""
     with duckdb.connect() as database:
-        for name in LANDED:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(database.sql(sql))
 
 
