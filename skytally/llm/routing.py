@@ -26,6 +26,7 @@ from skytally.llm.arrays import RollingHash, lists, ranges, run_starts, scramble
 from skytally.llm.columns import identified_bytes
 from skytally.llm.runtime import Batches, Store, map_batches
 from skytally.llm.units import Bytes, Words
+from skytally.operators.joins import lookup
 
 # A range of units in a document.
 PLACE = ["doc", "tag", "start", "length"]
@@ -160,7 +161,8 @@ def _merge_identical(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _copies(rows: DataFrame, merged: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.join(merged.filter("copied"), keys).select(*PLACE, "first")
+    """To be stored as a step of its own, in which Spark is free to split a huge set of copies."""
+    return lookup(rows, merged.filter("copied"), keys, "inner").select(*PLACE, "first")
 
 
 def _recurring(keyed: DataFrame, layout: Layout) -> DataFrame:
@@ -176,7 +178,7 @@ def route(documents: DataFrame, layout: Layout, store: Store) -> Routed:
     schema = f"{PLACE_SCHEMA}, digest binary, keys array<long>"
     listed = map_batches(texts, partial(_list_anchors, layout), schema)
     listed = store(listed.filter(F.col("length") >= layout.window))
-    copies = [_copies(listed, _merge_identical(listed, ["digest"]), ["digest"])]
+    copies = [store(_copies(listed, _merge_identical(listed, ["digest"]), ["digest"]))]
 
     originals = listed.groupBy("digest").agg(F.min_by(F.struct("tag", "keys"), "doc").alias("first"))
     anchors = originals.select("first.tag", F.explode("first.keys").alias("key"))
@@ -196,7 +198,7 @@ def route(documents: DataFrame, layout: Layout, store: Store) -> Routed:
     width, content = layout.window - layout.anchor + 1, ["key", "lead", "text"]
     while not (crowd := stretches.filter("crowded")).isEmpty():
         merged = store(_merge_identical(crowd, content))
-        copies.append(_copies(crowd, merged, content))
+        copies.append(store(_copies(crowd, merged, content)))
         distinct = merged.select("first.*", *content)
         if width == 1:
             settled.append(distinct)
