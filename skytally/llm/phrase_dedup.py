@@ -61,7 +61,7 @@ def _occurrences(passages: set[str], spelled: str) -> tuple[np.ndarray, np.ndarr
 
 
 def _search_shard(window: int, shard: pa.RecordBatch) -> pa.RecordBatch:
-    shard = shard.sort_by([(column, "ascending") for column in routing.PLACE])
+    shard = routing.in_reading_order(shard)
     words = Words(shard["text"])
     word_ids = words.spellings().dictionary_encode().indices.to_numpy()
     spelled = _spell(word_ids)
@@ -89,7 +89,7 @@ def _later_occurrences(documents: DataFrame, layout: routing.Layout, store: Stor
     stretches, copies = routing.route(documents, layout, store)
     search = partial(_search_shard, layout.window)
     located = routing.search_shards(stretches, layout, search, routing.PLACE_SCHEMA)
-    return located.union(copies.filter(F.struct(*routing.PLACE) > F.col("first")).drop("first"))
+    return located.union(copies.filter("later").drop("later"))
 
 
 def remove_repeated_phrases(

@@ -6,14 +6,15 @@ anchor, so a text falls into *stretches*, one for each anchor, and every window
 Equal windows have equal anchors. A stretch whose anchor occurs once in the whole corpus therefore
 holds no repeat, and any other needs to meet only the stretches with the same anchor.
 
-An anchor in boilerplate may have more stretches than a shard can hold. Identical ones are then
-merged, and the others cut into finer parts that are keyed by more of their text, until the groups
-are small or the parts are single windows. Hashes only route: a collision costs work, never a match.
+An anchor in boilerplate may have more stretches than a shard can hold. The task that cuts them then
+merges identical ones, and splits the others into finer parts that are keyed by more of their text.
+That is repeated until the groups are small or consist of one identical window. Hashes only route: a
+collision costs work, never a match.
 """
 
 import hashlib
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -33,7 +34,11 @@ PLACE = ["doc", "tag", "start", "length"]
 PLACE_SCHEMA = "doc long, tag long, start long, length long"
 
 # `lead` is the number of units before the anchor.
-_STRETCH_SCHEMA = f"{PLACE_SCHEMA}, key long, lead long, text binary"
+_STRETCH_SCHEMA = f"{PLACE_SCHEMA}, key long, lead long, text binary, role string"
+# A stretch is ready to be searched, has a key that may be crowded, or is one of identical ones.
+_READY, _CROWDED, _FIRST_COPY, _LATER_COPY = "ready", "crowded", "first", "later"
+# Periodic text has a stretch for nearly every unit, so their texts are cut a few at a time.
+_STRETCHES_AT_ONCE = 8192
 _PARTS_PER_SPLIT = 16
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -55,8 +60,8 @@ class Layout(NamedTuple):
 class Routed(NamedTuple):
     """The `stretches` still to be searched, and the `copies` that were merged on the way.
 
-    `copies` has the place of every member of each set of identical texts or stretches, and the
-    `first` place of its set. Only that first member is searched any further.
+    `copies` has the place of every member of each set of identical texts or stretches, and says
+    whether it is `later` than another member. Only the first is searched any further.
     """
 
     stretches: DataFrame
@@ -70,9 +75,13 @@ class _Stretches(NamedTuple):
     anchor_at: np.ndarray
     key: np.ndarray
 
-    def where(self, wanted: np.ndarray) -> "_Stretches":
+    def where(self, wanted: np.ndarray | slice) -> "_Stretches":
         return _Stretches(*(column[wanted] for column in self))
 
+    def in_chunks(self) -> Iterator["_Stretches"]:
+        for start in range(0, len(self.row), _STRETCHES_AT_ONCE):
+            yield self.where(slice(start, start + _STRETCHES_AT_ONCE))
+
     def rows(self, texts: pa.RecordBatch, units: Bytes | Words, origins=0) -> pa.RecordBatch:
         """In `_STRETCH_SCHEMA`, given where each of the texts starts in its document."""
         return pa.record_batch(
@@ -127,32 +136,72 @@ def _list_anchors(layout: Layout, batches: Batches) -> Batches:
         )
 
 
-def _cut_stretches(layout: Layout, batches: Batches) -> Batches:
-    for texts in text_slices(batches):
-        units = layout.units(texts["text"])
-        found = _find_stretches(units, layout)
-        found = found.where(np.isin(found.key, texts["recurring"].flatten()))
-        crowded = np.isin(found.key, texts["crowded"].flatten())
-        yield found.rows(texts, units).append_column("crowded", pa.array(crowded))
+def in_reading_order(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows by document, and by position within it."""
+    return rows.sort_by([(column, "ascending") for column in PLACE])
+
+
+def _in_role(rows: pa.RecordBatch, role: str) -> pa.RecordBatch:
+    text = rows["text"] if role in (_READY, _CROWDED) else pa.nulls(len(rows), pa.binary())
+    described = rows.drop_columns("text").append_column("text", text)
+    return described.append_column("role", pa.repeat(role, len(rows)))
 
 
-def _split_stretches(layout: Layout, width: int, batches: Batches) -> Batches:
+def _fuse_overlapping(rows: pa.RecordBatch) -> pa.RecordBatch:
+    doc, tag, start, length = (rows[column].to_numpy() for column in PLACE)
+    end = start + length
+    opens = run_starts(doc, tag, np.cumsum(start > np.roll(end, 1)))
+    fused = np.maximum.reduceat(end, opens) - start[opens]
+    return rows.take(opens).set_column(PLACE.index("length"), "length", pa.array(fused))
+
+
+def _merge_in_task(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The first of each set of identical stretches, and the copies that this settles."""
+    rows = in_reading_order(rows)
+    kind = rows["text"].dictionary_encode().indices.to_numpy()
+    first = np.diff(np.maximum.accumulate(kind), prepend=-1) > 0
+    copies = [
+        _in_role(rows.filter(first & (np.bincount(kind)[kind] > 1)), _FIRST_COPY),
+        _in_role(_fuse_overlapping(rows.filter(~first)), _LATER_COPY),
+    ]
+    return rows.filter(first), pa.concat_batches(copies)
+
+
+def _split(stretches: pa.RecordBatch, layout: Layout, width: int) -> pa.RecordBatch:
     """Class windows by where their anchor lies, in steps of `width`.
 
     All the windows that a class can have overlap in the same core, whose hash joins their key.
     """
+    units, lead = layout.units(stretches["text"]), stretches["lead"].to_numpy()
+    last_lead = lead - (np.diff(units.bounds) - layout.window)
+    row, step = ranges(last_lead // width, lead // width - last_lead // width + 1)
+    anchor_at = units.bounds[row] + lead[row]
+    core_start = anchor_at - step * width
+    core = RollingHash(units.values).spans(core_start, core_start + layout.window - width + 1)
+    inherited = scramble((stretches["key"].to_numpy()[row] + step).view(np.uint64))
+    start = np.maximum(core_start - width + 1, units.bounds[row])
+    end = np.minimum(core_start + layout.window, units.bounds[row + 1])
+    parts = _Stretches(row, start, end, anchor_at, (inherited + core).view(np.int64))
+    return parts.rows(stretches, units, stretches["start"].to_numpy())
+
+
+def _thin_out(layout: Layout, width: int, crowds: Batches) -> Batches:
+    for crowd in crowds:
+        distinct, copies = _merge_in_task(crowd)
+        yield copies
+        for stretches in text_slices([distinct]):
+            parts, copies = _merge_in_task(_split(stretches, layout, width))
+            yield pa.concat_batches([copies, _in_role(parts, _CROWDED)])
+
+
+def _cut_stretches(layout: Layout, width: int, batches: Batches) -> Batches:
     for texts in text_slices(batches):
-        units, lead = layout.units(texts["text"]), texts["lead"].to_numpy()
-        last_lead = lead - (np.diff(units.bounds) - layout.window)
-        row, step = ranges(last_lead // width, lead // width - last_lead // width + 1)
-        anchor_at = units.bounds[row] + lead[row]
-        core_start = anchor_at - step * width
-        core = RollingHash(units.values).spans(core_start, core_start + layout.window - width + 1)
-        inherited = scramble((texts["key"].to_numpy()[row] + step).view(np.uint64))
-        start = np.maximum(core_start - width + 1, units.bounds[row])
-        end = np.minimum(core_start + layout.window, units.bounds[row + 1])
-        parts = _Stretches(row, start, end, anchor_at, (inherited + core).view(np.int64))
-        yield parts.rows(texts, units, texts["start"].to_numpy())
+        units = layout.units(texts["text"])
+        found = _find_stretches(units, layout)
+        for ready in found.where(np.isin(found.key, texts[_READY].flatten())).in_chunks():
+            yield _in_role(ready.rows(texts, units), _READY)
+        crowded = found.where(np.isin(found.key, texts[_CROWDED].flatten())).in_chunks()
+        yield from _thin_out(layout, width, (crowd.rows(texts, units) for crowd in crowded))
 
 
 def _merge_identical(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -162,54 +211,57 @@ def _merge_identical(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def _copies(rows: DataFrame, merged: DataFrame, keys: list[str]) -> DataFrame:
     """To be stored as a step of its own, in which Spark is free to split a huge set of copies."""
-    return lookup(rows, merged.filter("copied"), keys, "inner").select(*PLACE, "first")
+    later = (F.struct(*PLACE) > F.col("first")).alias("later")
+    return lookup(rows, merged.filter("copied"), keys, "inner").select(*PLACE, later)
 
 
 def _recurring(keyed: DataFrame, layout: Layout) -> DataFrame:
-    counted = keyed.groupBy("key").count().filter(F.col("count") > 1)
-    return counted.select("key", (F.col("count") > layout.max_group).alias("crowded"))
+    """Each `key` that occurs more than once, with the `role` that this gives its stretches."""
+    role = F.when(F.col("count") > layout.max_group, _CROWDED).otherwise(_READY).alias("role")
+    return keyed.groupBy("key").count().filter(F.col("count") > 1).select("key", role)
+
+
+def _wanted_anchors(listed: DataFrame, layout: Layout, store: Store) -> DataFrame:
+    """For the first document of each text, its recurring anchors by role."""
+    originals = listed.groupBy("digest").agg(F.min_by(F.struct("tag", "keys"), "doc").alias("first"))
+    anchors = originals.select("first.tag", F.explode("first.keys").alias("key"))
+    by_role = [
+        F.collect_set(F.when(F.col("role") == role, F.col("key"))).alias(role)
+        for role in (_READY, _CROWDED)
+    ]
+    return store(anchors.join(store(_recurring(anchors, layout)), "key").groupBy("tag").agg(*by_role))
 
 
 def route(documents: DataFrame, layout: Layout, store: Store) -> Routed:
     """Every stretch that may hold a repeated window, under a `key` that few stretches share."""
     if not 1 <= layout.anchor < layout.window:
         raise ValueError("An anchor must be shorter than a window, and not empty")
-    texts = identified_bytes(documents)
+    texts, role = identified_bytes(documents), F.col("role")
     schema = f"{PLACE_SCHEMA}, digest binary, keys array<long>"
     listed = map_batches(texts, partial(_list_anchors, layout), schema)
     listed = store(listed.filter(F.col("length") >= layout.window))
-    copies = [store(_copies(listed, _merge_identical(listed, ["digest"]), ["digest"]))]
+    ready, copies = [], [store(_copies(listed, _merge_identical(listed, ["digest"]), ["digest"]))]
 
-    originals = listed.groupBy("digest").agg(F.min_by(F.struct("tag", "keys"), "doc").alias("first"))
-    anchors = originals.select("first.tag", F.explode("first.keys").alias("key"))
-    wanted = store(
-        anchors.join(store(_recurring(anchors, layout)), "key")
-        .groupBy("tag")
-        .agg(
-            F.collect_list("key").alias("recurring"),
-            F.collect_list(F.when(F.col("crowded"), F.col("key"))).alias("crowded"),
-        )
-    )
-    holders = texts.join(wanted, "tag").dropDuplicates(["tag", "doc"])
-    schema = f"{_STRETCH_SCHEMA}, crowded boolean"
-    stretches = store(map_batches(holders, partial(_cut_stretches, layout), schema))
-
-    settled = [stretches.filter(~F.col("crowded"))]
-    width, content = layout.window - layout.anchor + 1, ["key", "lead", "text"]
-    while not (crowd := stretches.filter("crowded")).isEmpty():
-        merged = store(_merge_identical(crowd, content))
-        copies.append(store(_copies(crowd, merged, content)))
-        distinct = merged.select("first.*", *content)
-        if width == 1:
-            settled.append(distinct)
-            break
+    rest = texts.join(_wanted_anchors(listed, layout, store), "tag").dropDuplicates(["tag", "doc"])
+    work, width = _cut_stretches, layout.window - layout.anchor + 1
+    while width > 1:
         width = math.ceil(width / _PARTS_PER_SPLIT)
-        parts = map_batches(distinct, partial(_split_stretches, layout, width), _STRETCH_SCHEMA)
-        parts = store(parts)
-        stretches = store(parts.join(_recurring(parts, layout), "key"))
-        settled.append(stretches.filter(~F.col("crowded")))
-    settled = [rows.select("key", *PLACE, "text") for rows in settled]
-    return Routed(reduce(DataFrame.union, settled), reduce(DataFrame.union, copies))
+        rows = store(map_batches(rest, partial(work, layout, width), _STRETCH_SCHEMA))
+        ready.append(rows.filter(role == _READY))
+        merged = rows.filter(role.isin(_FIRST_COPY, _LATER_COPY))
+        copies.append(merged.select(*PLACE, role == _LATER_COPY))
+        parts = rows.filter(role == _CROWDED).drop("role")
+        counted = store(parts.join(store(_recurring(parts, layout)), "key"))
+        ready.append(counted.filter(role == _READY))
+        work, rest = _thin_out, counted.filter(role == _CROWDED).select(*parts.columns)
+        if rest.isEmpty():
+            break
+    else:
+        merged = store(_merge_identical(rest, ["key", "text"]))
+        ready.append(merged.select("*", "first.*"))
+        copies.append(store(_copies(rest, merged, ["key", "text"])))
+    ready = [rows.select("key", *PLACE, "text") for rows in ready]
+    return Routed(reduce(DataFrame.union, ready), reduce(DataFrame.union, copies))
 
 
 def _search_shards(search: Callable, size: int, batches: Batches) -> Batches:

@@ -113,7 +113,7 @@ def remove_repeated_bytes(
         stretches, copies = routing.route(documents, layout, store)
         search = partial(_search_shard, min_bytes)
         found = routing.search_shards(stretches, layout, search, routing.PLACE_SCHEMA)
-        removals = keep(routing.merge_spans(found.union(copies.drop("first"))))
+        removals = keep(routing.merge_spans(found.union(copies.drop("later"))))
 
     def cut(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array())
