@@ -6,9 +6,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# In Spark's regular expressions, \s is exactly the space and the characters 0x09 to 0x0D.
-WORD = r"\S+"
-
 LAST_ID = 2**63 - 1
 
 
@@ -17,11 +14,6 @@ def or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def word_count(text: Column) -> Column:
-    """The number of runs of characters between ASCII white space."""
-    return F.regexp_count(text, F.lit(WORD)).cast("long")
-
-
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with the value computed once, even if the body reads it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

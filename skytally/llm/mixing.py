@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.llm.balancing import balance
-from skytally.llm.columns import annotate, named, or_empty, spare_name, word_count
+from skytally.llm.columns import annotate, named, or_empty, spare_name
 from skytally.llm.runtime import keep, prepare_workers
 from skytally.llm.tables import read_documents
+from skytally.llm.units import word_count
 
 Amounts = Mapping[Hashable, float]
 

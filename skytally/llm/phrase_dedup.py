@@ -6,6 +6,7 @@ whose automaton could match it. A shard confirms the passages that recur among i
 compiles them, and runs its text through the automaton to find every occurrence.
 """
 
+import hashlib
 from functools import partial
 
 import ahocorasick
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 
 from skytally.llm import routing
 from skytally.llm.arrays import RollingHash, ranges, run_starts, scramble
-from skytally.llm.columns import annotate, bind, identity, or_empty, word_count
-from skytally.llm.runtime import Store, interim_steps, keep
+from skytally.llm.columns import annotate, bind, identity, or_empty
+from skytally.llm.runtime import Store, column_function, interim_steps, keep
 from skytally.llm.tables import read_documents
-from skytally.llm.units import Words
+from skytally.llm.units import Words, word_count
 
 # A node's children are searched one by one, so a word is spelled as two symbols of small alphabets.
 # The alphabets are disjoint, which keeps matches aligned with words.
@@ -125,9 +126,14 @@ def remove_repeated_phrases(
     return annotate(documents, removals, identity(), cut)
 
 
+def _word_digests(texts: pa.Array) -> pa.Array:
+    single_spaced = (b" ".join(text.as_py().split()) for text in texts)
+    return pa.array((hashlib.sha256(text).hexdigest() for text in single_spaced), pa.string())
+
+
 def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when only the first occurrence of any 20 words is kept."""
-    single_spaced = F.trim(F.regexp_replace(or_empty(), r"\s{2,}|[\t-\r]", " "))
+    digest = column_function(_word_digests, "string")(or_empty().cast("binary"))
     return remove_repeated_phrases(read_documents(spark, data_dir)).select(
-        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", digest.alias("kept_sha256")
     )

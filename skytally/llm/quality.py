@@ -8,12 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm.columns import WORD, annotate, bind, identity, named, or_empty, spare_name
+from skytally.llm.columns import annotate, bind, identity, named, or_empty, spare_name
 from skytally.llm.runtime import interim_steps, keep
 from skytally.llm.tables import read_documents
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
+# In Spark's regular expressions, \s is exactly the space and the characters 0x09 to 0x0D.
+_WORD = r"\S+"
 _SYMBOL = "[#*$%&|<>]"
 
 
@@ -56,7 +58,7 @@ def text_measures(text: Column, min_words: int = 50, max_repeat_percent: int = 5
     `n_dup_lines` counts lines with a word that equal an earlier line, and `n_repeat_words` the words
     inside any three-word window that occurs twice. A text fails if it is short or repeats too much.
     """
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     copied_lines = bind(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
     def measure(words: Column, repeated: Column) -> Column:
@@ -72,7 +74,7 @@ def text_measures(text: Column, min_words: int = 50, max_repeat_percent: int = 5
         )
 
     return bind(
-        F.regexp_extract_all(text, F.lit(WORD), 0),
+        F.regexp_extract_all(text, F.lit(_WORD), 0),
         lambda words: bind(_words_in_repeated_triples(words), lambda count: measure(words, count)),
     )
 

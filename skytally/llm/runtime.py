@@ -9,7 +9,8 @@ from pathlib import Path
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import skytally
 from skytally.sources.folders import new_folder, working_folder, write_file
@@ -52,6 +53,12 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
+def column_function(work: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[Column], Column]:
+    """An Arrow function of one column, on prepared workers."""
+    prepare_workers(SparkSession.active())
+    return F.arrow_udf(work, kind)
+
+
 def _write(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     before = spark.conf.get(_RELEASE_SHUFFLES)

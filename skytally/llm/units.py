@@ -7,8 +7,10 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from skytally.llm.arrays import RollingHash, scramble
+from skytally.llm.runtime import column_function
 
 
 class Bytes:
@@ -61,3 +63,12 @@ class Words:
         """The words of each range of units, joined by single spaces."""
         spaced = self._bytes.excerpts(self._starts[starts], self._ends[ends - 1])
         return [b" ".join(excerpt.split()) for excerpt in spaced]
+
+
+def _count_words(texts: pa.Array) -> pa.Array:
+    return pa.array(np.diff(Words(texts).bounds))
+
+
+def word_count(text: Column) -> Column:
+    """The number of words in a text that is not null; several times faster than by a pattern."""
+    return column_function(_count_words, "long")(text)
