@@ -33,6 +33,13 @@ def tick_time(tick: Column) -> Column:
     return F.timestamp_seconds(tick.cast("long") * SECONDS_PER_HOUR)
 
 
+def utc_text(instant: Column) -> Column:
+    """An instant as text such as `2024-02-29 08:00:00Z`, with a fraction only if it has one."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.concat(wall_clock.cast("string"), F.lit("Z"))
+
+
 def seconds_between(start: str, end: str) -> Column:
     """Seconds from `start` to `end`, with their fraction and sign."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6

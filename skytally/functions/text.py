@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 SENTINEL = "N/A"
 UNKNOWN_TEXT = (SENTINEL, "")
 
-_PLAIN_DECIMAL = r"\A[0-9]+(?:\.[0-9]+)?\z"
+PLAIN_DECIMAL = r"\A[0-9]+(?:\.[0-9]+)?\z"
 _BLANKS = "".join(map(chr, range(ord(" ") + 1)))
 
 
@@ -24,7 +24,18 @@ def known_or_null(name: str) -> Column:
 def plain_decimal(name: str) -> Column:
     """The number in text such as `12` or `12.5`; null for signs, units, commas and `NaN`."""
     text = F.col(name)
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+
+
+def decimal_text(number: Column) -> Column:
+    """A floating-point number in the fewest digits that identify it, and never with an exponent."""
+    text, zero = number.cast("string"), F.lit("0")
+    digits = F.rtrim(F.regexp_replace(text, r"^-|\.|E.*", ""), zero)
+    point = F.regexp_extract(text, "E(.*)", 1).try_cast("int") + 1
+    small = F.concat(F.lit("0."), F.repeat(zero, -point), digits)
+    padded = F.concat(digits, F.repeat(zero, point + 1 - F.length(digits)))
+    plain = F.when(point <= 0, small).otherwise(F.overlay(padded, F.lit("."), point + 1, 0))
+    return F.coalesce(F.concat(F.when(number < 0, "-").otherwise(""), plain), text)
 
 
 def stored_text(name: str) -> Column:

@@ -7,7 +7,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.text import SENTINEL, UNKNOWN_TEXT, is_known, plain_decimal, stored_text
+from skytally.functions.clock import utc_text
+from skytally.functions.text import (
+    SENTINEL,
+    UNKNOWN_TEXT,
+    decimal_text,
+    is_known,
+    plain_decimal,
+    stored_text,
+)
 from skytally.schemas import (
     AIRLINE,
     DESTINATION,
@@ -48,9 +56,15 @@ def trim_text(rows: DataFrame) -> DataFrame:
 
 
 def as_text(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Cast the named columns to text."""
-    others = set(names).difference(_text_names(rows))
-    return rows.withColumns({name: F.col(name).cast("string") for name in others})
+    """Turn the named columns into text: numbers as plain decimals, and instants in UTC."""
+    special = {"double": decimal_text, "timestamp": utc_text}
+    return rows.withColumns(
+        {
+            name: special[kind](F.col(name)) if kind in special else F.col(name).cast("string")
+            for name, kind in rows.dtypes
+            if name in names and kind != "string"
+        }
+    )
 
 
 def clean_flights(flights: DataFrame, *required: str) -> DataFrame:
