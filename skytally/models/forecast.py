@@ -1,14 +1,15 @@
 """Forecasting each airline's active flights from its daily rhythm.
 
-A forecast is the product of four learned factors:
+A forecast is the product of five factors, which are learned from every training snapshot:
 
-* the airline's mean flights per snapshot;
-* how busy the hour is across all airlines;
-* the airline's own leaning towards that hour, drawn towards 1 where it has few flights;
+* the airline's share of all flights;
+* the airline's own leaning towards the hour, drawn towards 1 where it has few flights;
+* how busy the hour usually is across all airlines;
+* how busy the last week has been against the usual, which follows growth and decline;
 * how busy the day of the week is, drawn towards 1 where few weeks have been seen.
 
-A snapshot with less than half or more than twice the usual flights of its hour is a poll that went
-wrong, and is kept out of all four.
+The last three are medians, so a poll that went wrong barely moves them. The model must prove itself
+on the last training day: if it does worse there than the baseline, the baseline is the forecast.
 """
 
 import logging
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.aggregates import flights_number
 from skytally.operators.cleaning import clean_flights
-from skytally.operators.snapshots import Snapshot, in_snapshots
+from skytally.operators.snapshots import Snapshot
 from skytally.schemas import AIRLINE, DATE, DOUBLE, INT, LONG, SNAPSHOT, STRING, record
 from skytally.sources.folders import new_folder
 from skytally.sources.landed import read_flights
@@ -34,12 +35,9 @@ _FORECASTS = record(
     airline_icao=STRING, date=DATE, hour=INT, flights_number=LONG, forecast=DOUBLE, baseline=DOUBLE
 )
 
-# Flights of ordinary traffic that are assumed before an airline's hour, or a weekday, is judged.
+# Flights of ordinary traffic that are assumed before an airline's hour is judged.
 _RHYTHM_PRIOR_FLIGHTS = 10.0
-_WEEKDAY_PRIOR_FLIGHTS = 500.0
-# Snapshots are not told apart by so few flights, nor while their hour has fewer than three.
-_NOISE_FLIGHTS = 10
-_SNAPSHOTS_TO_JUDGE_BY = 3
+_RECENT_DATES = 7
 
 
 def snapshot_counts(flights: DataFrame) -> DataFrame:
@@ -47,88 +45,65 @@ def snapshot_counts(flights: DataFrame) -> DataFrame:
     return clean_flights(flights).groupBy(*SNAPSHOT, AIRLINE).agg(flights_number())
 
 
-def _by_hour(totals: dict[Snapshot, int]) -> dict[int, list[int]]:
-    hours = defaultdict(list)
-    for snapshot, total in totals.items():
-        hours[snapshot.hour].append(total)
-    return dict(hours)
-
-
-def _is_sound(total: int, same_hour: list[int]) -> bool:
-    ratio = (total + _NOISE_FLIGHTS) / (median(same_hour) + _NOISE_FLIGHTS)
-    return len(same_hour) < _SNAPSHOTS_TO_JUDGE_BY or 0.5 <= ratio <= 2
-
-
-class _Seasonality:
-    """What the total flights of the training snapshots say about hours and weekdays."""
+class _Rhythm:
+    """What the total flights of the training snapshots say about hours, weekdays and the level."""
 
     def __init__(self, totals: dict[Snapshot, int]) -> None:
-        self._all_by_hour = _by_hour(totals)
-        self._sound = {
-            snapshot: total
-            for snapshot, total in totals.items()
-            if _is_sound(total, self._all_by_hour[snapshot.hour])
-        }
-        self._sound_by_hour = _by_hour(self._sound)
-        self.unsound = totals.keys() - self._sound.keys()
+        self._totals, self._by_hour = totals, defaultdict(list)
+        for snapshot in sorted(totals):
+            self._by_hour[snapshot.hour].append(totals[snapshot])
+        usual = {hour: max(median(same_hour), 1) for hour, same_hour in self._by_hour.items()}
+        self._busyness = {past: total / usual[past.hour] for past, total in totals.items()}
+        recent = sorted({snapshot.date for snapshot in totals})[-_RECENT_DATES:]
+        self._level = median([self._busyness[past] for past in totals if past.date in recent] or [1])
 
     def _weekday_factor(self, weekday: int) -> float:
-        """Seen against usual flights on that weekday, both with one ordinary day added."""
-        usual = {hour: fmean(totals) for hour, totals in self._sound_by_hour.items()}
-        alike = [snapshot for snapshot in self._sound if snapshot.date.weekday() == weekday]
-        prior = _WEEKDAY_PRIOR_FLIGHTS + sum(usual.values())
-        seen = sum(self._sound[snapshot] for snapshot in alike)
-        return (seen + prior) / (sum(usual[snapshot.hour] for snapshot in alike) + prior)
+        """Two ordinary snapshots outvote a single odd one, and one ordinary week is averaged in."""
+        alike = [past for past in self._totals if past.date.weekday() == weekday]
+        weeks = len({past.date for past in alike})
+        return (1 + weeks * median([1, 1, *map(self._busyness.get, alike)])) / (1 + weeks)
 
     def outlook(self, target: Snapshot) -> Column:
         """A literal struct for one snapshot to forecast.
 
-        Of all sound training flights, `past_part` fell in its `hour` and `expected_part` are
-        expected in it. `snapshots` counts the training snapshots of that hour, sound or not.
+        Of all training flights, `past_part` fell in its `hour` and `expected_part` are expected in
+        it. `snapshots` counts the training snapshots of that hour.
         """
-        same_hour = self._sound_by_hour.get(target.hour, [])
-        all_flights = max(sum(self._sound.values()), 1)
-        usual = fmean(same_hour or list(self._sound.values()) or [0])
-        expected = usual * self._weekday_factor(target.date.weekday())
+        same_hour = self._by_hour.get(target.hour, [])
+        alike = same_hour or list(self._totals.values()) or [0]
+        usual = median(alike) * self._level * self._weekday_factor(target.date.weekday())
+        # Polls go wrong by listing too few, so a rise that the medians have yet to show is real.
+        expected = max(usual, min(fmean(alike), alike[-1]))
+        all_flights = max(sum(self._totals.values()), 1)
         return F.struct(
             F.lit(target.hour).alias("hour"),
             F.lit(sum(same_hour) / all_flights).alias("past_part"),
             F.lit(expected / all_flights).alias("expected_part"),
-            F.lit(len(self._all_by_hour.get(target.hour, []))).alias("snapshots"),
+            F.lit(len(same_hour)).alias("snapshots"),
         )
 
 
-def forecast_last_day(counts: DataFrame) -> DataFrame:
-    """Forecast the snapshots of the greatest date from all earlier dates.
-
-    A row has the true `flights_number`, the `forecast`, and as a `baseline` the airline's mean over
-    the earlier snapshots of the same hour.
-    """
-    per_snapshot = counts.groupBy(*SNAPSHOT).sum("flights_number").collect()
-    totals = {Snapshot(date, hour): total for date, hour, total in sorted(per_snapshot)}
-    if not totals:
-        return empty_rows(counts.sparkSession, _FORECASTS)
+def _model_last_day(counts: DataFrame, totals: dict[Snapshot, int]) -> DataFrame:
+    """The model's forecasts for the greatest date among `totals`, from the dates before it."""
     day = max(totals).date
-    seasonality = _Seasonality({past: total for past, total in totals.items() if past.date < day})
-    outlooks = [seasonality.outlook(snapshot) for snapshot in totals if snapshot.date == day]
+    rhythm = _Rhythm({past: total for past, total in totals.items() if past.date < day})
+    outlooks = [rhythm.outlook(snapshot) for snapshot in totals if snapshot.date == day]
 
     def flights_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("flights_number")))
 
     training = F.col("date") < day
-    sound = training & ~in_snapshots(seasonality.unsound)
     airlines = (
         counts.filter(training & F.isnotnull(AIRLINE))
         .groupBy(AIRLINE)
-        .agg(flights_where(sound).alias("size"))
+        .agg(F.sum("flights_number").alias("size"))
     )
     hours = counts.groupBy(AIRLINE, "hour").agg(
-        flights_where(sound).alias("sound_flights"),
         flights_where(training).alias("past_flights"),
-        flights_where(~training).alias("flights_number"),
+        flights_where(F.col("date") == day).alias("flights_number"),
     )
     ordinary = F.col("size") * F.col("past_part")
-    leaning = (F.col("sound_flights") + _RHYTHM_PRIOR_FLIGHTS) / (ordinary + _RHYTHM_PRIOR_FLIGHTS)
+    leaning = (F.col("past_flights") + _RHYTHM_PRIOR_FLIGHTS) / (ordinary + _RHYTHM_PRIOR_FLIGHTS)
     forecast = F.col("size") * F.col("expected_part") * leaning
     return (
         airlines.select("*", F.inline(F.array(*outlooks)))
@@ -140,6 +115,25 @@ def forecast_last_day(counts: DataFrame) -> DataFrame:
     )
 
 
+def forecast_last_day(counts: DataFrame) -> DataFrame:
+    """Forecast the snapshots of the greatest date from all earlier dates.
+
+    A row has the true `flights_number`, the `forecast`, and as a `baseline` the airline's mean over
+    the earlier snapshots of the same hour.
+    """
+    per_snapshot = counts.groupBy(*SNAPSHOT).sum("flights_number").collect()
+    totals = {Snapshot(date, hour): total for date, hour, total in sorted(per_snapshot)}
+    if not totals:
+        return empty_rows(counts.sparkSession, _FORECASTS)
+    forecasts, day = _model_last_day(counts, totals), max(totals).date
+    if training := {past: total for past, total in totals.items() if past.date < day}:
+        trial = errors(_model_last_day(counts, training)).fillna(0).first()
+        if round(trial.rmse, 9) > round(trial.baseline_rmse, 9):
+            log.info("The model lost to the baseline on the last training day: %s", trial.asDict())
+            return forecasts.withColumn("forecast", F.col("baseline"))
+    return forecasts
+
+
 def errors(forecasts: DataFrame) -> DataFrame:
     """One row: the root mean squared error of the forecast and of the baseline."""
 

@@ -45,15 +45,16 @@ def _standardised(profiles: DataFrame) -> Column:
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Run k-means, and start again from another seed if a centre ends up without points."""
+    """Run k-means, and start again from another seed unless it settles with every centre in use."""
     k_means = KMeans(
         k=segments, initSteps=_SEEDING_STEPS, maxIter=_MAX_ITERATIONS, predictionCol="segment"
     )
     for seed in _SEEDS:
         model = k_means.setSeed(seed).fit(points)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
-            break
-    return model
+        sizes = model.summary.clusterSizes[: len(model.clusterCenters())]
+        if model.summary.numIter < _MAX_ITERATIONS and all(sizes):
+            return model
+    raise RuntimeError(f"k-means did not settle on {segments} segments from {len(_SEEDS)} seeds")
 
 
 def with_segment(profiles: DataFrame, segments: int = 5) -> DataFrame:

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from skytally.models import segments as clustering
 from skytally.models.forecast import airline_traffic_forecast
 from skytally.models.manufacturer import manufacturer_prediction
 from skytally.models.segments import airline_segments, with_segment
@@ -83,6 +84,27 @@ class TestTrafficForecast:
         result = airline_traffic_forecast(spark, land(tmp_path, flight=rows))
         assert values(result, "forecast") == pytest.approx([40])
 
+    @pytest.mark.parametrize(
+        "sizes",
+        [
+            [100] * 6 + [300] * 4,
+            [100] * 8 + [300] * 2,
+            [300] * 6 + [100] * 4,
+            [100, 100, 1] + [100] * 7,
+        ],
+        ids=["step up", "late step up", "step down", "failed poll"],
+    )
+    def test_it_keeps_up_with_the_baseline_when_traffic_changes(self, spark, tmp_path, sizes):
+        rows = [flight(str(n), date=day(d)) for d, size in enumerate(sizes) for n in range(size)]
+        (forecast,) = values(airline_traffic_forecast(spark, land(tmp_path, flight=rows)), "forecast")
+        assert abs(forecast - sizes[-1]) <= 1.1 * abs(np.mean(sizes[:-1]) - sizes[-1])
+
+    def test_a_model_that_lost_on_the_last_training_day_gives_way(self, spark, tmp_path):
+        sizes = [50, 50, 50, 10, 40, 1]
+        rows = [flight(str(n), date=day(d)) for d, size in enumerate(sizes) for n in range(size)]
+        result = airline_traffic_forecast(spark, land(tmp_path, flight=rows))
+        assert values(result, "forecast") == pytest.approx([40])
+
     def test_a_single_day_gives_no_forecast(self, spark, tmp_path):
         assert airline_traffic_forecast(spark, land(tmp_path, flight=[flight("a")])).isEmpty()
 
@@ -117,3 +139,10 @@ class TestAirlineSegments:
         columns = "flights_number long, average_km double, regional_share double"
         profiles = frame(spark, columns, [(3, km, 1.0) for km in distances])
         assert set(values(with_segment(profiles), "segment")) == set(range(segments))
+
+    def test_running_out_of_tries_is_an_error(self, spark, monkeypatch):
+        monkeypatch.setattr(clustering, "_MAX_ITERATIONS", 1)
+        monkeypatch.setattr(clustering, "_SEEDS", [1])
+        columns = "flights_number long, average_km double, regional_share double"
+        with pytest.raises(RuntimeError, match="did not settle"):
+            with_segment(frame(spark, columns, [(3, km, 1.0) for km in range(50)]))
