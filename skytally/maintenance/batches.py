@@ -1,19 +1,41 @@
-"""Cutting a backlog into batches, so that a stop loses no more than one batch of work."""
+"""Working off a backlog in batches, so that a stop loses no more than one batch of work."""
 
-import datetime as dt
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.operators.snapshots import Snapshot, date_spans, during, in_snapshots, stamp
+from skytally.schemas import SNAPSHOT
+from skytally.sources.folders import find, make_folder
 
-def date_batches(rows: DataFrame, batches: int) -> Iterator[DataFrame]:
-    """Split all `rows` into at most `batches` spans of whole dates, oldest first."""
+
+def merge_backlog(
+    rows: DataFrame,
+    merge: Callable[[DataFrame], object],
+    ledger: str,
+    batches: int = 1,
+    instant: str | None = None,
+    identity: Sequence[str] = (),
+) -> None:
+    """Hand `merge` the hours of `rows` that it has not had yet, in at most `batches` spans of dates.
+
+    A row's hour is that of its `instant`, or else its snapshot. Once a batch is merged, the folder
+    `ledger` notes a fingerprint of each of its hours, taken from the `identity` columns or from all.
+    An hour that gains a late row is handed over again whole, so `merge` must be safe to repeat.
+    """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
-    dates: list[dt.date] = sorted(row.date for row in rows.select("date").distinct().collect())
-    length = max(1, math.ceil(len(dates) / batches))
-    for start in range(0, len(dates), length):
-        span = dates[start : start + length]
-        yield rows.filter(F.col("date").between(span[0], span[-1]))
+    spark = rows.sparkSession
+    fingerprint = F.sum(F.xxhash64(*(identity or rows.columns)).cast("decimal(20, 0)"))
+    hours = (stamp(rows, instant) if instant else rows).groupBy(*SNAPSHOT).agg(fingerprint)
+    prints = {Snapshot(date, hour): value for date, hour, value in hours.collect()}
+    entries = {hour: f"{hour.name}_{value}" for hour, value in prints.items()}
+    noted = set(find(spark, ledger, "*"))
+    pending = [hour for hour, entry in entries.items() if entry not in noted]
+    dates = len({hour.date for hour in pending})
+    for span in date_spans(pending, max(math.ceil(dates / batches), 1)):
+        merge(rows.filter(during(instant, span) if instant else in_snapshots(span)))
+        for hour in span:
+            make_folder(spark, f"{ledger}/{entries[hour]}")

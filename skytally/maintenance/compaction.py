@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from skytally.operators.cleaning import clean_flights
 from skytally.operators.snapshots import Snapshot, in_snapshots
-from skytally.schemas import FLIGHT_COLUMNS, LONG, SNAPSHOT, TYPED_FLIGHT_COLUMNS, snapshot_record
+from skytally.schemas import COMPACTED, FLIGHT_COLUMNS, SNAPSHOT
 from skytally.sources.folders import new_folder
-from skytally.sources.landed import read_flights
+from skytally.sources.landed import COMPACTED_FLIGHTS, read_flights
 from skytally.sources.tables import SnapshotTable
 
-COMPACTED = snapshot_record(**TYPED_FLIGHT_COLUMNS, copies=LONG)
-
 
 class CompactionError(RuntimeError):
     """The compacted table does not account for every source row."""
@@ -40,6 +38,6 @@ def compact(flights: DataFrame, table: SnapshotTable) -> None:
 def history_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact the stored history, and return each distinct row with the number of its copies."""
     output = output or new_folder(spark, "compaction")
-    table = SnapshotTable(spark, f"{output}/compacted_flights", COMPACTED)
+    table = SnapshotTable(spark, f"{output}/{COMPACTED_FLIGHTS}", COMPACTED)
     compact(read_flights(spark, data_dir), table)
     return table.read().select(*FLIGHT_COLUMNS, *SNAPSHOT, "copies")

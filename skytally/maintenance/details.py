@@ -1,27 +1,56 @@
 """The table of current details: one row per flight, whatever the order in which answers arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.maintenance.batches import date_batches
+from skytally.maintenance.batches import merge_backlog
 from skytally.operators.cleaning import keep_known
-from skytally.operators.snapshots import stamp
-from skytally.schemas import DETAILS_COLUMNS, LONG, TIMESTAMP, record, text_columns
+from skytally.operators.joins import narrowed_to
+from skytally.operators.ranking import latest_per_key
+from skytally.schemas import BOOLEAN, DETAILS_COLUMNS, LONG, TIMESTAMP, record, text_columns
 from skytally.sources.folders import new_folder
-from skytally.sources.landed import read_table
+from skytally.sources.landed import CURRENT_DETAILS, read_table
+from skytally.sources.tables import Table
 from skytally.sources.versioned import KeyedTable
+from skytally.streaming.runner import run_stream
+
+_ANSWER = {**text_columns(DETAILS_COLUMNS), "response_id": LONG, "fetched_at": TIMESTAMP}
+_CURRENT_DETAILS = record(**_ANSWER, first_fetched_at=TIMESTAMP)
+
+
+class NewestAnswers:
+    """The newest answer under each id, kept at `path` for extracts to look up.
+
+    Only newly landed answers are added, and a lookup reads just the cohorts that hold its ids. A
+    small extract thus costs little however many answers there are, and finds one of any age.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = record(**_ANSWER, from_json=BOOLEAN)
+        self.table = KeyedTable(spark, path, schema, "id", recency="fetched_at")
+
+    def add(self, answers: DataFrame, from_json: bool = False) -> None:
+        """Merge a batch. Of answers from the same instant, one that came as JSON wins."""
+        batch = answers.filter(F.isnotnull("id")).withColumn("from_json", F.lit(from_json))
+        self.table.merge(
+            batch.select(*self.table.schema.names),
+            lambda rows: latest_per_key(rows, "id", "fetched_at", "from_json", "response_id"),
+        )
+
+    def catch_up(self, details: Table) -> None:
+        """Merge the files that have landed in `details` since the last call."""
+        run_stream(details.stream(), self.add, f"{self.table.path}/_checkpoint")
 
-_CURRENT_DETAILS = record(
-    **text_columns(DETAILS_COLUMNS),
-    response_id=LONG,
-    fetched_at=TIMESTAMP,
-    first_fetched_at=TIMESTAMP,
-)
+    def about(self, listings: DataFrame) -> DataFrame:
+        """Details that cover the flights among `listings`."""
+        return narrowed_to(self.table.read_beside(listings), listings, "id").drop("from_json")
 
 
 def current_details_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table at `path`."""
-    return KeyedTable(spark, path, _CURRENT_DETAILS, "id")
+    return KeyedTable(spark, path, _CURRENT_DETAILS, "id", recency="fetched_at")
 
 
 def _keep_newest(answers: DataFrame) -> DataFrame:
@@ -47,8 +76,7 @@ def details_upsert(
 ) -> DataFrame:
     """Merge the landed answers batch by batch into the current details, and return those."""
     output = output or new_folder(spark, "details")
-    table = current_details_table(spark, f"{output}/current_details")
-    answers = stamp(read_table(spark, data_dir, "flight_details"), "fetched_at")
-    for batch in date_batches(answers, batches):
-        upsert_details(table, batch)
+    table = current_details_table(spark, f"{output}/{CURRENT_DETAILS}")
+    answers, upsert = read_table(spark, data_dir, "flight_details"), partial(upsert_details, table)
+    merge_backlog(answers, upsert, f"{table.path}/_merged", batches, "fetched_at", ["response_id"])
     return table.read()

@@ -4,12 +4,14 @@ A row keeps the ticks of the snapshots that listed the flight rather than their
 snapshot again counts nothing twice. That list grows with the flight's duration, not its rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skytally.functions.clock import snapshot_tick, tick_time
-from skytally.maintenance.batches import date_batches
+from skytally.maintenance.batches import merge_backlog
 from skytally.operators.cleaning import clean_flights
 from skytally.schemas import AIRLINE, DESTINATION, INT, ORIGIN, STRING, record, text_columns
 from skytally.sources.folders import new_folder
@@ -22,7 +24,7 @@ _REGISTER = record(id=STRING, ticks=ArrayType(INT), **text_columns(_ROUTE))
 
 def register_table(spark: SparkSession, path: str) -> KeyedTable:
     """The register at `path`."""
-    return KeyedTable(spark, path, _REGISTER, "id")
+    return KeyedTable(spark, path, _REGISTER, "id", recency="array_max(ticks)")
 
 
 def _fold(entries: DataFrame) -> DataFrame:
@@ -62,6 +64,6 @@ def flight_register_upsert(
     """Fold the stored history, in batches of whole dates, into the register, and return that."""
     output = output or new_folder(spark, "register")
     register = register_table(spark, f"{output}/flight_register")
-    for batch in date_batches(read_flights(spark, data_dir), batches):
-        upsert_register(register, batch)
+    upsert = partial(upsert_register, register)
+    merge_backlog(read_flights(spark, data_dir), upsert, f"{register.path}/_merged", batches)
     return read_register(register)

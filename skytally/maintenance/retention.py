@@ -1,7 +1,8 @@
 """Cutting a snapshot table down to its last days.
 
-Nothing is deleted: the kept snapshots are written to a new table, and the old one is left for the
-storage's lifecycle rules to expire. A mistyped path or date therefore cannot destroy history.
+Nothing is deleted: the kept snapshots are written as a new version of the table, which every job
+then reads and writes in place of the old one. That is left for the storage's lifecycle rules to
+expire, so a mistyped path or date cannot destroy history.
 """
 
 import datetime as dt
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators.snapshots import within_days
 from skytally.sources.folders import new_folder
-from skytally.sources.landed import landed_table, read_flights
+from skytally.sources.landed import RETAINED_FLIGHTS, landed_table, read_flights
 from skytally.sources.tables import SnapshotTable, Table
 from skytally.sources.versioned import next_version_folder
 
@@ -19,7 +20,8 @@ def purge(table: Table, target: str, days: int = 3, as_of: dt.date | None = None
     """Store the last `days` dates of a flight or indicator table as a new version under `target`.
 
     The dates end with `as_of`, by default the table's greatest date. Values and format stay as
-    they are, and the files of expired dates are not read.
+    they are, and the files of expired dates are not read. To purge a table in place, give its own
+    folder as the target.
     """
     if as_of is None and (newest := table.newest()):
         as_of = newest.date
@@ -46,4 +48,4 @@ def retention_purge(
     """Cut the flight history down to its last days, and return the table that is left."""
     output = output or new_folder(spark, "retention")
     flights = landed_table(spark, data_dir, "flight")
-    return purge(flights, f"{output}/retained_flights", days, as_of).read()
+    return purge(flights, f"{output}/{RETAINED_FLIGHTS}", days, as_of).read()

@@ -6,12 +6,19 @@ small enough to collect, and a table with one row per snapshot is small enough t
 
 import datetime as dt
 from collections.abc import Collection, Iterable
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import HOURS_PER_DAY, date_and_hour, snapshot_tick, time_slot
+from skytally.functions.clock import (
+    HOURS_PER_DAY,
+    date_and_hour,
+    snapshot_tick,
+    tick_time,
+    time_slot,
+)
 from skytally.schemas import SNAPSHOT
 
 _EPOCH = dt.date(1970, 1, 1)
@@ -29,6 +36,17 @@ class Snapshot(NamedTuple):
         days, hour = divmod(tick, HOURS_PER_DAY)
         return cls(_EPOCH + dt.timedelta(days), hour)
 
+    @classmethod
+    def named(cls, name: str) -> "Snapshot":
+        """The snapshot that has the given `name`."""
+        start = dt.datetime.strptime(name, "%Y-%m-%dT%H")
+        return cls(start.date(), start.hour)
+
+    @property
+    def name(self) -> str:
+        """The date and hour as one word, such as `2024-02-29T08`."""
+        return f"{self.date}T{self.hour:02d}"
+
     @property
     def tick(self) -> int:
         """Hours since the start of 1970."""
@@ -40,6 +58,12 @@ def shifted(snapshots: Iterable[Snapshot], hours: Collection[int]) -> set[Snapsh
     return {Snapshot.at(snapshot.tick + offset) for snapshot in snapshots for offset in hours}
 
 
+def date_spans(snapshots: Iterable[Snapshot], dates: int) -> list[list[Snapshot]]:
+    """The snapshots in order, in spans that each hold at most so many whole `dates`."""
+    days = [list(day) for _, day in groupby(sorted(snapshots), lambda snapshot: snapshot.date)]
+    return [sum(days[start : start + dates], []) for start in range(0, len(days), dates)]
+
+
 def stamp(rows: DataFrame, instant: Column | str) -> DataFrame:
     """Add the UTC `date` and `hour` of `instant`."""
     return rows.withColumns(date_and_hour(time_slot(instant)))
@@ -61,6 +85,24 @@ def in_snapshots(snapshots: Collection[Snapshot]) -> Column:
     )
 
 
+def between_hours(instant: str, first: Snapshot | None, last: Snapshot | None) -> Column:
+    """A filter for instants from the hour `first` through the hour `last`; either may be open.
+
+    It reaches the file scan.
+    """
+    from_first = F.col(instant) >= tick_time(F.lit(first.tick)) if first else F.lit(True)
+    through_last = F.col(instant) < tick_time(F.lit(last.tick + 1)) if last else F.lit(True)
+    return from_first & through_last
+
+
+def during(instant: str, snapshots: Collection[Snapshot]) -> Column:
+    """A filter for instants in the hours of the given snapshots. Its range prunes the file scan."""
+    if not snapshots:
+        return F.lit(False)
+    ticks = sorted(snapshot.tick for snapshot in snapshots)
+    return between_hours(instant, min(snapshots), max(snapshots)) & time_slot(instant).isin(ticks)
+
+
 def newest_snapshot(rows: DataFrame) -> Snapshot | None:
     """The newest snapshot that has rows, if there is one."""
     tick = rows.agg(F.max(snapshot_tick())).first()[0]

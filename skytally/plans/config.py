@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from skytally.schemas import COMPUTED, FLIGHT_COLUMNS, LANDED, snapshot_record, text_columns
 from skytally.sources.tables import SnapshotTable
+from skytally.sources.versioned import current_folder
 
 EXTRACTABLE = frozenset([*LANDED["flight_feed"].names, *LANDED["flight_details"].names, *COMPUTED])
 
@@ -36,9 +37,9 @@ class ExtractTable:
             raise ValueError(f"Table {self.table_name} must list at least one column, each once")
 
     def open(self, spark: SparkSession) -> SnapshotTable:
-        """The stored table."""
+        """The stored table, as the last purge has left it."""
         schema = snapshot_record(**text_columns(tuple(self.columns)))
-        return SnapshotTable(spark, self.output_path, schema, self.format)
+        return SnapshotTable(spark, current_folder(spark, self.output_path), schema, self.format)
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from pyspark.sql import types as T
 
 STRING = T.StringType()
+BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
@@ -64,6 +65,7 @@ AIRPORT_VALUES = {
 LISTING = {"feed_seq": LONG, "id": STRING, "observed_at": TIMESTAMP}
 
 TYPED_FLIGHT_COLUMNS = {**text_columns(FLIGHT_COLUMNS), DISTANCE: DOUBLE}
+COMPACTED = snapshot_record(**TYPED_FLIGHT_COLUMNS, copies=LONG)
 
 LANDED = {
     "flight": snapshot_record(**text_columns(FLIGHT_COLUMNS)),

@@ -1,12 +1,25 @@
-"""The tables of a data folder."""
+"""The tables of a data folder, whether they landed there or a job of this package keeps them."""
 
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from skytally.schemas import LANDED
-from skytally.sources.folders import exists
+from skytally.functions.text import decimal_text
+from skytally.schemas import COMPACTED, DISTANCE, LANDED
+from skytally.sources.folders import exists, find
 from skytally.sources.tables import FORMATS, SnapshotTable, Table
+from skytally.sources.versioned import KeyedTable, current_folder, current_version_folder
+
+# The folders in which jobs keep tables that other jobs read.
+CURRENT_DETAILS = "current_details"
+RETAINED_FLIGHTS = "retained_flights"
+STREAMED_FLIGHTS = "listed_flights"
+COMPACTED_FLIGHTS = "compacted_flights"
+
+_COPIES_AT_ONCE = 10_000
 
 
 class Polls(NamedTuple):
@@ -17,18 +30,69 @@ class Polls(NamedTuple):
     airports: DataFrame
 
 
+class Arrivals(NamedTuple):
+    """Everything that polling lands, under the names of its tables."""
+
+    flight_feed: DataFrame
+    flight_details: DataFrame
+    details_json_lines: DataFrame
+    airports: DataFrame
+    airport_lookups: DataFrame
+
+
+class _TypedHistory(SnapshotTable):
+    """The streamed or the compacted store, read as the history that it stands for."""
+
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        # Copies are restored in two steps, so that no array grows with their number.
+        to_go = F.sequence(F.coalesce("copies", F.lit(1)), F.lit(1), F.lit(-_COPIES_AT_ONCE))
+        now = F.least("copies", F.lit(_COPIES_AT_ONCE)).cast("int")
+        return (
+            reader.schema(COMPACTED)
+            .load(paths)
+            .withColumn("copies", F.explode(to_go))
+            .withColumn("copies", F.explode(F.array_repeat(F.lit(1), now)))
+            .withColumn(DISTANCE, decimal_text(F.col(DISTANCE)))
+            .select(*self.schema.names)
+        )
+
+
+def _stored_format(spark: SparkSession, path: str) -> str:
+    """The format of a table of snapshots, going by the files of its last date."""
+    for day in find(spark, path, "date=*")[-1:]:
+        for format in FORMATS:
+            if find(spark, path, f"{day}/hour=*/*.{format}"):
+                return format
+    return "csv"
+
+
+def _candidates(spark: SparkSession, data_dir: str, name: str) -> Iterator[Table]:
+    path, schema = f"{data_dir}/{name}", LANDED[name]
+    if name == "airports" and (published := current_version_folder(spark, path)):
+        yield Table(spark, published, schema)
+    for format in FORMATS:
+        yield Table(spark, f"{path}.{format}", schema, format)
+    if name == "flight":
+        for folder in (name, RETAINED_FLIGHTS):
+            current = current_folder(spark, f"{data_dir}/{folder}")
+            yield SnapshotTable(spark, current, schema, _stored_format(spark, current))
+        for folder in (STREAMED_FLIGHTS, COMPACTED_FLIGHTS):
+            yield _TypedHistory(spark, f"{data_dir}/{folder}", schema)
+
+
+def _first_present(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    present = (table for table in _candidates(spark, data_dir, name) if exists(spark, table.path))
+    return next(present, None)
+
+
 def landed_table(spark: SparkSession, data_dir: str, name: str) -> Table:
     """The named table: the file or folder `NAME.FORMAT`, in the first format that is there.
 
-    The history may also be the folder `flight` of CSV snapshots that the extract writes.
+    Airports that an upsert has published come before the landed ones. If no history has landed,
+    it is the store that the extract, the purge, the streaming extract or the compaction has left.
     """
-    path = f"{data_dir}/{name}"
-    candidates = [Table(spark, f"{path}.{format}", LANDED[name], format) for format in FORMATS]
-    if name == "flight":
-        candidates.append(SnapshotTable(spark, path, LANDED[name], "csv"))
-    for table in candidates:
-        if exists(spark, table.path):
-            return table
+    if table := _first_present(spark, data_dir, name):
+        return table
     raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
 
@@ -47,10 +111,37 @@ def read_newest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_table(spark, data_dir, "flight").read_newest()
 
 
-def read_polls(spark: SparkSession, data_dir: str) -> Polls:
-    """The three inputs of the extract."""
+def read_airports(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The airports that are kept in `store`, or else those of the data folder."""
+    kept = store and _first_present(spark, store, "airports")
+    return (kept or landed_table(spark, data_dir, "airports")).read()
+
+
+def _read_details(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    paths = {f"{folder}/{CURRENT_DETAILS}" for folder in (data_dir, store) if folder}
+    parts = [
+        KeyedTable(spark, path, LANDED["flight_details"], "id").read()
+        for path in sorted(paths)
+        if exists(spark, path)
+    ]
+    if not parts or _first_present(spark, data_dir, "flight_details"):
+        parts.append(read_table(spark, data_dir, "flight_details"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_polls(spark: SparkSession, data_dir: str, store: str | None = None) -> Polls:
+    """The three inputs of the extract.
+
+    Details and airports that upserts keep in the data folder or in `store` count too, so raw
+    answers may expire once they have been merged.
+    """
     return Polls(
         feed=read_table(spark, data_dir, "flight_feed"),
-        details=read_table(spark, data_dir, "flight_details"),
-        airports=read_table(spark, data_dir, "airports"),
+        details=_read_details(spark, data_dir, store),
+        airports=read_airports(spark, data_dir, store),
     )
+
+
+def read_arrivals(spark: SparkSession, data_dir: str) -> Arrivals:
+    """The five inputs of the scheduled extract."""
+    return Arrivals(*(read_table(spark, data_dir, name) for name in Arrivals._fields))

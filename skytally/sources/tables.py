@@ -36,6 +36,8 @@ _CSV_WRITE = {
 }
 
 _BYTES_PER_MICRO_BATCH = 256 * 2**30
+# By default a stream skips files dated a week before its newest, such as restored or moved ones.
+_ANY_FILE_AGE = {"maxFileAge": "365000d"}
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 SNAPSHOT_FOLDER = re.compile(r"date=([0-9]{4}-[0-9]{2}-[0-9]{2})/hour=([01][0-9]|2[0-3])")
 
@@ -59,18 +61,13 @@ class Table:
         if self.format not in FORMATS:
             raise ValueError(f"Format must be one of {', '.join(FORMATS)}, not {self.format!r}")
 
-    @property
-    def is_columnar(self) -> bool:
-        """Whether single columns can be read without parsing whole rows."""
-        return self.format in ("parquet", "orc")
-
     def create(self) -> None:
         """Make the table readable before anything has been written to it."""
         folders.make_folder(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """All rows. A CSV header or record that does not fit the schema is an error."""
-        return self._reader().load(self.path)
+        return self._load(self._reader(), [self.path])
 
     def snapshots(self) -> set[Snapshot]:
         """The snapshots that the table holds."""
@@ -97,7 +94,7 @@ class Table:
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream that takes up each file once, in micro-batches of bounded size."""
         reader = self.spark.readStream.format(self.format).schema(self.schema)
-        reader = reader.options(**self._read_options(), **_batch_limit(files_per_batch))
+        reader = reader.options(**self.read_options(), **_stream_options(files_per_batch))
         if not folders.is_file(self.spark, self.path):
             return reader.load(self.path)
         # A file stream accepts a folder or a pattern, but not the plain path of a file.
@@ -118,19 +115,23 @@ class Table:
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that adding them again doubles nothing."""
         if folders.find(self.spark, self.path, "[!._]*"):
-            rows = rows.join(self._stored_beside(rows), list(key), "left_anti")
+            rows = rows.join(self.read_beside(rows), list(key), "left_anti")
         self.append(rows)
 
-    def _stored_beside(self, rows: DataFrame) -> DataFrame:
+    def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall in."""
         return self.read()
 
-    def _read_options(self) -> dict[str, object]:
+    def read_options(self) -> dict[str, object]:
+        """What a reader must be told about the files."""
         return _CSV_READ if self.format == "csv" else {}
 
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format(self.format).schema(self.schema)
-        return reader.options(**self._read_options())
+        return reader.options(**self.read_options())
+
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.load(paths)
 
     def _write_options(self) -> dict[str, object]:
         if self.format != "csv":
@@ -165,7 +166,7 @@ class DailyTable(Table):
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, mode="overwrite")
 
-    def _stored_beside(self, rows: DataFrame) -> DataFrame:
+    def read_beside(self, rows: DataFrame) -> DataFrame:
         dates = [row.date for row in rows.select("date").distinct().collect()]
         return self.read().filter(F.col("date").isin(dates))
 
@@ -184,7 +185,7 @@ class SnapshotTable(DailyTable):
         paths = [self._folder(snapshot) for snapshot in self._present(snapshots)]
         if not paths:
             return empty_rows(self.spark, self.schema)
-        return self._reader().option("basePath", self.path).load(paths)
+        return self._load(self._reader().option("basePath", self.path), paths)
 
     def newest(self) -> Snapshot | None:
         """The newest snapshot that has rows, found by walking back through the folder names."""
@@ -203,7 +204,7 @@ class SnapshotTable(DailyTable):
         """
         listing = self.spark.readStream.format("binaryFile")
         listing = listing.schema(f"{_FILE_LISTING}, date date, hour int")
-        listing = listing.options(ignoreMissingFiles=True, **_batch_limit(files_per_batch))
+        listing = listing.options(ignoreMissingFiles=True, **_stream_options(files_per_batch))
         return listing.load(self.path).select(*SNAPSHOT)
 
     def replace(self, rows: DataFrame, snapshots: Collection[Snapshot] = ()) -> None:
@@ -219,7 +220,7 @@ class SnapshotTable(DailyTable):
                 writer = nothing.write.format(self.format).options(**self._write_options())
                 writer.save(self._folder(snapshot), mode="overwrite")
 
-    def _stored_beside(self, rows: DataFrame) -> DataFrame:
+    def read_beside(self, rows: DataFrame) -> DataFrame:
         return self.read_snapshots(snapshots_of(rows))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -248,10 +249,10 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
+def _stream_options(files_per_batch: int | None) -> dict[str, object]:
     if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": _BYTES_PER_MICRO_BATCH}
+        return {**_ANY_FILE_AGE, "maxFilesPerTrigger": files_per_batch}
+    return {**_ANY_FILE_AGE, "maxBytesPerTrigger": _BYTES_PER_MICRO_BATCH}
 
 
 def _parse_folder(name: str) -> Snapshot | None:

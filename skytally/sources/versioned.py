@@ -5,6 +5,7 @@ the table as it was, and a reader that started earlier keeps a consistent view.
 writer at a time.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -18,6 +19,13 @@ from skytally.sources.tables import empty_rows
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# A generous guess at the size of a stored value, by which new keys are dealt into cohorts.
+_BYTES_PER_VALUE = 12
+# With fewer keys, a cohort would consist mostly of its file's own overhead.
+_LEAST_COHORT_KEYS = 64
+# A cohort this many times smaller than a full one is cheap to rewrite just to add keys.
+_SMALL_COHORT = 16
+
 
 def _numbers(folder: str) -> list[int]:
     return [int(number) for number in re.findall(r"=([0-9]+)", folder)]
@@ -39,6 +47,11 @@ def current_version_folder(spark: SparkSession, path: str) -> str | None:
     return f"{path}/version={max(versions)}" if versions else None
 
 
+def current_folder(spark: SparkSession, path: str) -> str:
+    """Where the table at `path` lies now: in its last complete version, if it has any."""
+    return current_version_folder(spark, path) or path
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` as the whole new content of the table at `path`, and return the stored rows."""
     spark = rows.sparkSession
@@ -57,22 +70,27 @@ def read_published(spark: SparkSession, path: str) -> DataFrame | None:
 class KeyedTable:
     """A large table that batches are merged into by a non-null key.
 
-    Keys that are inserted at about the same time form a cohort and stay together in a `cohort=N`
-    folder; the youngest cohort takes in new keys until it has grown to `cohort_bytes`. Of the older
-    ones, a merge rewrites only those that hold one of its keys. A flight lasts hours, so those are
-    the last few, and the rest of the table is merely scanned for its key column.
+    Keys that are inserted together form cohorts of about `cohort_bytes`, each in a `cohort=N`
+    folder. A large batch is divided by `recency`, an SQL expression for when a row's key was last
+    active. A merge rewrites only the cohorts that hold one of its keys. A flight lasts hours, so
+    those are the last few, and the rest of the table is merely scanned for its key column.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: str
-    cohort_bytes: int = 2**30
+    cohort_bytes: int = 2**27
+    recency: str = "0"
 
     def read(self) -> DataFrame:
         """The current rows; none before the first merge."""
         return self._read(self._cohorts().values()).drop("cohort")
 
+    def read_beside(self, batch: DataFrame) -> DataFrame:
+        """The current rows of just the cohorts that hold a key of `batch`."""
+        return self._read(self._holding_keys_of(batch, self._cohorts()).values()).drop("cohort")
+
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge in a batch that has the table's schema.
 
@@ -80,17 +98,31 @@ class KeyedTable:
         it is blind to the order and repetition of its input, then so is the table.
         """
         cohorts = self._cohorts()
-        intake = self._intake(cohorts)
-        growing = self._read([cohorts.pop(intake)] if intake in cohorts else [])
-        touched = self._read(self._holding_keys_of(batch, cohorts))
-        homes = touched.groupBy(self.key).agg(F.min("cohort").alias("cohort"))
+        rewritten = self._holding_keys_of(batch, cohorts)
+        keys = batch.groupBy(self.key).agg(F.max(F.expr(self.recency)).alias("recency"))
+        new_keys = keys.join(self._read(rewritten.values()), self.key, "left_anti")
+        key_bytes, new_count = _BYTES_PER_VALUE * len(self.schema), new_keys.count()
+
+        youngest = max(cohorts, default=0)
+        room = self.cohort_bytes // (1 if youngest in rewritten else _SMALL_COHORT)
+        intake = youngest + 1
+        if cohorts and new_count:
+            if folders.size_in_bytes(self.spark, cohorts[youngest]) + new_count * key_bytes <= room:
+                intake, rewritten[youngest] = youngest, cohorts[youngest]
+
+        stored = self._read(rewritten.values())
+        homes = stored.groupBy(self.key).agg(F.min("cohort").alias("cohort"))
+        parts = math.ceil(new_count / max(self.cohort_bytes // key_bytes, _LEAST_COHORT_KEYS))
+        if parts > 1:
+            dealt = new_keys.repartitionByRange(parts, "recency", self.key)
+            homes = homes.union(dealt.select(self.key, F.spark_partition_id() + intake))
         merged = (
-            combine(touched.union(growing).drop("cohort").unionByName(batch))
+            combine(stored.drop("cohort").unionByName(batch))
             .join(homes, self.key, "left")
             .select(*self.schema.names, F.coalesce("cohort", F.lit(intake)).alias("cohort"))
         )
-        writer = merged.write.options(**_MARK_SUCCESS).partitionBy("cohort")
-        writer.parquet(next_version_folder(self.spark, self.path))
+        writer = merged.hint("rebalance", "cohort").write.options(**_MARK_SUCCESS)
+        writer.partitionBy("cohort").parquet(next_version_folder(self.spark, self.path))
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer use, for the storage's lifecycle rules to free."""
@@ -107,17 +139,10 @@ class KeyedTable:
             if version in complete
         }
 
-    def _intake(self, cohorts: dict[int, str]) -> int:
-        """The cohort that new keys join: the youngest, or a new one if that is full."""
-        youngest = max(cohorts, default=0)
-        if cohorts and folders.size_in_bytes(self.spark, cohorts[youngest]) < self.cohort_bytes:
-            return youngest
-        return youngest + 1
-
-    def _holding_keys_of(self, batch: DataFrame, cohorts: dict[int, str]) -> list[str]:
+    def _holding_keys_of(self, batch: DataFrame, cohorts: dict[int, str]) -> dict[int, str]:
         keys = batch.select(self.key).distinct()
-        touched = self._read(cohorts.values()).join(keys, self.key, "left_semi")
-        return [cohorts[row.cohort] for row in touched.select("cohort").distinct().collect()]
+        touched = self._read(cohorts.values()).join(keys, self.key, "left_semi").select("cohort")
+        return {row.cohort: cohorts[row.cohort] for row in touched.distinct().collect()}
 
     def _read(self, cohort_folders: Iterable[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("cohort", "integer")

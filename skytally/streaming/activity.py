@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from skytally.functions.aggregates import flights_number
 from skytally.functions.clock import SECONDS_PER_HOUR, snapshot_tick, tick_time, time_slot
+from skytally.maintenance.details import NewestAnswers
 from skytally.operators.cleaning import keep_known
-from skytally.operators.joins import hot_keys, narrowed_to, split_lookup
+from skytally.operators.joins import hot_keys, split_lookup
 from skytally.operators.snapshots import Snapshot, in_snapshots, shifted, snapshots_of, stamp
 from skytally.plans.enrich import newest_answers
 from skytally.schemas import AIRLINE, LONG, SNAPSHOT, STRING, TIMESTAMP, snapshot_record
 from skytally.sources.folders import new_folder
-from skytally.sources.landed import landed_table, read_table
+from skytally.sources.landed import landed_table
 from skytally.sources.tables import SnapshotTable
 from skytally.streaming.runner import run_stream
 
@@ -68,10 +69,11 @@ def stream_airline_activity(
     """Count each airline's flights in sliding six-hour windows as the feed arrives."""
     output = output or new_folder(spark, "activity")
     activity = AirlineActivity(spark, output)
+    answers = NewestAnswers(spark, f"{output}/activity_answers")
 
     def add(listings: DataFrame) -> None:
-        details = read_table(spark, data_dir, "flight_details")
-        activity.add(listings, narrowed_to(details, listings, "id"))
+        answers.catch_up(landed_table(spark, data_dir, "flight_details"))
+        activity.add(listings, answers.about(listings))
 
     feed = landed_table(spark, data_dir, "flight_feed").stream()
     run_stream(feed, add, f"{output}/checkpoints/airline_activity", every)

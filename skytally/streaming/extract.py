@@ -4,15 +4,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.maintenance.details import NewestAnswers
 from skytally.operators.cleaning import trim_text
-from skytally.operators.joins import narrowed_to
 from skytally.operators.snapshots import snapshots_of, stamp
 from skytally.plans.enrich import accepted, enrich, rejected
 from skytally.plans.extract import quarantine_table
 from skytally.schemas import LISTING, LONG, TYPED_FLIGHT_COLUMNS, snapshot_record
 from skytally.session import cached, run_together
 from skytally.sources.folders import new_folder
-from skytally.sources.landed import Polls, landed_table, read_table
+from skytally.sources.landed import STREAMED_FLIGHTS, Polls, landed_table, read_airports
 from skytally.sources.tables import SnapshotTable
 from skytally.streaming.runner import run_stream
 
@@ -27,7 +27,7 @@ class ListingStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.flights = SnapshotTable(spark, f"{folder}/listed_flights", _LISTED_FLIGHTS)
+        self.flights = SnapshotTable(spark, f"{folder}/{STREAMED_FLIGHTS}", _LISTED_FLIGHTS)
         self.quarantine = quarantine_table(spark, f"{folder}/rejected_listings")
         self.flights.create()
         self.quarantine.create()
@@ -52,11 +52,11 @@ def stream_extract(
     """Enrich the feed as it arrives, store each listing once, and return the stored flights."""
     output = output or new_folder(spark, "stream-extract")
     store = ListingStore(spark, output)
+    answers = NewestAnswers(spark, f"{output}/extract_answers")
 
     def add(listings: DataFrame) -> None:
-        # Opened anew each time, so that a long run sees the answers that land meanwhile.
-        details = narrowed_to(read_table(spark, data_dir, "flight_details"), listings, "id")
-        store.add(Polls(listings, details, read_table(spark, data_dir, "airports")))
+        answers.catch_up(landed_table(spark, data_dir, "flight_details"))
+        store.add(Polls(listings, answers.about(listings), read_airports(spark, data_dir, output)))
 
     feed = landed_table(spark, data_dir, "flight_feed").stream()
     run_stream(feed, add, f"{output}/checkpoints/extract", every)

@@ -34,7 +34,7 @@ class LiveBoard:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/live_board", _BOARD, "id")
+        self.table = KeyedTable(spark, f"{folder}/live_board", _BOARD, "id", recency="last_seen")
 
     def add(self, feed: DataFrame) -> None:
         """Merge a micro-batch. A late listing never replaces a newer position."""

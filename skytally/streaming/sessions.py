@@ -77,7 +77,8 @@ class TrackingSessions:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._sightings = SnapshotTable(spark, f"{folder}/sightings", _SIGHTINGS)
-        self.table = KeyedTable(spark, f"{folder}/tracking_sessions", _SESSIONS, "id")
+        path = f"{folder}/tracking_sessions"
+        self.table = KeyedTable(spark, path, _SESSIONS, "id", recency="last_seen")
 
     def add(self, feed: DataFrame) -> None:
         """Merge a micro-batch."""

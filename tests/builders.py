@@ -1,6 +1,9 @@
 """Rows for the landed tables. All flights, airlines and airports are made up for the tests."""
 
 import datetime as dt
+import json
+import os
+import time
 import uuid
 from collections import Counter
 from pathlib import Path
@@ -64,6 +67,15 @@ def answer(response_id, id, fetched_at=None, **changes) -> dict:
     }
 
 
+def json_line(line_id, id, landed_at=None, destination="BBB", **members) -> dict:
+    ends = {
+        "origin": {"iata": "AAA", "timezone": "Europe/Ayton"},
+        "destination": {"iata": destination, "timezone": "UTC"},
+    }
+    payload = json.dumps({"id": id, **ends, **members})
+    return {"line_id": line_id, "landed_at": landed_at or at(20), "payload": payload}
+
+
 def airport(iata, latitude=0.0, longitude=0.0, **changes) -> dict:
     place = {"latitude": latitude, "longitude": longitude, "timezone_name": "Europe/Ayton"}
     return {"iata": iata, "airport_name": f"{iata} Airport", **place, **changes}
@@ -109,6 +121,13 @@ def land(data_dir: Path | str, **tables: list[dict]) -> str:
     return str(data_dir)
 
 
+def backdate(folder: Path | str, days: int = 30) -> None:
+    """Make the files under a folder look old, as a restore or a time-preserving copy would."""
+    then = time.time() - days * 86_400
+    for path in Path(folder).rglob("*"):
+        os.utime(path, (then, then))
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows, or some of their columns, as a multiset of tuples."""
     return Counter(map(tuple, rows.select(*(columns or ["*"])).collect()))

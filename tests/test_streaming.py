@@ -24,6 +24,7 @@ from tests.builders import (
     DAY,
     answer,
     at,
+    backdate,
     bag,
     data_files,
     flight,
@@ -63,7 +64,7 @@ def stop_after_one_write(patch):
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_shuffled_arrivals_and_a_stop_change_nothing(spark, tmp_path, output, monkeypatch, job):
+def test_shuffled_old_files_and_a_stop_change_nothing(spark, tmp_path, output, monkeypatch, job):
     tables, streamed = odd_tables(), STREAMED_TABLES[job]
     data_dir = land(tmp_path, **{name: tables[name] for name in tables if name not in streamed})
 
@@ -77,6 +78,8 @@ def test_shuffled_arrivals_and_a_stop_change_nothing(spark, tmp_path, output, mo
         stop_after_one_write(patch)
         job(spark, data_dir, output)
     arrive(2)
+    for name in streamed:
+        backdate(f"{data_dir}/{name}.parquet")
     assert_matches_sql(job(spark, data_dir, output), statement(job.__name__), data_dir)
 
     settled = data_files(output)
@@ -108,6 +111,7 @@ def test_refresh_follows_the_csv_store_and_leaves_other_snapshots_alone(spark, o
 
     store.append(landed(spark, "flight", [flight("late", "9000", hour=4)]))
     store.replace(landed(spark, "flight", [flight("rerun", "1", hour=6)]), [Snapshot(DAY, 8)])
+    backdate(store.path)
     assert refresh() == {2: "first", 4: "late", 6: "rerun"}
     assert untouched <= data_files(config.transform_output)
 
@@ -121,6 +125,19 @@ def test_a_redelivered_listing_is_quarantined_once(spark, tmp_path, output):
     assert bag(quarantine, "feed_seq", "reason") == {(2, "no_details"): 1}
 
 
+@pytest.mark.parametrize("job", [stream_extract, stream_airline_activity])
+def test_a_micro_batch_does_not_read_earlier_answer_files_again(spark, tmp_path, output, job):
+    answers = [answer(1, "a"), answer(2, "b", at(-900), airline_icao="OLD")]
+    land(tmp_path, flight_details=answers, airports=AIRPORTS)
+    job(spark, land(tmp_path, flight_feed=[listing(1, "a")]), output)
+    for path in (tmp_path / "flight_details.parquet").iterdir():
+        # Deliberately corrupted for the test, so that reading it would fail.
+        path.write_bytes(b"spoiled")
+    land(tmp_path, flight_details=[answer(3, "c", airline_icao="NEW")])
+    found = job(spark, land(tmp_path, flight_feed=[listing(2, "b"), listing(3, "c")]), output)
+    assert set(values(found, "airline_icao")) == {"ALP", "OLD", "NEW"}
+
+
 def test_a_late_sighting_joins_two_sessions(spark, tmp_path, output):
     data_dir = land(tmp_path, flight_feed=[listing(1, "a", at(0)), listing(3, "a", at(6))])
     assert values(stream_flight_sessions(spark, data_dir, output), "sightings") == [1, 1]

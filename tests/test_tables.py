@@ -157,6 +157,13 @@ class TestKeyedTable:
         assert bag(table.read()) == Counter([("a", 2), ("b", 1), ("c", 1), ("d", 1)])
         assert {name.split("/")[1] for name in data_files(table.path)} == {"cohort=1", "cohort=2"}
 
+    def test_a_large_batch_is_divided_so_that_recent_keys_lie_together(self, spark, table):
+        table = replace(table, cohort_bytes=2400, recency="best")
+        self.merge(table, **{f"k{number}": number for number in range(1000)})
+        self.merge(table, k960=2000, k999=2000, new=0)
+        assert spark.read.parquet(f"{table.path}/version=2").count() <= 130
+        assert table.read().agg(F.count("*"), F.count_if(F.col("best") == 2000)).first() == (1001, 2)
+
     def test_an_unfinished_version_is_ignored(self, spark, table):
         self.merge(table, a=1, b=1)
         partial = frame(spark, "key string, best int", [("a", 99)])
