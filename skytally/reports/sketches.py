@@ -8,6 +8,7 @@ from skytally.operators.cleaning import clean_flights, keep_known
 from skytally.schemas import AIRLINE, DATE, DESTINATION, DISTANCE, ORIGIN, STRING, record
 from skytally.sources.folders import new_folder
 from skytally.sources.landed import read_flights
+from skytally.sources.scratch import materialize
 from skytally.sources.tables import DailyTable
 
 DAILY_SKETCHES = record(airline_icao=STRING, sketch=BinaryType(), date=DATE)
@@ -27,6 +28,17 @@ def daily_sketches(flights: DataFrame) -> DataFrame:
     )
 
 
+def merge_sketches(table: DailyTable, sketches: DataFrame) -> None:
+    """Unite `sketches` with the stored ones of their dates, whose rows may have been purged since.
+
+    A union counts no flight twice, so it is safe to repeat.
+    """
+    table.create()
+    sketches = materialize(sketches)
+    both = table.read_beside(sketches).unionByName(sketches)
+    table.replace(both.groupBy(AIRLINE, "date").agg(F.hll_union_agg("sketch").alias("sketch")))
+
+
 def trailing_flights(sketches: DataFrame, days: int = 3) -> DataFrame:
     """For each daily sketch, the airline's estimated flights in the `days` dates up to it."""
     return (
@@ -85,7 +97,7 @@ def approx_flights_by_airline(
     """Each airline's flights over the trailing three days, from sketches that outlive the rows."""
     output = output or new_folder(spark, "sketches")
     table = DailyTable(spark, f"{output}/airline_sketches", DAILY_SKETCHES)
-    table.replace(daily_sketches(read_flights(spark, data_dir)))
+    merge_sketches(table, daily_sketches(read_flights(spark, data_dir)))
     return trailing_flights(table.read())
 
 

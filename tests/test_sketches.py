@@ -49,6 +49,14 @@ def test_sketches_outlive_the_rows(spark, tmp_path, output):
     assert dict(estimates.collect()) == {DAY: 1, day(2): 2}
 
 
+def test_a_late_row_for_a_purged_date_lowers_no_estimate(spark, tmp_path, output):
+    rows = [*(flight(str(number)) for number in range(50)), flight("other", airline_icao="BRV")]
+    approx_flights_by_airline(spark, land(tmp_path / "old", flight=rows), output)
+    purged = land(tmp_path / "new", flight=[flight("0"), flight("late")])
+    estimates = approx_flights_by_airline(spark, purged, output).drop("date")
+    assert dict(estimates.collect()) == {"ALP": 51, "BRV": 1}
+
+
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     flights = run_sql(statement("clean_flights"), data_dir).to_pandas()
     distances = flights.dropna(subset=DISTANCE).groupby(AIRLINE)[DISTANCE].apply(sorted)
