@@ -14,7 +14,7 @@ from skytally.sources.landed import Polls, landed_table, read_polls
 def run_etl(
     polls: Polls, config: EtlConfig, limit: int | None = None, require_airline: bool = False
 ) -> dict[str, DataFrame]:
-    """Run the three steps in order, and return the newest indicators by name.
+    """Run the three steps in order, and return the indicators of the newest snapshot by name.
 
     The steps hand data on through their stored tables, and each replaces only its own snapshots.
     After a stop at any point, running again therefore gives the same tables as an unbroken run.
@@ -22,14 +22,14 @@ def run_etl(
     spark = polls.feed.sparkSession
     for table in config.tables:
         run_extract(polls, table, limit)
-    run_transform(config.flights.open(spark), config.transform_output, require_airline)
-    return run_load(spark, config.load_input)
+    newest = run_transform(config.flights.open(spark), config.transform_output, require_airline)
+    return run_load(spark, config.load_input, newest)
 
 
 def etl_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Go from the landed polls to the five newest indicators, as one table of readings."""
     config = EtlConfig.under(output or new_folder(spark, "etl"))
-    return as_readings(run_etl(read_polls(spark, data_dir), config))
+    return as_readings(run_etl(read_polls(spark, data_dir, output), config))
 
 
 def latest_indicators(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,19 +2,21 @@
 
 import logging
 from collections import Counter
+from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.aggregates import flights_number
 from skytally.operators.cleaning import as_text, trim_text, unknown_to_null
-from skytally.operators.snapshots import Snapshot, in_snapshots, snapshots_of, stamp
+from skytally.operators.joins import narrowed_to
+from skytally.operators.snapshots import Snapshot, between_hours, in_snapshots, snapshots_of, stamp
 from skytally.plans.config import EtlConfig, ExtractTable, extract_table
-from skytally.plans.enrich import REJECTED, accepted, enrich, rejected
+from skytally.plans.enrich import ACCEPTED, REJECTED, accepted, enrich, rejected
 from skytally.schemas import AIRLINE, COMPUTED, DISTANCE, SNAPSHOT
-from skytally.session import cached, run_together
-from skytally.sources.folders import new_folder
+from skytally.session import run_together
+from skytally.sources.folders import find, make_folder, new_folder
 from skytally.sources.landed import Polls, read_flights, read_polls
 from skytally.sources.tables import SnapshotTable
 
@@ -27,35 +29,80 @@ FLIGHT_MOTION = {
     "output_path": "flight_motion",
 }
 
+# A hidden folder of a table, with an entry for each poll whose extract has run to its end.
+_EXTRACTED = "_extracted"
+
 
 def quarantine_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The table of skipped listings and their reasons."""
     return SnapshotTable(spark, path, REJECTED)
 
 
-def run_extract(polls: Polls, table: ExtractTable, limit: int | None = None) -> Counter[str]:
-    """Store every poll of the feed as a snapshot of `table`; return the listings per verdict.
+def extracted_polls(spark: SparkSession, table: ExtractTable) -> set[Snapshot]:
+    """The polls that have been wholly extracted, even if they gave no row or have been purged."""
+    return set(map(Snapshot.named, find(spark, f"{table.output_path}/{_EXTRACTED}", "*")))
+
+
+def choose_polls(polls: Polls, wanted: Column) -> Polls:
+    """The listings that pass a filter, with little more of the details than they need."""
+    feed = polls.feed.filter(wanted)
+    return polls._replace(feed=feed, details=narrowed_to(polls.details, feed, "id"))
+
+
+def store_polls(
+    enriched: DataFrame, table: ExtractTable, polled: Collection[Snapshot], limit: int | None = None
+) -> Counter[str]:
+    """Replace the `polled` snapshots by their enriched listings; return those skipped, by reason.
 
-    A poll wholly replaces its stored snapshot, even if none of its listings is usable, and other
-    snapshots are left alone. With a positive `limit`, each poll stores only its first listings.
+    Nothing is cached. The two writes each run the join, which for the skipped carries no names.
     """
-    spark = polls.feed.sparkSession
-    with cached(enrich(polls, table.columns)) as enriched:
-        verdicts, polled = Counter(), set()
-        for date, hour, verdict, count in enriched.groupBy(*SNAPSHOT, "verdict").count().collect():
-            verdicts[verdict] += count
-            polled.add(Snapshot(date, hour))
-
-        rows = as_text(trim_text(accepted(enriched, limit)), table.columns)
-        writes = [partial(table.open(spark).replace, rows, polled)]
+    spark = enriched.sparkSession
+
+    def set_aside() -> Counter[str]:
+        skipped = rejected(enriched)
         if table.quarantine_path:
             quarantine = quarantine_table(spark, table.quarantine_path)
-            writes.append(partial(quarantine.replace, rejected(enriched), polled))
-        run_together(spark, writes)
+            quarantine.replace(skipped, polled)
+            skipped = quarantine.read_snapshots(polled)
+        return Counter(dict(skipped.groupBy("reason").count().collect()))
+
+    rows = as_text(trim_text(accepted(enriched, limit)), table.columns)
+    _, reasons = run_together(spark, [partial(table.open(spark).replace, rows, polled), set_aside])
+    for poll in polled:
+        make_folder(spark, f"{table.output_path}/{_EXTRACTED}/{poll.name}")
+    return reasons
+
+
+def run_extract(
+    polls: Polls,
+    table: ExtractTable,
+    limit: int | None = None,
+    first: Snapshot | None = None,
+    last: Snapshot | None = None,
+) -> Counter[str]:
+    """Store each poll of the feed as a snapshot of `table`; return the listings per verdict.
+
+    Only the polls from `first` through `last` are read, by default all. A poll wholly replaces its
+    stored snapshot, even if none of its listings is usable, and other snapshots are left alone.
+    With a positive `limit`, each poll stores only its first listings.
+    """
+    if first or last:
+        polls = choose_polls(polls, between_hours("observed_at", first, last))
+    sizes = stamp(polls.feed, "observed_at").groupBy(*SNAPSHOT).count().collect()
+    polled = Counter({Snapshot(date, hour): listings for date, hour, listings in sizes})
+    verdicts = store_polls(enrich(polls, table.columns), table, polled, limit)
+    verdicts += Counter({ACCEPTED: polled.total() - verdicts.total()})
     log.info("Extracted %d polls into %s: %s", len(polled), table.table_name, dict(verdicts))
     return verdicts
 
 
+def read_store(spark: SparkSession, table: ExtractTable) -> DataFrame:
+    """The stored flights with their distance as a number; none before the first extract."""
+    store = table.open(spark)
+    store.create()
+    return store.read().withColumn(DISTANCE, F.col(DISTANCE).try_cast("double"))
+
+
 def import_history(history: DataFrame, store: SnapshotTable) -> None:
     """Copy into the store the snapshots of `history` for which it has no folder yet."""
     store.replace(trim_text(history.filter(~in_snapshots(store.snapshots()))))
@@ -66,8 +113,8 @@ def extract_job(
 ) -> DataFrame:
     """Turn the landed feed, details and airports into the flight store, and return the store."""
     table = EtlConfig.under(output or new_folder(spark, "extract")).flights
-    run_extract(read_polls(spark, data_dir), table, limit)
-    return table.open(spark).read().withColumn(DISTANCE, F.col(DISTANCE).try_cast("double"))
+    run_extract(read_polls(spark, data_dir, output), table, limit)
+    return read_store(spark, table)
 
 
 def extract_capped_job(
@@ -82,7 +129,7 @@ def extract_configured_job(
 ) -> DataFrame:
     """Extract a table whose name, columns and folder come from a configuration entry."""
     table = extract_table(entry or FLIGHT_MOTION, output or new_folder(spark, "extract"))
-    run_extract(read_polls(spark, data_dir), table)
+    run_extract(read_polls(spark, data_dir, output), table)
     return table.open(spark).read()
 
 
@@ -93,7 +140,7 @@ def extract_into_history(
     table = EtlConfig.under(output or new_folder(spark, "extract")).flights
     store = table.open(spark)
     import_history(read_flights(spark, data_dir), store)
-    run_extract(read_polls(spark, data_dir), table)
+    run_extract(read_polls(spark, data_dir, output), table)
     return (
         unknown_to_null(store.read())
         .groupBy(*SNAPSHOT)
@@ -114,6 +161,6 @@ def rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None)
     """Quarantine the feed rows that the extract cannot use, each with its reason."""
     table = EtlConfig.under(output or new_folder(spark, "extract")).flights
     quarantine = quarantine_table(spark, table.quarantine_path)
-    polls = read_polls(spark, data_dir)
+    polls = read_polls(spark, data_dir, output)
     quarantine.replace(rejected(enrich(polls)), snapshots_of(stamp(polls.feed, "observed_at")))
     return quarantine.read().drop(*SNAPSHOT)

@@ -16,20 +16,23 @@ from pyspark.sql.types import StructType
 
 from skytally.functions.aggregates import flights_number, mean_to_two_decimals
 from skytally.functions.text import manufacturer_of
-from skytally.operators.cleaning import clean_flights, regional, with_airline
+from skytally.operators.cleaning import clean_flights, is_regional, regional, with_airline
 from skytally.operators.ranking import greatest_first, top_row
 from skytally.schemas import (
     AIRLINE,
     DISTANCE,
     DOUBLE,
     LONG,
+    ORIGIN_CONTINENT,
     SNAPSHOT,
     STRING,
     snapshot_record,
     text_columns,
 )
 from skytally.sources.landed import read_newest_flights
+from skytally.sources.scratch import materialize
 from skytally.sources.tables import SnapshotTable
+from skytally.sources.versioned import current_folder
 
 # What describes the longest flight, in the order in which ties are broken.
 _FLIGHT_DESCRIPTION = (
@@ -121,9 +124,9 @@ INDICATORS = {
 
 
 def indicator_table(spark: SparkSession, folder: str, name: str) -> SnapshotTable:
-    """The CSV table of the named indicator under `folder`."""
-    schema = INDICATORS[name].schema
-    return SnapshotTable(spark, f"{folder}/{name}", schema, "csv", one_file_per_partition=True)
+    """The CSV table of the named indicator under `folder`, as the last purge has left it."""
+    path = current_folder(spark, f"{folder}/{name}")
+    return SnapshotTable(spark, path, INDICATORS[name].schema, "csv", one_file_per_partition=True)
 
 
 def compute_indicators(flights: DataFrame) -> dict[str, DataFrame]:
@@ -135,6 +138,39 @@ def compute_indicators(flights: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _leaders(cleaned: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The winners of several counts of flights, each by those of the traits that it has as columns."""
+    traits = {
+        "continent": F.when(is_regional(), F.col(ORIGIN_CONTINENT)),
+        AIRLINE: F.col(AIRLINE),
+        "airline_name": F.col("airline_name"),
+        "aircraft_manufacturer": manufacturer_of("aircraft_model"),
+    }
+    entries = []
+    for name, own in columns.items():
+        entered = is_regional() if "continent" in own else F.lit(True)
+        entries.append(F.when(entered, name))
+        entries += [F.when(F.lit(trait in own), value) for trait, value in traits.items()]
+    stacked = F.stack(F.lit(len(columns)), *entries).alias("indicator", *traits)
+    entrants = cleaned.select(*SNAPSHOT, "id", stacked).filter(F.isnotnull("indicator"))
+    continent, *rivals = traits
+    return _most_flights(entrants, [*SNAPSHOT, "indicator", continent], rivals)
+
+
+def compute_indicators_together(flights: DataFrame) -> dict[str, DataFrame]:
+    """Like `compute_indicators`, for a caller that will use all five.
+
+    The three that count flights share one scan and one aggregate, which runs now. The other two
+    reduce their rows before they shuffle.
+    """
+    tables = compute_indicators(flights)
+    counts = {name: rows.columns for name, rows in tables.items() if "flights_number" in rows.columns}
+    leaders = materialize(_leaders(clean_flights(flights), counts))
+    for name, columns in counts.items():
+        tables[name] = leaders.filter(F.col("indicator") == name).select(*columns)
+    return tables
+
+
 def _readings(name: str, table: DataFrame) -> DataFrame:
     own = {common: F.col(column) for common, column in INDICATORS[name].reading.items()}
     unused = F.lit(None).cast("string")

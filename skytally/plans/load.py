@@ -1,34 +1,42 @@
 """The load: deliver the newest stored snapshot of each indicator."""
 
 import logging
+from collections.abc import Collection
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.operators.snapshots import Snapshot
 from skytally.plans.indicators import INDICATORS, indicator_table
 from skytally.session import run_together
 
 log = logging.getLogger(__name__)
 
 
-def _load(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+def _load(
+    spark: SparkSession, folder: str, name: str, snapshots: Collection[Snapshot] | None
+) -> DataFrame | None:
     try:
-        newest = indicator_table(spark, folder, name).read_newest()
+        table = indicator_table(spark, folder, name)
+        rows = table.read_newest() if snapshots is None else table.read_snapshots(snapshots)
         # Parse every field now, so that a damaged file cannot fail whoever uses the result.
-        newest.write.format("noop").mode("append").save()
+        rows.write.format("noop").mode("append").save()
     except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
         log.warning("Skipping indicator %s, which cannot be read: %s", name, error)
         return None
-    return newest
+    return rows
 
 
-def run_load(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def run_load(
+    spark: SparkSession, folder: str, snapshots: Collection[Snapshot] | None = None
+) -> dict[str, DataFrame]:
     """Each indicator's own newest snapshot, with its columns plus `date` and `hour`.
 
     A stale indicator therefore shows its age. One that is missing or unreadable is logged and
-    left out, and does not hold back the others.
+    left out, and does not hold back the others. Given `snapshots`, just those are loaded.
     """
-    loaded = run_together(spark, [partial(_load, spark, folder, name) for name in INDICATORS])
+    loads = [partial(_load, spark, folder, name, snapshots) for name in INDICATORS]
+    loaded = run_together(spark, loads)
     return {name: rows for name, rows in zip(INDICATORS, loaded) if rows is not None}

@@ -2,22 +2,29 @@
 
 import logging
 from collections.abc import Collection, Mapping
-from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators.cleaning import with_airline
-from skytally.operators.snapshots import Snapshot
+from skytally.operators.snapshots import Snapshot, date_spans
 from skytally.plans.config import EtlConfig
-from skytally.plans.indicators import INDICATORS, as_readings, compute_indicators, indicator_table
-from skytally.session import cached, run_together
+from skytally.plans.indicators import (
+    INDICATORS,
+    as_readings,
+    compute_indicators_together,
+    indicator_table,
+)
+from skytally.session import run_together
 from skytally.sources.folders import exists, new_folder
 from skytally.sources.landed import landed_table
 from skytally.sources.tables import SnapshotTable, Table
 
 log = logging.getLogger(__name__)
 
+# A long history is computed so many dates at a time, which bounds the size of any one shuffle.
+_DATES_AT_ONCE = 14
+
 
 def store_indicators(
     spark: SparkSession,
@@ -50,24 +57,25 @@ def update_indicators(
 ) -> None:
     """Compute and store the indicators of the given snapshots of `flights`.
 
-    From a columnar table each indicator scans just its own columns; a text table is parsed once
-    for all five. With `require_airline`, flights without an airline are left out of them all.
+    With `require_airline`, flights without an airline are left out of them all.
     """
-    rows = flights.read_snapshots(snapshots)
-    if require_airline:
-        rows = with_airline(rows)
-    with nullcontext() if flights.is_columnar else cached(rows):
-        store_indicators(flights.spark, compute_indicators(rows), folder, snapshots)
+    for span in date_spans(snapshots, _DATES_AT_ONCE) or [[]]:
+        rows = flights.read_snapshots(span)
+        if require_airline:
+            rows = with_airline(rows)
+        store_indicators(flights.spark, compute_indicators_together(rows), folder, span)
 
 
-def run_transform(flights: Table, folder: str, require_airline: bool = False) -> None:
-    """Store the indicators of the newest snapshot."""
+def run_transform(flights: Table, folder: str, require_airline: bool = False) -> list[Snapshot]:
+    """Store the indicators of the newest snapshot, and return that snapshot if there is one."""
     newest = flights.newest()
-    update_indicators(flights, folder, [newest] if newest else [], require_airline)
+    snapshots = [newest] if newest else []
+    update_indicators(flights, folder, snapshots, require_airline)
+    return snapshots
 
 
 def run_backfill(flights: Table, folder: str, require_airline: bool = False) -> None:
-    """Store the indicators of every snapshot, in one batch."""
+    """Store the indicators of every snapshot."""
     update_indicators(flights, folder, flights.snapshots(), require_airline)
 
 

@@ -112,6 +112,22 @@ def test_columns_are_bound_by_name_and_only_listed_ones_must_be_known(spark, out
     assert table.open(spark).read().collect() == [("111.19", "30000", "Europe", "a", DAY, 8)]
 
 
+def test_numbers_are_stored_as_plain_decimals_and_times_in_utc(spark, output):
+    texts = ["0.0005", "-0.0000000125", "350.0", "10000000.0", "123456789.25", "0.0", "NaN", None]
+    feed = [listing(1, "a", latitude=text and float(text)) for text in texts]
+    table = ExtractTable(output, ["latitude", "observed_at"])
+    run_extract(polls(spark, feed, [answer(1, "a")]), table)
+    expected = Counter((text, "2024-02-29 08:00:00Z") for text in texts)
+    assert bag(table.open(spark).read(), *table.columns) == expected
+
+
+def test_a_second_run_returns_only_its_own_snapshot(spark, config):
+    details = [answer(1, "a"), answer(2, "b", destination_airport_timezone_name="Asia/Beeville")]
+    run_etl(polls(spark, [listing(1, "a", at(2))], details), config)
+    readings = as_readings(run_etl(polls(spark, [listing(2, "b", at(4))], details), config))
+    assert values(readings, "hour") == [4, 4, 4]
+
+
 @pytest.mark.parametrize("columns", [[], ["id", "id"], ["id", "wingspan"]])
 def test_a_bad_column_list_is_refused(columns):
     with pytest.raises(ValueError, match="column"):
