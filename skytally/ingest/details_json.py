@@ -14,6 +14,7 @@ from skytally.schemas import (
     DESTINATION_TIMEZONE,
     DETAILS_COLUMNS,
     INT,
+    LANDED,
     LONG,
     ORIGIN,
     ORIGIN_TIMEZONE,
@@ -74,6 +75,20 @@ def parse_answers(lines: DataFrame) -> DataFrame:
     )
 
 
+def as_details(answers: DataFrame) -> DataFrame:
+    """Parsed or loaded answers in the layout of the details, timed by when they landed."""
+    renamed = answers.withColumnsRenamed({"line_id": "response_id", "landed_at": "fetched_at"})
+    return renamed.select(*LANDED["flight_details"].names)
+
+
+def answer_tables(spark: SparkSession, folder: str) -> tuple[DailyTable, DailyTable]:
+    """The tables of the loaded and of the broken answers under `folder`."""
+    return (
+        DailyTable(spark, f"{folder}/loaded_details", _LOADED),
+        DailyTable(spark, f"{folder}/broken_answers", _QUARANTINED),
+    )
+
+
 def load_answers(lines: DataFrame, details: DailyTable, quarantine: DailyTable) -> None:
     """Add usable answers to `details` and the others to `quarantine`, each line at most once."""
     ok = F.col("status") == "ok"
@@ -93,9 +108,7 @@ def load_answers(lines: DataFrame, details: DailyTable, quarantine: DailyTable)
 
 def details_json_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load landed JSON answers as flat details rows, set broken ones aside, and list them all."""
-    output = output or new_folder(spark, "answers")
-    details = DailyTable(spark, f"{output}/loaded_details", _LOADED)
-    quarantine = DailyTable(spark, f"{output}/broken_answers", _QUARANTINED)
+    details, quarantine = answer_tables(spark, output or new_folder(spark, "answers"))
     load_answers(read_table(spark, data_dir, "details_json_lines"), details, quarantine)
     return (
         details.read()

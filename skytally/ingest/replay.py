@@ -1,19 +1,15 @@
 """Retrying the listings that the extract skipped for lack of details."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.ingest.details_json import parse_answers
-from skytally.operators.cleaning import as_text, trim_text
+from skytally.ingest.details_json import as_details, parse_answers
 from skytally.operators.joins import hot_keys, split_lookup
-from skytally.operators.snapshots import snapshots_of
+from skytally.operators.snapshots import during, snapshots_of
 from skytally.plans.config import EtlConfig, ExtractTable
-from skytally.plans.enrich import ACCEPTED, accepted, enrich, rejected
-from skytally.plans.extract import quarantine_table
-from skytally.schemas import AIRLINE, DESTINATION, DISTANCE, LANDED, LISTING, ORIGIN
-from skytally.session import run_together
+from skytally.plans.enrich import ACCEPTED, NO_DETAILS, enrich
+from skytally.plans.extract import choose_polls, extracted_polls, store_polls
+from skytally.schemas import AIRLINE, DESTINATION, DISTANCE, LISTING, ORIGIN
 from skytally.sources.folders import new_folder
 from skytally.sources.landed import Polls, read_polls, read_table
 from skytally.sources.scratch import materialize
@@ -25,33 +21,28 @@ def retry_unanswered(polls: Polls, late_lines: DataFrame, table: ExtractTable) -
     listings = polls.feed.filter(F.isnotnull("id")).select(*needed)
     answered = polls.details.select("id").distinct()
     unanswered = split_lookup(listings, answered, "id", hot_keys(listings, "id"), "left_anti")
-    late_details = (
-        parse_answers(late_lines)
-        .withColumnsRenamed({"line_id": "response_id", "landed_at": "fetched_at"})
-        .select(*LANDED["flight_details"].names)
-    )
+    late_details = as_details(parse_answers(late_lines))
     return enrich(polls._replace(details=late_details), table.columns, unanswered.distinct())
 
 
-def run_replay(polls: Polls, late_lines: DataFrame, table: ExtractTable) -> DataFrame:
+def run_replay(
+    polls: Polls, late_lines: DataFrame, table: ExtractTable, limit: int | None = None
+) -> DataFrame:
     """Move recovered listings from the extract's quarantine to its table; return all retried ones.
 
-    Recovered flights join their snapshot unless it already holds them, and the other retried
-    listings stay in quarantine under their new reason, so a second replay changes nothing.
+    Stored rows do not say which listing they came from. Each poll that a late answer concerns is
+    therefore extracted anew, under the extract's `limit`, with its retried listings in place of the
+    unanswered ones; so is a poll that was never extracted. However often the answers change, a
+    listing then lies once in either the store or the quarantine.
     """
-    spark = polls.feed.sparkSession
     retried = materialize(retry_unanswered(polls, late_lines, table))
-    snapshots = snapshots_of(retried)
-
-    store = table.open(spark)
-    recovered = as_text(trim_text(accepted(retried)), table.columns).select(*store.schema.names)
-    writes = [partial(store.append, recovered.exceptAll(store.read_snapshots(snapshots)))]
-    if table.quarantine_path:
-        quarantine = quarantine_table(spark, table.quarantine_path)
-        not_retried = quarantine.read_snapshots(snapshots).join(retried, "feed_seq", "left_anti")
-        remaining = not_retried.unionByName(rejected(retried))
-        writes.append(partial(quarantine.replace, remaining, snapshots))
-    run_together(spark, writes)
+    answered = F.col("verdict") != NO_DETAILS
+    missing = snapshots_of(retried) - extracted_polls(retried.sparkSession, table)
+    affected = snapshots_of(retried.filter(answered)) | missing
+    enriched = enrich(choose_polls(polls, during("observed_at", affected)), table.columns)
+    not_retried = enriched.filter(answered | F.isnull("id"))
+    anew = not_retried.unionByName(retried.filter(during("observed_at", affected)))
+    store_polls(anew, table, affected, limit)
     return retried
 
 
@@ -64,7 +55,7 @@ def rejected_rows_replay(
     """
     table = EtlConfig.under(output or new_folder(spark, "replay")).flights
     late_lines = read_table(spark, data_dir, "details_json_lines")
-    retried = run_replay(read_polls(spark, data_dir), late_lines, table)
+    retried = run_replay(read_polls(spark, data_dir, output), late_lines, table)
     recovered = F.col("verdict") == ACCEPTED
     return retried.select(
         "feed_seq",

@@ -1,17 +1,27 @@
 """Reruns of the raw loaders, and the replay. All answers are made up for the tests."""
 
-import json
 from collections import Counter
 
 import pytest
 
 from skytally.ingest.csv_files import csv_layout_merge, stored_csv_scan
 from skytally.ingest.details_json import details_json_ingest
-from skytally.ingest.replay import rejected_rows_replay
+from skytally.ingest.replay import rejected_rows_replay, run_replay
 from skytally.plans.config import EtlConfig
-from skytally.plans.extract import extract_job, quarantine_table
+from skytally.plans.extract import extract_job, quarantine_table, run_extract
 from skytally.statements import statement
-from tests.builders import AIRPORTS, answer, at, bag, land, listing, values
+from tests.builders import (
+    AIRPORTS,
+    answer,
+    at,
+    bag,
+    json_line,
+    land,
+    landed,
+    listing,
+    polls,
+    values,
+)
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import odd_tables
 
@@ -40,21 +50,13 @@ def test_broken_answers_are_quarantined_with_their_payload(spark, tmp_path, outp
     assert dict(kept.collect()) == {payloads[1]: "malformed", payloads[2]: "no_id"}
 
 
-def _late_line(line_id, id, destination):
-    ends = {
-        "origin": {"iata": "AAA", "timezone": "Europe/Ayton"},
-        "destination": {"iata": destination, "timezone": "UTC"},
-    }
-    return {"line_id": line_id, "landed_at": at(20), "payload": json.dumps({"id": id, **ends})}
-
-
 def test_replay_moves_recovered_listings_from_quarantine_to_the_store(spark, tmp_path, output):
     ids = ["stored", "marked", "late", "late", "lost", "silent"]
     data_dir = land(
         tmp_path,
         flight_feed=[listing(number, id) for number, id in enumerate(ids)],
         flight_details=[answer(1, "stored"), answer(2, "marked", airline_icao="N/A")],
-        details_json_lines=[_late_line(1, "late", "BBB"), _late_line(2, "lost", "ZZZ")],
+        details_json_lines=[json_line(1, "late"), json_line(2, "lost", destination="ZZZ")],
         airports=AIRPORTS,
     )
     extract_job(spark, data_dir, output)
@@ -66,3 +68,21 @@ def test_replay_moves_recovered_listings_from_quarantine_to_the_store(spark, tmp
         assert bag(quarantine.read(), "id", "reason") == Counter(
             [("marked", "sentinel"), ("lost", "unknown_airport"), ("silent", "no_details")]
         )
+
+
+@pytest.mark.parametrize("columns", [["id", "aircraft_model"], ["aircraft_model"]])
+def test_replays_with_changing_answers_keep_each_listing_once(spark, output, columns):
+    feed = [listing(1, "stored"), listing(2, "late"), listing(3, None)]
+    inputs = polls(spark, feed, [answer(1, "stored", aircraft_model="Same")])
+    table, lines = EtlConfig.under(output, columns).flights, []
+    run_extract(inputs, table)
+    for model, stored, quarantined in [
+        ("Same", ["Same", "Same"], [3]),
+        ("Other", ["Other", "Same"], [3]),
+        ("N/A", ["Same"], [2, 3]),
+    ]:
+        lines.append(json_line(len(lines), "late", aircraft={"model": model}))
+        run_replay(inputs, landed(spark, "details_json_lines", lines), table)
+        assert values(table.open(spark).read(), "aircraft_model") == stored
+        skipped = quarantine_table(spark, table.quarantine_path).read()
+        assert values(skipped, "feed_seq") == quarantined
