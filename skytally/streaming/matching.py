@@ -6,42 +6,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import seconds_between, time_slot
-from skytally.operators.joins import hot_keys, is_hot
+from skytally.operators.joins import lookup
 from skytally.operators.snapshots import shifted, snapshots_of, stamp
 from skytally.schemas import AIRLINE, LISTING, LONG, STRING, TIMESTAMP, snapshot_record
 from skytally.session import run_together
 from skytally.sources.folders import new_folder
 from skytally.sources.landed import landed_table
+from skytally.sources.scratch import materialize
 from skytally.sources.tables import SnapshotTable
 from skytally.streaming.runner import run_stream
 
 # An answer is timely if it is fetched within this long after the listing. At most one hour.
 TIMELY_SECONDS = 15 * 60
-_SALTS_PER_HOT_ID = 32
+# An id's listings in one slot get a salt for each so many pairs that they can form.
+_PAIRS_PER_SALT = 2_000
+# Every salt costs a copy of the answers, and more of them than this many per task gain nothing.
+_SALTS_PER_TASK = 4
 
 _ANSWER = {"response_id": LONG, "fetched_at": TIMESTAMP, AIRLINE: STRING}
 
 
+def _salts(listings: DataFrame, answers: DataFrame) -> DataFrame:
+    """The number of `salts` for each `id` and `slot` that needs several, whichever side is large."""
+    sides = listings.select("id", "slot", F.lit(True).alias("is_listing")).union(
+        answers.select("id", "slot", F.lit(False))
+    )
+    listed, offered = F.count_if("is_listing"), F.count_if(~F.col("is_listing"))
+    wanted = F.ceil(listed / _PAIRS_PER_SALT * F.greatest(offered, F.lit(1)))
+    tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(wanted, listed, F.lit(_SALTS_PER_TASK * tasks)).cast("int")
+    return materialize(sides.groupBy("id", "slot").agg(salts.alias("salts")).filter("salts > 1"))
+
+
 def match_timely(listings: DataFrame, answers: DataFrame) -> DataFrame:
     """Each listing with each of its timely answers, or once with nulls if it has none.
 
-    The join is on id and time slot, so a listing never meets answers from far-off times. The
-    listings of a hot id are salted over several tasks, each of which gets a copy of its answers.
+    The join is on id and time slot, so a listing never meets answers from far-off times. Where that
+    still makes many pairs, the listings are salted over tasks that each get a copy of the answers.
     """
-    salts = F.when(is_hot("id", hot_keys(listings, "id")), _SALTS_PER_HOT_ID).otherwise(1)
     slot = time_slot("fetched_at", TIMELY_SECONDS)
-    offered = (
-        answers.withColumn("slot", F.explode(F.array(slot - 1, slot)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .select(F.col("id").alias("about"), "slot", "salt", *_ANSWER)
-    )
-    timely = (
-        (F.col("id") == F.col("about"))
-        & (time_slot("observed_at", TIMELY_SECONDS) == F.col("slot"))
-        & (F.pmod(F.hash("feed_seq"), salts) == F.col("salt"))
-        & seconds_between("observed_at", "fetched_at").between(0, TIMELY_SECONDS)
+    answers = answers.filter(F.isnotnull("id")).select("id", *_ANSWER)
+    answers = answers.withColumn("slot", F.explode(F.array(slot - 1, slot)))
+    listings = listings.withColumn("slot", time_slot("observed_at", TIMELY_SECONDS))
+    crowded, salts = _salts(listings, answers), F.coalesce("salts", F.lit(1))
+
+    # A listing without an id matches nothing, and can go to any task.
+    spread = F.hash("feed_seq")
+    salt = F.when(F.isnull("id"), spread).otherwise(F.pmod(spread, salts))
+    asked = lookup(listings, crowded, ["id", "slot"]).withColumn("salt", salt).drop("salts")
+    offered = lookup(answers, crowded, ["id", "slot"]).select(
+        F.col("id").alias("about"),
+        F.col("slot").alias("for_slot"),
+        F.explode(F.sequence(F.lit(0), salts - 1)).alias("for_salt"),
+        *_ANSWER,
     )
-    return listings.join(offered, timely, "left").drop("about", "slot", "salt")
+    keys, offered_keys = ("id", "slot", "salt"), ("about", "for_slot", "for_salt")
+    if not crowded.isEmpty():
+        # Few bytes can make many pairs, so Spark must neither merge these tasks nor broadcast.
+        tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        asked = asked.repartition(tasks, *keys)
+        offered = offered.repartition(tasks, *offered_keys).hint("merge")
+    timely = seconds_between("observed_at", "fetched_at").between(0, TIMELY_SECONDS)
+    equal = [F.col(key) == F.col(other) for key, other in zip(keys, offered_keys)]
+    return asked.join(offered, [*equal, timely], "left").drop("slot", "salt", *offered_keys)
 
 
 def interleave(feed: DataFrame, details: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import lookup
+from skytally.operators.snapshots import Snapshot, between_hours
 from skytally.plans.enrich import accepted, enrich
+from skytally.plans.extract import choose_polls
 from skytally.plans.indicators import airline_with_most_flights, longest_flight
 from skytally.reports.airlines import top_models_per_airline
 from skytally.schemas import STRING, snapshot_record
 from skytally.sources.landed import read_polls
+from skytally.sources.scratch import materialize_together
 from skytally.sources.tables import SnapshotTable, Table
 from skytally.streaming.matching import match_timely
 from skytally.streaming.runner import run_stream
@@ -62,6 +65,13 @@ def test_required_columns_are_filtered_in_the_scan(spark, small_dir, plan_of):
     assert re.search(r"PushedFilters: .*Not\(In\(aircraft_model", plan)
 
 
+def test_a_range_of_polls_reaches_the_scan_of_the_feed(spark, small_dir, plan_of):
+    poll = Snapshot(DAY, 8)
+    chosen = choose_polls(read_polls(spark, small_dir), between_hours("observed_at", poll, poll))
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(observed_at.*LessThan\(observed_at"
+    assert re.search(pushed, plan_of(enrich(chosen)))
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 1, Partial" in plan_of(longest_flight(spark, small_dir))
     capped = accepted(enrich(read_polls(spark, small_dir)), 100)
@@ -94,6 +104,15 @@ def test_matching_salts_a_hot_flight(spark, skewed, settings):
     assert dict(matches.groupBy("response_id").count().collect())[1] == ROWS // 3
 
 
+def test_matching_spreads_a_flight_with_few_listings_and_many_answers(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    same = {"id": F.lit("hot"), "observed_at": F.lit(at(8)), "airline_icao": F.lit("ALP")}
+    listings = spark.range(200).toDF("feed_seq").withColumns(same).drop("airline_icao")
+    answers = spark.range(ROWS // 200).toDF("response_id").withColumns(same)
+    stored = materialize_together(listings, answers.withColumnRenamed("observed_at", "fetched_at"))
+    assert largest_task_share(match_timely(*stored)) < 0.15
+
+
 def test_a_large_snapshot_is_written_by_many_tasks(spark, skewed, output):
     table = SnapshotTable(spark, output, snapshot_record(id=STRING), "csv")
     table.replace(skewed.withColumns({"date": F.lit(DAY), "hour": F.lit(8)}))
