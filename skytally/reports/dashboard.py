@@ -1,29 +1,111 @@
-"""The table behind the dashboard."""
+"""The tables behind the dashboard. They hold a few rows per snapshot, and outlive the flights."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.plans.indicators import as_readings, compute_indicators
+from skytally.operators.cleaning import trim_text
+from skytally.operators.snapshots import Snapshot, in_snapshots
+from skytally.plans.config import EtlConfig
+from skytally.plans.indicators import INDICATORS, as_readings, compute_indicators_together
+from skytally.plans.transform import read_indicators, store_indicators, stored_indicators
 from skytally.schemas import SNAPSHOT
 from skytally.sources.folders import new_folder
-from skytally.sources.landed import read_flights
-from skytally.sources.tables import DailyTable
+from skytally.sources.landed import landed_table
+from skytally.sources.tables import DailyTable, Table
+
+_SERIES = ("indicator", "continent")
 
 
 def with_previous_reading(readings: DataFrame) -> DataFrame:
     """Add to each reading the label and value of the one before it in the same series."""
-    series = Window.partitionBy("indicator", "continent").orderBy(*SNAPSHOT)
+    series = Window.partitionBy(*_SERIES).orderBy(*SNAPSHOT)
     return readings.withColumns(
         {f"previous_{name}": F.lag(name).over(series) for name in ("label", "value")}
     )
 
 
+def daily_digest(readings: DataFrame) -> DataFrame:
+    """Per date and series: the range and mean of its values, its usual label and its last reading.
+
+    The usual label is the one with the most readings, and of several the smallest.
+    """
+    label_readings = F.count("label").over(Window.partitionBy("date", *_SERIES, "label"))
+    return (
+        readings.withColumn("label_readings", label_readings)
+        .groupBy("date", *_SERIES)
+        .agg(
+            F.count("*").alias("readings"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
+            F.min_by("label", F.struct(-F.col("label_readings"), "label")).alias("usual_label"),
+            F.max("label_readings").alias("usual_readings"),
+            F.max("hour").alias("last_hour"),
+            F.max_by("label", "hour").alias("last_label"),
+            F.max_by("value", "hour").alias("last_value"),
+        )
+    )
+
+
+def update_trends(readings: DataFrame, snapshots: set[Snapshot], output: str) -> DataFrame:
+    """Put the `readings` in place of the trend table's `snapshots`, and return that table.
+
+    Readings of other snapshots stay, and still count as the previous ones.
+    """
+    schema = with_previous_reading(readings).schema
+    table = DailyTable(readings.sparkSession, f"{output}/indicator_trends", schema)
+    table.create()
+    others = table.read().filter(~in_snapshots(snapshots)).select(*readings.columns)
+    table.replace(with_previous_reading(others.union(readings)))
+    return table.read().select(*schema.names)
+
+
+def update_digest(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Digest the days of the indicators stored under `folder`, keep other days, and return all."""
+    digest = daily_digest(as_readings(read_indicators(spark, folder)))
+    table = DailyTable(spark, f"{output}/daily_digest", digest.schema)
+    table.replace(digest)
+    return table.read().select(*digest.columns)
+
+
+def _stored_snapshots(spark: SparkSession, folder: str) -> set[Snapshot]:
+    return set().union(*(table.snapshots() for table in stored_indicators(spark, folder).values()))
+
+
+def run_dashboard(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Update both tables from the indicators stored under `folder` alone; return the digest."""
+    readings = as_readings(read_indicators(spark, folder))
+    update_trends(readings, _stored_snapshots(spark, folder), output)
+    return update_digest(spark, folder, output)
+
+
+def _readings_of(flights: Table, folder: str) -> tuple[DataFrame, set[Snapshot]]:
+    """Stored readings where `folder` has them, computed ones elsewhere, and their snapshots."""
+    stored = read_indicators(flights.spark, folder)
+    known = _stored_snapshots(flights.spark, folder) if len(stored) == len(INDICATORS) else set()
+    lacking = flights.snapshots() - known
+    readings = as_readings(compute_indicators_together(flights.read_snapshots(lacking)))
+    return (readings.union(as_readings(stored)) if known else readings), known | lacking
+
+
 def dashboard_indicator_trends(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store and return every indicator over time, beside its previous reading."""
+    """Store and return every indicator over time, beside its previous reading.
+
+    If the data folder is a store, its indicators are used and those snapshots' flights not read.
+    """
+    folder = EtlConfig.under(data_dir).transform_output
+    readings, snapshots = _readings_of(landed_table(spark, data_dir, "flight"), folder)
+    return update_trends(readings, snapshots, output or new_folder(spark, "dashboard"))
+
+
+def dashboard_daily_digest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the indicators, and from those alone give each day's range, usual leader and close."""
     output = output or new_folder(spark, "dashboard")
-    trends = with_previous_reading(as_readings(compute_indicators(read_flights(spark, data_dir))))
-    table = DailyTable(spark, f"{output}/indicator_trends", trends.schema)
-    table.replace(trends)
-    return table.read().select(*trends.columns)
+    flights, folder = landed_table(spark, data_dir, "flight"), EtlConfig.under(output).load_input
+    indicators = compute_indicators_together(trim_text(flights.read()))
+    store_indicators(spark, indicators, folder, flights.snapshots())
+    return update_digest(spark, folder, output)
