@@ -10,20 +10,26 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from skytally.catalog import all_queries, summary
+from skytally.maintenance.repair import repair_store
 from skytally.maintenance.retention import purge
+from skytally.operators.snapshots import Snapshot, snapshots_of
 from skytally.plans.config import EtlConfig, read_config
 from skytally.plans.etl import run_etl
 from skytally.plans.extract import run_extract
 from skytally.plans.load import run_load
+from skytally.plans.metastore import catalog_inventory, sync_catalog
+from skytally.plans.schedule import run_scheduled_extract
 from skytally.plans.transform import read_indicators, run_backfill, run_transform, stored_indicators
 from skytally.plans.views import register_views, run_query
+from skytally.reports.dashboard import run_dashboard
 from skytally.session import build_session
-from skytally.sources.landed import Polls, read_polls
+from skytally.sources.landed import Polls, read_airports, read_arrivals, read_polls
 from skytally.sources.tables import SnapshotTable
 from skytally.streaming.refresh import refresh_indicators
 
 Arguments = argparse.Namespace
 
+_HOUR = "YYYY-MM-DDTHH"
 _OPTIONS = {
     "name": {"help": "a name that the list command shows"},
     "statement": {"help": "a query over the views `flight` and those of the indicators"},
@@ -31,9 +37,13 @@ _OPTIONS = {
     "--store": {"required": True, "help": "folder of the stored flights and indicators"},
     "--config": {"help": "JSON file of columns and paths; relative paths start at --store"},
     "--limit": {"type": int, "help": "store at most this many flights of each poll"},
+    "--first": {"type": Snapshot.named, "metavar": _HOUR, "help": "first poll to take, in UTC"},
+    "--last": {"type": Snapshot.named, "metavar": _HOUR, "help": "last poll to take, in UTC"},
+    "--polls": {"type": Snapshot.named, "metavar": _HOUR, "nargs": "+", "help": "polls to take"},
+    "--database": {"default": "skytally", "help": "catalog database for the tables"},
     "--require-airline": {"action": "store_true", "help": "ignore flights without an airline"},
     "--every": {"help": 'keep running and look for new files this often, such as "5 minutes"'},
-    "--target": {"required": True, "help": "folder for the tables that are left"},
+    "--target": {"help": "store for the tables that are left; by default the same store"},
     "--days": {"type": int, "default": 3, "help": "calendar dates to keep"},
     "--as-of": {"type": date.fromisoformat, "help": "last date to keep; by default the newest"},
     "--output": {"help": "folder for the tables that the query stores"},
@@ -49,7 +59,7 @@ def _config(arguments: Arguments) -> EtlConfig:
 
 
 def _polls(arguments: Arguments) -> Polls:
-    return read_polls(build_session(), arguments.data)
+    return read_polls(build_session(), arguments.data, arguments.store)
 
 
 def _stored(arguments: Arguments) -> tuple[SnapshotTable, str]:
@@ -78,9 +88,15 @@ def _etl(arguments: Arguments) -> None:
 
 
 def _extract(arguments: Arguments) -> None:
-    """Store the landed polls as snapshots."""
+    """Store all landed polls, or a range of them, as snapshots."""
     for table in _config(arguments).tables:
-        run_extract(_polls(arguments), table, arguments.limit)
+        run_extract(_polls(arguments), table, arguments.limit, arguments.first, arguments.last)
+
+
+def _poll(arguments: Arguments) -> None:
+    """Update the stored details and airports, and extract the polls that are new."""
+    arrivals, tables = read_arrivals(build_session(), arguments.data), _config(arguments).tables
+    run_scheduled_extract(arrivals, arguments.store, tables, arguments.polls, arguments.limit)
 
 
 def _transform(arguments: Arguments) -> None:
@@ -110,10 +126,38 @@ def _refresh(arguments: Arguments) -> None:
 
 
 def _purge(arguments: Arguments) -> None:
-    """Copy the last days of the flights and indicators to new tables."""
+    """Cut the flights and indicators down to their last days."""
+    flights, folder = _stored(arguments)
+    target = _config(Arguments(config=arguments.config, store=arguments.target or arguments.store))
+    tables = {target.transform_input: flights}
+    for name, table in stored_indicators(flights.spark, folder).items():
+        tables[f"{target.transform_output}/{name}"] = table
+    for path, table in tables.items():
+        print(purge(table, path, arguments.days, arguments.as_of).path)
+
+
+def _repair(arguments: Arguments) -> None:
+    """Correct stored continents and distances from the airports, and restate the indicators."""
     flights, folder = _stored(arguments)
-    for name, table in {"flight": flights, **stored_indicators(flights.spark, folder)}.items():
-        print(purge(table, f"{arguments.target}/{name}", arguments.days, arguments.as_of).path)
+    airports = read_airports(flights.spark, arguments.data, arguments.store)
+    print(f"Repaired {len(snapshots_of(repair_store(flights, airports, folder)))} snapshots")
+
+
+def _dashboard(arguments: Arguments) -> None:
+    """Update the dashboard's tables from the stored indicators, and show the daily digest."""
+    digest = run_dashboard(build_session(), _config(arguments).load_input, arguments.store)
+    _deliver(digest, arguments)
+
+
+def _register(arguments: Arguments) -> None:
+    """Register the stored flights and indicators in the catalog, or update them there."""
+    sync_catalog(build_session(), _config(arguments), arguments.database)
+
+
+def _inventory(arguments: Arguments) -> None:
+    """Register the tables, and show the rows that SQL finds in each of their snapshots."""
+    _register(arguments)
+    _deliver(catalog_inventory(build_session(), arguments.database), arguments)
 
 
 def _sql(arguments: Arguments) -> None:
@@ -145,12 +189,17 @@ _STORE = ("--store", "--config")
 _POLLS = ("--data", "--limit")
 _COMMANDS: dict[str, tuple[Callable[[Arguments], None], Sequence[str]]] = {
     "etl": (_etl, [*_POLLS, *_STORE, "--require-airline", "--rows"]),
-    "extract": (_extract, [*_POLLS, *_STORE]),
+    "extract": (_extract, [*_POLLS, *_STORE, "--first", "--last"]),
+    "poll": (_poll, [*_POLLS, *_STORE, "--polls"]),
     "transform": (_transform, [*_STORE, "--require-airline"]),
     "load": (_load, [*_STORE, "--rows"]),
     "backfill": (_backfill, [*_STORE, "--require-airline"]),
     "refresh": (_refresh, [*_STORE, "--require-airline", "--every"]),
     "purge": (_purge, [*_STORE, "--target", "--days", "--as-of"]),
+    "repair": (_repair, ["--data", *_STORE]),
+    "dashboard": (_dashboard, [*_STORE, "--save", "--rows"]),
+    "register": (_register, [*_STORE, "--database"]),
+    "inventory": (_inventory, [*_STORE, "--database", "--save", "--rows"]),
     "sql": (_sql, ["statement", *_STORE, "--save", "--rows"]),
     "query": (_query, ["name", "--data", "--output", "--every", "--save", "--rows"]),
     "list": (_list, []),

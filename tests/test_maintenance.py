@@ -5,8 +5,8 @@ from dataclasses import replace
 import pytest
 
 from skytally.maintenance.airports import upsert_airports
+from skytally.maintenance.batches import merge_backlog
 from skytally.maintenance.compaction import (
-    COMPACTED,
     CompactionError,
     compact,
     history_compaction,
@@ -14,20 +14,26 @@ from skytally.maintenance.compaction import (
 )
 from skytally.maintenance.details import current_details_table, upsert_details
 from skytally.maintenance.register import read_register, register_table, upsert_register
+from skytally.maintenance.repair import repair_flights, repair_store
 from skytally.maintenance.retention import purge
+from skytally.plans.config import EtlConfig
 from skytally.plans.indicators import compute_indicators, indicator_table
+from skytally.schemas import COMPACTED, COMPUTED, DISTANCE
 from skytally.sources.tables import SnapshotTable
 from skytally.sources.versioned import current_version_folder
 from skytally.statements import statement
 from tests.builders import (
     AIRPORTS,
+    airport,
     airport_lookup,
+    answer,
     at,
     bag,
     data_files,
     day,
     flight,
     landed,
+    leg,
     values,
 )
 from tests.comparison import assert_matches_sql
@@ -52,6 +58,25 @@ def test_register_ignores_the_order_and_repetition_of_batches(spark, odd_dir, ou
     assert_matches_sql(stored, statement("flight_register_upsert"), odd_dir)
 
 
+def test_a_resumed_backlog_skips_finished_batches_but_not_late_rows(spark, output):
+    answers, merged = [answer(number, "a", at(24 * number)) for number in range(3)], []
+
+    def work_off(stop_at: int | None = None) -> None:
+        def merge(batch):
+            if len(merged) == stop_at:
+                raise RuntimeError("stopped")
+            merged.append(values(batch, "response_id"))
+
+        merge_backlog(landed(spark, "flight_details", answers), merge, output, 3, "fetched_at")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        work_off(stop_at=2)
+    work_off()
+    answers.append(answer(9, "a", at(24, minutes=59)))
+    work_off()
+    assert merged == [[0], [1], [2], [1, 9]]
+
+
 def test_repeated_and_late_lookups_change_no_airport(spark, output):
     def merge(*lookups):
         batch = landed(spark, "airport_lookups", list(lookups))
@@ -92,3 +117,45 @@ def test_purge_works_on_indicators_and_leaves_its_source_alone(spark, tmp_path,
     assert values(earlier.read(), "id") == [" 0", " 1"]
     assert current_version_folder(spark, output) == earlier.path
     assert data_files(table.path) == before
+
+
+def test_repairs_worked_out_by_hand(spark):
+    airports = [
+        airport("AAA", longitude=1.0, timezone_name="Asia/Ayton"),
+        airport("BBB", longitude=2.0, timezone_name="N/A"),
+        airport("NUL", timezone_name="UTC"),
+    ]
+    cases = [
+        (leg("sound", "AAA", "BBB", km="121.1", continent="Asia"), ("Asia", "Asia", "121.1", 0, 0)),
+        (leg("far", "AAA", "BBB", km="121.2", continent="N"), ("Asia", None, "111.19", 1, 1)),
+        (leg("unread", "BBB", "BBB", km="1,5", continent="N/A"), ("N/A", "N/A", "0.0", 0, 1)),
+        (leg("unplaced", "NUL", "BBB", km="1,5", continent=None), ("UTC", None, "1,5", 1, 0)),
+        (leg("unknown", "aaa", None, km=None, continent=None), (None, None, None, 0, 0)),
+    ]
+    flights = landed(spark, "flight", [row for row, _ in cases])
+    found = repair_flights(flights, landed(spark, "airports", airports))
+    expected = {(row["id"], *repaired): 1 for row, repaired in cases}
+    assert bag(found, "id", *COMPUTED, "continent_repaired", "distance_repaired") == expected
+
+
+def test_a_repair_survives_a_stop_and_touches_only_faulty_snapshots(spark, output, monkeypatch):
+    config = EtlConfig.under(output)
+    store, folder = config.flights.open(spark), config.transform_output
+    store.replace(landed(spark, "flight", [flight("sound", hour=2), flight("miles", "69.1")]))
+    sound_files = {name for name in data_files(store.path) if "hour=02" in name}
+    airports = landed(spark, "airports", [airport("AAA", 1.0), airport("BBB", 2.0)])
+    replace_rows = SnapshotTable.replace
+
+    def stop_before_the_flights(table, *arguments):
+        if table == store:
+            raise RuntimeError("stopped")
+        replace_rows(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(SnapshotTable, "replace", stop_before_the_flights)
+        repair_store(store, airports, folder)
+    assert values(repair_store(store, airports, folder), "id") == ["miles"]
+    assert repair_store(store, airports, folder).isEmpty()
+    assert values(store.read(), DISTANCE) == ["111.19", "111.19"]
+    assert values(indicator_table(spark, folder, "longest_flight").read(), DISTANCE) == [111.19]
+    assert sound_files <= data_files(store.path)
