@@ -58,13 +58,12 @@ def _longest_rule(rules: Sequence[Rule]) -> dict[str, Column]:
 
 
 def _characters(urls: DataFrame, order: int) -> DataFrame:
-    """A row for each `symbol` of each URL and for its end, with the `history` that precedes it."""
+    """In place of each `url`, a row for every `symbol` and its end, with the `history` before."""
     framed = F.concat(F.lit(_START * order), F.lower("url"), F.lit(_END))
     grams = F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
     gram = F.col("gram")
-    return urls.withColumn("gram", F.explode_outer(grams)).withColumns(
-        {"history": gram.substr(1, order), "symbol": gram.substr(order + 1, 1)}
-    )
+    parts = {"history": gram.substr(1, order), "symbol": gram.substr(order + 1, 1)}
+    return urls.withColumn("gram", F.explode_outer(grams)).withColumns(parts).drop("url", "gram")
 
 
 def _context(length: int) -> Column:
@@ -87,19 +86,20 @@ def fit_models(examples: DataFrame, order: int, min_count: int, max_grams: int)
         .agg(*(F.sum(verdict).alias(verdict) for verdict in VERDICTS))
     )
     seen = F.col(ALLOW) + F.col(BLOCK)
-    ranked = grams.filter(seen >= min_count).orderBy(-seen, F.length("context"), "context", "symbol")
     followers = F.map_from_entries(F.collect_list(F.struct("symbol", F.struct(*VERDICTS))))
     totals = F.struct(*(F.sum(verdict).alias(verdict) for verdict in VERDICTS))
     kinds = F.struct(*(F.count_if(F.col(verdict) > 0).alias(verdict) for verdict in VERDICTS))
     return (
-        ranked.limit(max_grams)
+        grams.filter(seen >= min_count)
+        .orderBy(-seen, F.length("context"), "context", "symbol")
+        .limit(max_grams)
         .groupBy("context")
         .agg(followers.alias("followers"), totals.alias("totals"), kinds.alias("kinds"))
     )
 
 
 def score_urls(urls: DataFrame, models: DataFrame, order: int) -> DataFrame:
-    """Add to distinct rows the `score` of their `url`, which is positive if it looks accepted.
+    """Replace each `url` by its `score`, positive if it looks accepted. Other columns are its key.
 
     Each context's counts are blended with the estimate of the next shorter one, by Witten and
     Bell's rule. `models` comes from `fit_models`, whose bound makes it safe to broadcast.
@@ -119,7 +119,7 @@ def score_urls(urls: DataFrame, models: DataFrame, order: int) -> DataFrame:
     for length in range(order + 1):
         symbols = annotate(symbols, F.broadcast(models), {"context": _context(length)}, blend)
     evidence = F.log(F.col(ALLOW) / F.col(BLOCK))
-    return symbols.groupBy(*urls.columns).agg(F.avg(evidence).alias("score"))
+    return symbols.groupBy(*urls.drop("url").columns).agg(F.avg(evidence).alias("score"))
 
 
 def _block_probability(held_out: DataFrame) -> Column:
@@ -152,11 +152,12 @@ def judge_urls(
     """
     if any(rule.verdict not in VERDICTS for rule in rules):
         raise ValueError(f"A rule's verdict is one of {VERDICTS}")
-    url = or_empty("url")
+    # The rows of a URL's characters carry only its digest, so a long one costs linear time.
+    url, key = or_empty("url"), F.unhex(F.sha2(or_empty("url"), 256))
     ruled = pages.withColumns(_host_and_path(url)).withColumns(_longest_rule(rules))
-    labelled, held_out = F.isnotnull("verdict"), F.pmod(F.xxhash64("url"), F.lit(_FOLDS)) == 0
+    labelled, held_out = F.isnotnull("verdict"), F.pmod(F.xxhash64("key"), F.lit(_FOLDS)) == 0
     with interim_steps(pages.sparkSession) as store:
-        urls = store(ruled.select(url.alias("url"), "verdict").distinct())
+        urls = store(ruled.select(url.alias("url"), "verdict").distinct().withColumn("key", key))
         models = store(fit_models(urls.filter(labelled & ~held_out), order, min_count, max_grams))
         scored = keep(score_urls(urls, models, order))
     probability = _block_probability(scored.filter(labelled & held_out))
@@ -169,7 +170,7 @@ def judge_urls(
             "verdict": F.coalesce("verdict", learned),
         }
 
-    return annotate(ruled, scored.withColumn("probability", probability), {"url": url}, verdicts)
+    return annotate(ruled, scored.withColumn("probability", probability), {"key": key}, verdicts)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

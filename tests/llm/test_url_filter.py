@@ -10,7 +10,14 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from skytally.llm.url_filter import SITE_RULES, Rule, fit_models, judge_urls, score_urls, url_verdicts
+from skytally.llm.url_filter import (
+    SITE_RULES,
+    Rule,
+    fit_models,
+    judge_urls,
+    score_urls,
+    url_verdicts,
+)
 from tests.builders import frame
 from tests.llm.corpora import results, with_clashes
 
@@ -36,7 +43,7 @@ def test_the_longest_fitting_rule_decides(spark):
         ("https://example.net/EN/", "example.net", "/EN/", "net/"),
         ("https://example.com:80/de/", "example.com:80", "/de/", None),
         ("a://É.org/fr/\n://b.net/", "É.org", "/fr/\n://b.net/", "org/fr/"),
-        (f"a://example.com/de/?{'x' * 50_000}", "example.com", "/de/", "example.com/de/"),
+        (f"a://example.com/de/?{'x' * 300_000}", "example.com", "/de/", "example.com/de/"),
     ]
     found = judged(spark, [case[0] for case in cases], SITE_RULES)
     assert [(row["url"], row["host"], row["path"], row["rule"]) for row in found] == cases
@@ -47,7 +54,10 @@ def test_the_longest_fitting_rule_decides(spark):
 
 def test_unruled_urls_get_the_verdict_of_those_they_resemble(spark):
     draw = random.Random(0)
-    parts = {"allow": "wiki docs news guide maps".split(), "block": "casino bet win4u xx pill".split()}
+    parts = {
+        "allow": ["wiki", "docs", "news", "guide", "maps"],
+        "block": ["casino", "bet", "win4u", "xx", "pill"],
+    }
 
     def made_up(verdict: str, domain: str) -> str:
         name, page = ("-".join(draw.choices(parts[verdict], k=2)) for _ in range(2))
@@ -87,7 +97,7 @@ def test_scores_are_those_of_interpolated_counts(spark):
 
     urls = ["ab", "cbz", ""]
     models = fit_models(frame(spark, "url string, verdict string", examples), 2, 1, 1000)
-    found = score_urls(frame(spark, "url string", [(url,) for url in urls]), models, 2)
+    found = score_urls(frame(spark, "key string, url string", list(zip(urls, urls))), models, 2)
     assert dict(map(tuple, found.collect())) == pytest.approx({url: score(url) for url in urls})
 
 
