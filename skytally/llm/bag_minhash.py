@@ -17,7 +17,7 @@ from skytally.llm.units import Words
 
 _ROW_BITS = (SLICE_ROWS - 1).bit_length()
 _ELEMENT_BITS = 64 - _ROW_BITS
-# A point's 64 random bits give its time (32), its step in a range of weights (16) and its slot (16).
+# A point's random bits give its time (32), its step in a range of weights (16) and its slot (16).
 _STEPS = 1 << 16
 
 

@@ -1,8 +1,8 @@
-"""One shard's hierarchical navigable small-world graph (Malkov and Yashunin, 2016), by inner product.
+"""One shard's hierarchical navigable small-world graph (Malkov and Yashunin, 2016).
 
-Nodes are numbered from the highest level down, so a layer is a prefix of them and node 0 is the
-entry. All links lie in one flat array: each node has `2 * degree` slots for the bottom layer and
-then `degree` for every layer above, with -1 in those that it does not use.
+Nearness is the inner product. Nodes are numbered from the highest level down, so a layer is a
+prefix of them and node 0 is the entry. All links lie in one flat array: each node has `2 * degree`
+slots for the bottom layer and then `degree` for every layer above, with -1 in the unused ones.
 """
 
 from typing import NamedTuple
@@ -53,7 +53,7 @@ def _select(vectors: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarr
 def _build_layer(vectors: np.ndarray, slots: int, breadth: int) -> np.ndarray:
     """Insert the nodes in order, link each to earlier ones and back, and prune to `slots` links.
 
-    The nearest earlier nodes come from a matrix product, which within a shard is faster than a walk.
+    The nearest earlier nodes come from a matrix product, which within a shard beats a walk.
     """
     count = len(vectors)
     earlier = np.full((count, breadth), _NONE)
@@ -77,7 +77,7 @@ def _build_layer(vectors: np.ndarray, slots: int, breadth: int) -> np.ndarray:
 
 
 def draw_levels(count: int, degree: int, random: np.random.Generator) -> np.ndarray:
-    """The levels of `count` nodes, descending. Each layer holds one in `degree` of the one below."""
+    """Descending levels for `count` nodes. A layer holds one in `degree` of the one below."""
     return np.sort(random.geometric(1 - 1 / degree, count) - 1)[::-1]
 
 
@@ -129,7 +129,7 @@ class Graph(NamedTuple):
             active = active[kept[1].max(axis=1) > -np.inf]
 
     def search(self, queries: np.ndarray, count: int, breadth: int) -> np.ndarray:
-        """The `count` nearest nodes that a beam of `breadth` finds for each query, padded with -1."""
+        """Each query's `count` nearest nodes, as a beam of `breadth` finds them, padded with -1."""
         top = int(self.offsets[1] - self.offsets[0]) // self.degree - 2
         breadth, nearest = max(breadth, count), np.empty((len(queries), count), np.int32)
         for block in _row_blocks(len(queries), 2 * self.degree * queries.shape[1] + breadth):

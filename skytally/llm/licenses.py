@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skytally.llm.arrays import lists, run_starts, text_slices
 from skytally.llm.columns import annotate, identity, named, or_empty, spare_name
 from skytally.llm.license_texts import PHRASES, TEMPLATES
-from skytally.llm.runtime import Batches, map_batches
+from skytally.llm.runtime import Batches, column_function, map_batches
 from skytally.llm.tables import read_documents
 from skytally.llm.units import Words
 
@@ -72,7 +72,9 @@ def _rarest_first(texts: DataFrame, vocabulary: list[bytes]) -> list[bytes]:
     return sorted(vocabulary, key=totals.__getitem__)
 
 
-def _list_blocks(vocabulary: list[bytes], least_needed: dict[int, int], batches: Batches) -> Batches:
+def _list_blocks(
+    vocabulary: list[bytes], least_needed: dict[int, int], batches: Batches
+) -> Batches:
     """Each block's sorted set of template words, unless it is too small for every template."""
     for texts in text_slices(batches):
         terms = _Terms(texts["text"])
@@ -163,12 +165,12 @@ def _phrase_places(phrases: list[tuple[str, list[bytes]]], texts: pa.Array) -> p
 def _find_phrases(text: Column, phrases: Labelled) -> Column:
     tokenised = _tokenised(phrases)
 
-    @F.arrow_udf("n_words long, starts array<long>, labels array<string>")
     def find_phrases(texts: pa.Array) -> pa.Array:
         slices = text_slices([pa.record_batch({"text": texts})])
         return pa.concat_arrays([_phrase_places(tokenised, rows["text"]) for rows in slices])
 
-    return find_phrases(text)
+    kind = "n_words long, starts array<long>, labels array<string>"
+    return column_function(find_phrases, kind)(text)
 
 
 def scan_licenses(

@@ -64,10 +64,11 @@ def _round_cell(lots: pa.Table) -> pa.Table:
 
 
 class Mixer:
-    """Counts the words of `documents` by the columns `by`, once, and then mixes them to any targets.
+    """Counts the words of `documents` by the columns `by`, once, and mixes them to any targets.
 
-    `size` replaces the number of words in `text` as the measure, for instance by a token count; null
-    is 0. Null is a value like any other in `by`. Repeated rows each count, and get equal results.
+    `size` replaces the number of words in `text` as the measure, for instance by a token count. A
+    null size or text counts as 0, and null is a value like any other in `by`. Repeated rows each
+    count, and get equal results.
     """
 
     def __init__(
@@ -101,7 +102,8 @@ class Mixer:
 
         for column, amounts in targets.items():
             group = self._groups[column]
-            schema = StructType().add("value", cells.schema[group].dataType).add("number", "integer")
+            kind = cells.schema[group].dataType
+            schema = StructType().add("value", kind).add("number", "integer")
             numbered = spark.createDataFrame([(value, next(numbers)) for value in amounts], schema)
             cells = annotate(cells, F.broadcast(numbered), {"value": F.col(group)}, add_constraint)
         return keep(cells.hint("rebalance"))

@@ -29,7 +29,8 @@ def _sign(shingle: int, bands: int, rows: int, batches: Batches) -> Batches:
         bags = Bags(texts["text"], shingle)
         keys = band_keys(signatures(bags, bands * rows), bands).ravel()
         signed = texts.drop_columns("text").append_column("digest", pa.array(bags.digests()))
-        yield signed.append_column("buckets", lists(keys, np.arange(len(keys)) // bands, len(texts)))
+        buckets = lists(keys, np.arange(len(keys)) // bands, len(texts))
+        yield signed.append_column("buckets", buckets)
 
 
 def _verify(shingle: int, threshold: float, batches: Batches) -> Batches:
@@ -54,7 +55,7 @@ def _followers(bags: DataFrame, store: Store) -> DataFrame:
     """Each `node` of each shared `bucket`, with the `leader` that it is to be verified against.
 
     The leader is the member with the most company over all bands. In a family of edited copies
-    that is the one nearest to the original, which resembles the others more than they do each other.
+    that is the one nearest to the original, which the others resemble more than each other.
     """
     banded = bags.select("node", F.explode("buckets").alias("bucket"))
     shared = store(banded.groupBy("bucket").count().filter(F.col("count") > 1))
@@ -164,7 +165,8 @@ def classify_near_duplicates(
         )
         grouped = _group_bags(bags, texts, shingle, threshold, store)
         grouped = store(grouped.select("digest", "first", "group"))
-        heads = lookup(grouped, grouped.groupBy("group").agg(F.min("first").alias("head")), ["group"])
+        firsts = grouped.groupBy("group").agg(F.min("first").alias("head"))
+        heads = lookup(grouped, firsts, ["group"])
         headed = signed.join(heads, "digest").filter(document != F.col("head"))
         duplicates = keep(headed.select("doc", "tag", F.col("head.doc").alias("head")).distinct())
 

@@ -105,9 +105,9 @@ def search_index(
 ) -> DataFrame:
     """For each usable query, the `k` nearest rows found: `query_id`, `rank`, `vec_id` and `score`.
 
-    Scores are exact inner products in double precision, and ties go to the smaller id. A query meets
-    only vectors of its own length, and never a row with its own id. Of queries that share an id, the
-    one with the smallest vector is used. A larger `breadth` buys recall with time.
+    Scores are exact inner products in double precision, and ties go to the smaller id. A query
+    meets only vectors of its own length, and never a row with its own id. Of queries that share an
+    id, the one with the smallest vector is used. A larger `breadth` buys recall with time.
     """
     prepare_workers(index.sparkSession)
     smallest = F.min(F.struct("vector", "dimensions")).alias("query")

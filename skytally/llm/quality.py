@@ -55,8 +55,8 @@ def _words_in_repeated_triples(words: Column) -> Column:
 def text_measures(text: Column, min_words: int = 50, max_repeat_percent: int = 50) -> Column:
     """A struct of the `MEASURES` of a text that is not null, in time n log n of its words.
 
-    `n_dup_lines` counts lines with a word that equal an earlier line, and `n_repeat_words` the words
-    inside any three-word window that occurs twice. A text fails if it is short or repeats too much.
+    `n_dup_lines` counts lines with a word that equal an earlier line, and `n_repeat_words` the
+    words inside any three-word window that occurs twice. A text fails if it is short or repetitive.
     """
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     copied_lines = bind(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
@@ -134,8 +134,8 @@ def apply_quality_rules(
     being copied is no fault, and neither is a repeated row. Null is a host like any other.
 
     Adds the `MEASURES` of the original text, `n_removed_lines`, `depleted` (the lines removed held
-    more than `max_lost_share` of the characters) and `kept` (neither failed nor depleted). A null or
-    empty text stays as it is, with measures of 0, and fails for being short.
+    more than `max_lost_share` of the characters) and `kept` (neither failed nor depleted). A null
+    or empty text stays as it is, with measures of 0, and fails for being short.
     """
     keys = {**identity(), "host": F.xxhash64(host)}
     boilerplate = _boilerplate(documents, keys, max_documents, max_share)

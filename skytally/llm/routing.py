@@ -223,13 +223,15 @@ def _recurring(keyed: DataFrame, layout: Layout) -> DataFrame:
 
 def _wanted_anchors(listed: DataFrame, layout: Layout, store: Store) -> DataFrame:
     """For the first document of each text, its recurring anchors by role."""
-    originals = listed.groupBy("digest").agg(F.min_by(F.struct("tag", "keys"), "doc").alias("first"))
+    first = F.min_by(F.struct("tag", "keys"), "doc").alias("first")
+    originals = listed.groupBy("digest").agg(first)
     anchors = originals.select("first.tag", F.explode("first.keys").alias("key"))
     by_role = [
         F.collect_set(F.when(F.col("role") == role, F.col("key"))).alias(role)
         for role in (_READY, _CROWDED)
     ]
-    return store(anchors.join(store(_recurring(anchors, layout)), "key").groupBy("tag").agg(*by_role))
+    recurring = store(_recurring(anchors, layout))
+    return store(anchors.join(recurring, "key").groupBy("tag").agg(*by_role))
 
 
 def route(documents: DataFrame, layout: Layout, store: Store) -> Routed:
@@ -283,13 +285,13 @@ def search_shards(
     search: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Apply `search` to shards of about `layout.shard` units, which never part a key's stretches."""
+    """Apply `search` to shards of about `layout.shard` units, each made of whole keys."""
     by_key = stretches.repartition("key").sortWithinPartitions("key")
     return map_batches(by_key, partial(_search_shards, search, layout.shard), schema)
 
 
 def merge_spans(places: DataFrame) -> DataFrame:
-    """Per document, the maximal `spans` from `start` up to `end` that its places cover, in order."""
+    """Per document, the sorted maximal `spans` from `start` up to `end` that its places cover."""
     along_text = Window.partitionBy("doc", "tag").orderBy("start", "length")
     end = F.col("start") + F.col("length")
     reached = F.max(end).over(along_text.rowsBetween(Window.unboundedPreceding, -1))

@@ -35,9 +35,12 @@ from skytally.sources.folders import find, full_uri, make_folder, new_folder, wo
 
 _ARCHIVE, _INDEX = ".warc.gz", ".index.json"
 _BUFFER_BYTES = 1 << 20
+_UUID_GROUPS = "(.{8})(.{4})(.{4})(.{4})(.+)"
 
 _WRITTEN = pa.schema({"archive": pa.string(), "n_records": pa.int64(), "damage": pa.string()})
-_ENTRY = "archive string, offset long, length long, record_id string, record_type string, url string"
+_ENTRY = (
+    "archive string, offset long, length long, record_id string, record_type string, url string"
+)
 _TEXT_FIELDS = ("record_id", "record_type", "refers_to", "url", "page_id", "payload_digest")
 _RECORD = pa.schema({**dict.fromkeys(_TEXT_FIELDS, pa.string()), "payload": pa.binary()})
 
@@ -96,13 +99,14 @@ def write_archives(
     spark, html = pages.sparkSession, or_empty("html")
     content = F.sha2(html, 256)
     unique = F.md5(F.to_json(F.struct("page_id", "url", content.alias("content"))))
-    record_id = F.regexp_replace(unique, "(.{8})(.{4})(.{4})(.{4})(.+)", "<urn:uuid:$1-$2-$3-$4-$5>")
+    record_id = F.regexp_replace(unique, _UUID_GROUPS, "<urn:uuid:$1-$2-$3-$4-$5>")
     columns = {"record_id": record_id, "content": content, "payload": html.cast("binary")}
     pages = pages.select("page_id", "url", *named(columns))
 
     rank = F.struct(F.coalesce("page_id", F.lit(LAST_ID)), "record_id").alias("rank")
     with interim_steps(spark) as store:
-        large = store(pages.filter(F.length("payload") >= min_revisit_bytes).select("content", rank))
+        large = pages.filter(F.length("payload") >= min_revisit_bytes)
+        large = store(large.select("content", rank))
         firsts = large.groupBy("content").agg(F.min("rank")["record_id"].alias("original"))
         paired = lookup(large, firsts, ["content"]).select("rank.record_id", "original")
         revisits = store(paired.filter(F.col("record_id") != F.col("original")).distinct())

@@ -85,7 +85,7 @@ def test_the_filters_lose_no_block(spark, threshold):
         for match in all_matches(terms(text_of(row)), templates, threshold)
     ]
     found = match_templates(corpus(spark, rows), templates, threshold)
-    assert sorted(found.select("doc", "start", "label", "containment").collect()) == sorted(expected)
+    assert sorted(found.drop("tag", "stride").collect()) == sorted(expected)
 
 
 def test_sample_labels_match_brute_force(spark, small_dir):

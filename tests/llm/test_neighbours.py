@@ -20,7 +20,7 @@ def embeddings(spark, rows) -> DataFrame:
 
 
 def recall(found: DataFrame, vectors: np.ndarray) -> float:
-    """The share of each twentieth vector's 20 true neighbours that were found, with exact scores."""
+    """The share of every twentieth vector's true neighbours that were found. Scores are exact."""
     scores = vectors[::20].astype(float) @ vectors.astype(float).T
     scores[np.arange(len(scores)), np.arange(0, len(vectors), 20)] = -np.inf
     truth, rows = np.argsort(-scores.round(9), kind="stable")[:, :20], sorted(found.collect())

@@ -63,7 +63,7 @@ def span_edges(removed: np.ndarray) -> list[int]:
 def crowded_rows() -> list[dict]:
     """A line and a passage that most documents hold, and chance repeats from a tiny vocabulary."""
     line, passage, draw = prose(1, 12), prose(2, 90), random.Random(0)
-    framed = [f"{prose(seed, 25)} {line} {prose(-seed - 500, 9)} {passage}" for seed in range(9, 49)]
+    framed = [f"{prose(n, 25)} {line} {prose(n + 500, 9)} {passage}" for n in range(9, 49)]
     babble = [" ".join(draw.choices(["a", "bb"], k=150)) for _ in range(20)]
     return numbered([*framed, *babble])
 
@@ -99,6 +99,12 @@ def test_all_repeated_byte_strings_are_removed(spark, rows, window, shard):
         assert [edge for span in result["spans"] for edge in span.values()] == span_edges(removed)
 
 
+def test_a_long_periodic_text_is_nearly_all_repeats(spark):
+    documents = corpus(spark, numbered(["ha " * 200_000]))
+    assert remove_repeated_phrases(documents).first().text == "ha "
+    assert remove_repeated_bytes(documents).first().spans == [(0, 600_000)]
+
+
 def test_no_key_gathers_more_stretches_than_a_shard_holds(spark):
     layout = routing.Layout(Words, window=12, anchor=4, shard=96)
     with interim_steps(spark) as store:
@@ -114,7 +120,7 @@ def test_phrase_report_matches_its_statement(spark, small_dir):
 def test_byte_report_matches_brute_force(spark, small_dir):
     rows = sample_rows(small_dir)
     expected = repeated_bytes(rows, 400)
-    found = {result.doc_id: result[1:] for result in repeated_byte_strings(spark, small_dir).collect()}
+    found = {row.doc_id: row[1:] for row in repeated_byte_strings(spark, small_dir).collect()}
     assert any(removed.any() for removed in expected.values())
     for row in rows:
         removed = expected[document_of(row)]

@@ -1,4 +1,4 @@
-"""Archives by round trip. All pages are made up, and the damaged archives are damaged on purpose."""
+"""Archives by round trip. All pages are made up, and some archives are damaged on purpose."""
 
 import gzip
 
@@ -35,7 +35,8 @@ def table(pages: list[tuple]) -> pa.Table:
 
 
 def note(body: bytes) -> bytes:
-    return b"WARC/1.0\r\nwarc-type: resource\r\ncontent-length: %d\r\n\r\n%b\r\n\r\n" % (len(body), body)
+    head = b"WARC/1.0\r\nwarc-type: resource\r\ncontent-length: %d" % len(body)
+    return b"%b\r\n\r\n%b\r\n\r\n" % (head, body)
 
 
 @pytest.mark.parametrize("pages", [PAGES, []], ids=["odd", "empty"])
@@ -71,7 +72,7 @@ def test_each_record_becomes_a_member_and_damage_is_reported(spark, tmp_path):
     whole = gzip.compress(b"".join(records))
     source, folder = tmp_path / "source", tmp_path / "normalised"
     source.mkdir()
-    archives = {"whole": whole, "cut": whole[:-500], "other": gzip.compress(b"<html>"), "raw": b"no"}
+    archives = {"whole": whole, "cut": whole[:-500], "other": gzip.compress(b"<p>"), "raw": b"no"}
     for name, content in archives.items():
         (source / f"{name}.warc.gz").write_bytes(content)
 
