@@ -19,11 +19,11 @@ def merge_backlog(
     instant: str | None = None,
     identity: Sequence[str] = (),
 ) -> None:
-    """Hand `merge` the hours of `rows` that it has not had yet, in at most `batches` spans of dates.
+    """Hand `merge` the hours of `rows` that it has not had, in at most `batches` spans of dates.
 
     A row's hour is that of its `instant`, or else its snapshot. Once a batch is merged, the folder
-    `ledger` notes a fingerprint of each of its hours, taken from the `identity` columns or from all.
-    An hour that gains a late row is handed over again whole, so `merge` must be safe to repeat.
+    `ledger` notes a fingerprint of each of its hours, from the `identity` columns or from all. An
+    hour that gains a late row is handed over again whole, so `merge` must be safe to repeat.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")

@@ -27,7 +27,8 @@ def repair_flights(flights: DataFrame, airports: DataFrame, tolerance_km: float
     """
     placed = is_on_earth(position()) & ((F.col("latitude") != 0) | (F.col("longitude") != 0))
     facts = F.struct(
-        continent_of("timezone_name").alias("continent"), F.when(placed, position()).alias("position")
+        continent_of("timezone_name").alias("continent"),
+        F.when(placed, position()).alias("position"),
     )
     known = keep_known(airports, "iata").select("iata", facts)
     rows = lookup(flights, known.toDF(ORIGIN, "start"), [ORIGIN])

@@ -55,7 +55,8 @@ class _Rhythm:
         usual = {hour: max(median(same_hour), 1) for hour, same_hour in self._by_hour.items()}
         self._busyness = {past: total / usual[past.hour] for past, total in totals.items()}
         recent = sorted({snapshot.date for snapshot in totals})[-_RECENT_DATES:]
-        self._level = median([self._busyness[past] for past in totals if past.date in recent] or [1])
+        lately = [self._busyness[past] for past in totals if past.date in recent]
+        self._level = median(lately or [1])
 
     def _weekday_factor(self, weekday: int) -> float:
         """Two ordinary snapshots outvote a single odd one, and one ordinary week is averaged in."""

@@ -139,7 +139,7 @@ def compute_indicators(flights: DataFrame) -> dict[str, DataFrame]:
 
 
 def _leaders(cleaned: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The winners of several counts of flights, each by those of the traits that it has as columns."""
+    """The winners of several counts of flights, each by the traits among its `columns`."""
     traits = {
         "continent": F.when(is_regional(), F.col(ORIGIN_CONTINENT)),
         AIRLINE: F.col(AIRLINE),
@@ -164,7 +164,8 @@ def compute_indicators_together(flights: DataFrame) -> dict[str, DataFrame]:
     reduce their rows before they shuffle.
     """
     tables = compute_indicators(flights)
-    counts = {name: rows.columns for name, rows in tables.items() if "flights_number" in rows.columns}
+    layouts = {name: rows.columns for name, rows in tables.items()}
+    counts = {name: columns for name, columns in layouts.items() if "flights_number" in columns}
     leaders = materialize(_leaders(clean_flights(flights), counts))
     for name, columns in counts.items():
         tables[name] = leaders.filter(F.col("indicator") == name).select(*columns)

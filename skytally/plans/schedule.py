@@ -35,7 +35,8 @@ def _update_answers(arrivals: Arrivals, store: str) -> NewestAnswers:
         load_answers(lines, loaded, broken)
         lines = stamp(lines, "landed_at")
         usable, unusable = (
-            table.read_beside(lines).join(lines, "line_id", "left_semi") for table in (loaded, broken)
+            table.read_beside(lines).join(lines, "line_id", "left_semi")
+            for table in (loaded, broken)
         )
         if skipped := unusable.count():
             log.warning("Skipped %d broken answers, which are kept in %s", skipped, broken.path)

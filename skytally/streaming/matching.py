@@ -27,7 +27,7 @@ _ANSWER = {"response_id": LONG, "fetched_at": TIMESTAMP, AIRLINE: STRING}
 
 
 def _salts(listings: DataFrame, answers: DataFrame) -> DataFrame:
-    """The number of `salts` for each `id` and `slot` that needs several, whichever side is large."""
+    """The `salts` of each `id` and `slot` that needs several, whichever side is the large one."""
     sides = listings.select("id", "slot", F.lit(True).alias("is_listing")).union(
         answers.select("id", "slot", F.lit(False))
     )

@@ -96,7 +96,7 @@ class TestTrafficForecast:
     )
     def test_it_keeps_up_with_the_baseline_when_traffic_changes(self, spark, tmp_path, sizes):
         rows = [flight(str(n), date=day(d)) for d, size in enumerate(sizes) for n in range(size)]
-        (forecast,) = values(airline_traffic_forecast(spark, land(tmp_path, flight=rows)), "forecast")
+        forecast = airline_traffic_forecast(spark, land(tmp_path, flight=rows)).first().forecast
         assert abs(forecast - sizes[-1]) <= 1.1 * abs(np.mean(sizes[:-1]) - sizes[-1])
 
     def test_a_model_that_lost_on_the_last_training_day_gives_way(self, spark, tmp_path):

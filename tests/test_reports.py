@@ -45,7 +45,7 @@ def _plain(value):
 @pytest.fixture
 def check(spark, tmp_path):
     def compare(query, expected: list[tuple], **tables) -> None:
-        found = [row.values() for row in query(spark, land(tmp_path, **tables)).toArrow().to_pylist()]
+        found = map(dict.values, query(spark, land(tmp_path, **tables)).toArrow().to_pylist())
         found, expected = ([tuple(map(_plain, row)) for row in rows] for rows in (found, expected))
         assert sorted(found, key=repr) == sorted(expected, key=repr)
 
@@ -133,7 +133,8 @@ def test_repeated_flight_audit(check):
         *(flight("later", hour=hour) for hour in (8, 9)),
         *[flight("N/A")] * 2,
     ]
-    expected = [(DAY, 8, "alike", 3, 1, ""), (DAY, 8, "differs", 3, 2, f"aircraft_model,{DISTANCE}")]
+    differing = f"aircraft_model,{DISTANCE}"
+    expected = [(DAY, 8, "alike", 3, 1, ""), (DAY, 8, "differs", 3, 2, differing)]
     check(repeated_flight_audit, expected, flight=rows)
 
 
@@ -141,9 +142,10 @@ def test_flown_distance(check):
     def trail(*points: tuple) -> list[dict]:
         return [dict(zip(("ts", "lat", "lon"), point)) for point in points]
 
+    usable = [(3, 0, 177), (2, 0, 180), (2, 0, 178), (1, 0, 176)]
     unusable = [(4, None, 0), (5, 0, 180.1), ("6", 0, 0)]
     lines = [
-        json_line(2, "a", trail=trail((3, 0, 177), (2, 0, 180), (2, 0, 178), (1, 0, 176), *unusable)),
+        json_line(2, "a", trail=trail(*usable, *unusable)),
         json_line(1, "a", trail=trail((1, 0, 0), (2, 0, 90))),
         json_line(3, "short", trail=trail((1, 0, 0), *unusable)),
         json_line(4, "N/A", trail=trail((1, 0, 0), (2, 0, 90))),

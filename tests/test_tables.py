@@ -162,7 +162,7 @@ class TestKeyedTable:
         self.merge(table, **{f"k{number}": number for number in range(1000)})
         self.merge(table, k960=2000, k999=2000, new=0)
         assert spark.read.parquet(f"{table.path}/version=2").count() <= 130
-        assert table.read().agg(F.count("*"), F.count_if(F.col("best") == 2000)).first() == (1001, 2)
+        assert table.read().selectExpr("count(*)", "count_if(best = 2000)").first() == (1001, 2)
 
     def test_an_unfinished_version_is_ignored(self, spark, table):
         self.merge(table, a=1, b=1)
