@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm import routing
 from skytally.llm.arrays import RollingHash, ranges, run_starts, scramble
-from skytally.llm.columns import annotate, bind, identity, or_empty
+from skytally.llm.columns import annotate, identity, or_empty
 from skytally.llm.runtime import Store, column_function, interim_steps, keep
 from skytally.llm.tables import read_documents
 from skytally.llm.units import Words, word_count
@@ -99,7 +99,7 @@ def remove_repeated_phrases(
     """Take out of `text` every word in a run of `window` words that also starts earlier.
 
     Earlier means in an earlier document, or before in the same one, and is judged on the input.
-    Words lie between ASCII white space and are compared exactly; each that stays keeps the white
+    Words lie between ASCII white space and are compared exactly; each that goes takes the white
     space after it. Adds the input's `n_words`, `n_removed` and the removed `spans` of word
     positions. A null text stays null, and one shorter than a window is never touched. A repeated
     row is not a repeat of itself. The result does not depend on `shard_words`.
@@ -110,14 +110,8 @@ def remove_repeated_phrases(
 
     def cut(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array())
-
-        def rest(words: Column) -> Column:
-            runs = routing.between(spans, F.size(words), partial(F.slice, words))
-            return F.array_join(F.flatten(runs), "")
-
-        remaining = bind(F.regexp_extract_all("text", F.lit(r"\S+\s*"), 0), rest)
         return {
-            "text": F.when(found.isNull(), F.col("text")).otherwise(remaining),
+            "text": routing.without_spans(Words, F.col("text"), found["spans"]).cast("string"),
             "n_words": word_count(or_empty()),
             "n_removed": routing.covered(spans),
             "spans": spans,

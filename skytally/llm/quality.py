@@ -110,12 +110,13 @@ def _boilerplate(
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
-    def between(lines: Column) -> Column:
-        after, until = F.array_prepend(numbers, -1), F.array_append(numbers, F.size(lines))
-        runs = F.zip_with(after, until, lambda low, high: F.slice(lines, low + 2, high - low - 1))
-        return F.array_join(F.flatten(runs), "\n")
+    def up_to(number: Column, index: Column) -> Column:
+        before = number - F.coalesce(F.get(numbers, index - 1), F.lit(-1)) - 1
+        return F.array_append(F.array_repeat(F.lit(None).cast("boolean"), before), True)
 
-    return F.when(numbers.isNull(), text).otherwise(bind(F.split(text, "\n"), between))
+    marks = F.flatten(F.transform(numbers, up_to))
+    lines = F.zip_with(F.split(text, "\n"), marks, lambda line, mark: F.when(mark.isNull(), line))
+    return F.when(numbers.isNull(), text).otherwise(F.array_join(lines, "\n"))
 
 
 def apply_quality_rules(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.arrays import RollingHash, lists, ranges, run_starts, scramble, text_slices
 from skytally.llm.columns import identified_bytes
-from skytally.llm.runtime import Batches, Store, map_batches
+from skytally.llm.runtime import Batches, Store, column_function, map_batches
 from skytally.llm.units import Bytes, Words
 from skytally.operators.joins import lookup
 
@@ -311,7 +311,14 @@ def covered(spans: Column) -> Column:
     return F.aggregate(spans, nothing, lambda total, span: total + span["end"] - span["start"])
 
 
-def between(spans: Column, length: Column, cut: Callable[[Column, Column], Column]) -> Column:
-    """`cut(position, count)` for each part of a text that the spans leave. Positions start at 1."""
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], length)
-    return F.zip_with(starts, ends, lambda start, end: cut(start + 1, end - start))
+def without_spans(units: type[Bytes] | type[Words], text: Column, spans: Column) -> Column:
+    """The bytes of `text` that its spans leave. One whose spans are null never leaves the JVM."""
+
+    def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        whole, rows = units(texts), spans.value_parent_indices().to_numpy()
+        starts, ends = (whole.bounds[rows] + edge.to_numpy() for edge in spans.flatten().flatten())
+        return whole.without(rows, starts, ends)
+
+    data, affected = text.cast("binary"), spans.isNotNull()
+    rest = column_function(cut_out, "binary")(F.when(affected, data).otherwise(F.lit(b"")), spans)
+    return F.when(affected, rest).otherwise(data)

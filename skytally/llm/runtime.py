@@ -53,8 +53,8 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
-def column_function(work: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[Column], Column]:
-    """An Arrow function of one column, on prepared workers."""
+def column_function(work: Callable[..., pa.Array], kind: str) -> Callable[..., Column]:
+    """An Arrow function of columns, on prepared workers."""
     prepare_workers(SparkSession.active())
     return F.arrow_udf(work, kind)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm import routing
 from skytally.llm.arrays import ranges, run_starts
-from skytally.llm.columns import annotate, bind, identity, or_empty
+from skytally.llm.columns import annotate, identity, or_empty
 from skytally.llm.runtime import interim_steps, keep
 from skytally.llm.tables import read_documents
 from skytally.llm.units import Bytes
@@ -117,17 +117,11 @@ def remove_repeated_bytes(
 
     def cut(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array())
-
-        def rest(data: Column) -> Column:
-            # Only strings can be joined, and casts between them and bytes change nothing.
-            runs = routing.between(spans, F.length(data), partial(F.substring, data))
-            return F.array_join(runs.cast("array<string>"), "").cast("binary")
-
         return {
             "n_bytes": F.octet_length(or_empty()).cast("long"),
             "n_removed": routing.covered(spans),
             "spans": spans,
-            "kept_bytes": bind(or_empty().cast("binary"), rest),
+            "kept_bytes": routing.without_spans(Bytes, or_empty(), found["spans"]),
         }
 
     return annotate(documents, removals, identity(), cut)

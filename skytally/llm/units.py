@@ -13,6 +13,11 @@ from skytally.llm.arrays import RollingHash, scramble
 from skytally.llm.runtime import column_function
 
 
+def _binary(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 class Bytes:
     """The bytes of binary texts that are not null."""
 
@@ -28,6 +33,15 @@ class Bytes:
         data = self.values.tobytes()
         return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
+    def without(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts less some ranges of units, which do not overlap and lie in the given rows."""
+        depth = np.zeros(len(self.values) + 1, np.int8)
+        depth[starts] += 1
+        depth[ends] -= 1
+        kept = self.values[np.cumsum(depth[:-1], dtype=np.int8) == 0]
+        lost = np.bincount(rows + 1, ends - starts, len(self.bounds)).astype(np.int64)
+        return _binary(self.bounds - np.cumsum(lost), kept).cast(pa.binary())
+
 
 class Words:
     """The words of binary texts that are not null: runs of bytes between ASCII white space."""
@@ -56,14 +70,19 @@ class Words:
     def spellings(self) -> pa.Array:
         """The bytes of each word."""
         offsets = np.concatenate([[0], np.cumsum(self._ends - self._starts)])
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self._bytes.values[self._in_word])]
-        return pa.Array.from_buffers(pa.large_binary(), len(self._starts), buffers)
+        return _binary(offsets, self._bytes.values[self._in_word])
 
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The words of each range of units, joined by single spaces."""
         spaced = self._bytes.excerpts(self._starts[starts], self._ends[ends - 1])
         return [b" ".join(excerpt.split()) for excerpt in spaced]
 
+    def without(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts less some ranges of words, each with the white space that follows it."""
+        next_word = np.append(self._starts, len(self._in_word))[ends]
+        until = np.minimum(next_word, self._bytes.bounds[rows + 1])
+        return self._bytes.without(rows, self._starts[starts], until)
+
 
 def _count_words(texts: pa.Array) -> pa.Array:
     return pa.array(np.diff(Words(texts).bounds))

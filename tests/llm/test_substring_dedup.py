@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.llm import routing
+from skytally.llm.mixing import mix_sources
 from skytally.llm.phrase_dedup import remove_repeated_phrases, repeated_phrases
+from skytally.llm.quality import apply_quality_rules
 from skytally.llm.runtime import interim_steps
 from skytally.llm.suffix_dedup import remove_repeated_bytes, repeated_byte_strings, suffix_array
 from skytally.llm.units import Words
 from skytally.statements import statement
+from tests.builders import values
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import (
     corpus,
@@ -105,6 +108,13 @@ def test_a_long_periodic_text_is_nearly_all_repeats(spark):
     assert remove_repeated_bytes(documents).first().spans == [(0, 600_000)]
 
 
+def test_operators_compose_without_a_stored_step(spark):
+    passage = prose(1, 60)
+    rows = numbered([f"menu\n{passage}", f"menu\n{prose(2, 60)} {passage}"])
+    cleaned = apply_quality_rules(corpus(spark, rows), max_documents=1)
+    assert values(mix_sources(remove_repeated_phrases(cleaned)), "size") == [60, 60]
+
+
 def test_no_key_gathers_more_stretches_than_a_shard_holds(spark):
     layout = routing.Layout(Words, window=12, anchor=4, shard=96)
     with interim_steps(spark) as store:
