@@ -28,10 +28,10 @@ def prepare_workers(spark: SparkSession) -> None:
     """Send this package to the executors, once, and keep the batches that they get small.
 
     Spark sizes Arrow batches for narrow rows. Unless the session has its own limit, they are held
-    to 8 MB, since a worker needs several times the size of a batch of texts.
+    to 2 MB, since a worker needs many times the size of a batch of texts.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "2m")
     if spark.sparkContext in _supplied_contexts:
         return
     package = Path(skytally.__file__).parent
