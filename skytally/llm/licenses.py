@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skytally.llm.arrays import lists, run_starts, text_slices
 from skytally.llm.columns import annotate, identity, named, or_empty, spare_name
 from skytally.llm.license_texts import PHRASES, TEMPLATES
-from skytally.llm.runtime import Batches, column_function, map_batches
+from skytally.llm.runtime import Batches, column_function, map_batches, small_table
 from skytally.llm.tables import read_documents
 from skytally.llm.units import Words
 
@@ -125,7 +125,7 @@ def match_templates(documents: DataFrame, templates: Labelled, threshold: float
         least_needed[stride] = min(needed, least_needed.get(stride, needed))
         prefix = tokens[: len(tokens) - needed + 1]
         prefixes += [(stride, token, label, tokens, needed) for token in prefix]
-    index = documents.sparkSession.createDataFrame(prefixes, _INDEX_SCHEMA)
+    index = small_table(documents.sparkSession, prefixes, _INDEX_SCHEMA)
 
     schema = "doc long, tag long, start long, stride int, tokens array<int>"
     blocks = map_batches(texts, partial(_list_blocks, vocabulary, least_needed), schema)

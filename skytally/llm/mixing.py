@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from skytally.llm.balancing import balance
 from skytally.llm.columns import annotate, named, or_empty, spare_name
-from skytally.llm.runtime import keep, prepare_workers
+from skytally.llm.runtime import keep, prepare_workers, small_table
 from skytally.llm.tables import read_documents
 from skytally.llm.units import word_count
 
@@ -102,9 +102,8 @@ class Mixer:
 
         for column, amounts in targets.items():
             group = self._groups[column]
-            kind = cells.schema[group].dataType
-            schema = StructType().add("value", kind).add("number", "integer")
-            numbered = spark.createDataFrame([(value, next(numbers)) for value in amounts], schema)
+            schema = f"value {cells.schema[group].dataType.simpleString()}, number int"
+            numbered = small_table(spark, [(value, next(numbers)) for value in amounts], schema)
             cells = annotate(cells, F.broadcast(numbered), {"value": F.col(group)}, add_constraint)
         return keep(cells.hint("rebalance"))
 
@@ -164,7 +163,8 @@ def mix_sources(
     sizes = {source: sizes[source] for source in sources}
     weighted = dict(zip(sources, itertools.cycle(weights)))
     targets = capped_targets(sizes, weighted, scale * sum(sizes.values()), max_copies)
-    shares = documents.sparkSession.createDataFrame(
+    shares = small_table(
+        documents.sparkSession,
         [(source, sizes[source], targets[source]) for source in sources],
         "source string, size long, target double",
     )

@@ -320,5 +320,7 @@ def without_spans(units: type[Bytes] | type[Words], text: Column, spans: Column)
         return whole.without(rows, starts, ends)
 
     data, affected = text.cast("binary"), spans.isNotNull()
-    rest = column_function(cut_out, "binary")(F.when(affected, data).otherwise(F.lit(b"")), spans)
+    # Marked so that a later filter stays above the cut, and does not start a worker of its own.
+    cut = column_function(cut_out, "binary").asNondeterministic()
+    rest = cut(F.when(affected, data).otherwise(F.lit(b"")), spans)
     return F.when(affected, rest).otherwise(data)

@@ -3,7 +3,7 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
@@ -11,6 +11,8 @@ from weakref import WeakSet
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 import skytally
 from skytally.sources.folders import new_folder, working_folder, write_file
@@ -59,6 +61,13 @@ def column_function(work: Callable[..., pa.Array], kind: str) -> Callable[..., C
     return F.arrow_udf(work, kind)
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """Rows of settings as a table that the planner holds itself, with no worker to read it."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
 def _write(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     before = spark.conf.get(_RELEASE_SHUFFLES)
