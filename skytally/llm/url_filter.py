@@ -71,7 +71,7 @@ def _context(length: int) -> Column:
 
 
 def fit_models(examples: DataFrame, order: int, min_count: int, max_grams: int) -> DataFrame:
-    """Count what follows each `context` of up to `order` characters, by the `verdict` on the `url`.
+    """Count each `symbol` after each `context` of up to `order` characters, by the `verdict`.
 
     The order varies: a continuation is kept only if it was seen `min_count` times and is among the
     `max_grams` most frequent, which bounds the model. The rest is left to shorter contexts.
@@ -86,38 +86,40 @@ def fit_models(examples: DataFrame, order: int, min_count: int, max_grams: int)
         .agg(*(F.sum(verdict).alias(verdict) for verdict in VERDICTS))
     )
     seen = F.col(ALLOW) + F.col(BLOCK)
-    followers = F.map_from_entries(F.collect_list(F.struct("symbol", F.struct(*VERDICTS))))
-    totals = F.struct(*(F.sum(verdict).alias(verdict) for verdict in VERDICTS))
-    kinds = F.struct(*(F.count_if(F.col(verdict) > 0).alias(verdict) for verdict in VERDICTS))
     return (
         grams.filter(seen >= min_count)
         .orderBy(-seen, F.length("context"), "context", "symbol")
         .limit(max_grams)
-        .groupBy("context")
-        .agg(followers.alias("followers"), totals.alias("totals"), kinds.alias("kinds"))
     )
 
 
+def _blended(verdict: str) -> Column:
+    count, total, kinds = (F.col(f"{verdict}_{part}") for part in ("count", "total", "kinds"))
+    estimate = (F.coalesce(count, F.lit(0)) + kinds * F.col(verdict)) / (total + kinds)
+    return F.when(total > 0, estimate).otherwise(F.col(verdict))
+
+
 def score_urls(urls: DataFrame, models: DataFrame, order: int) -> DataFrame:
     """Replace each `url` by its `score`, positive if it looks accepted. Other columns are its key.
 
     Each context's counts are blended with the estimate of the next shorter one, by Witten and
     Bell's rule. `models` comes from `fit_models`, whose bound makes it safe to broadcast.
     """
-
-    def blend(known: Column) -> dict[str, Column]:
-        blended = {}
-        for verdict in VERDICTS:
-            count = F.coalesce(known["followers"][F.col("symbol")][verdict], F.lit(0))
-            total, kinds = known["totals"][verdict], known["kinds"][verdict]
-            estimate = (count + kinds * F.col(verdict)) / (total + kinds)
-            blended[verdict] = F.when(total > 0, estimate).otherwise(F.col(verdict))
-        return blended
-
+    counts = models.withColumnsRenamed({verdict: f"{verdict}_count" for verdict in VERDICTS})
+    contexts = models.groupBy("context").agg(
+        *(F.sum(verdict).alias(f"{verdict}_total") for verdict in VERDICTS),
+        *(F.count_if(F.col(verdict) > 0).alias(f"{verdict}_kinds") for verdict in VERDICTS),
+    )
     uniform = dict.fromkeys(VERDICTS, F.lit(1 / _ALPHABET_SIZE))
     symbols = _characters(urls, order).withColumns(uniform)
     for length in range(order + 1):
-        symbols = annotate(symbols, F.broadcast(models), {"context": _context(length)}, blend)
+        symbols = (
+            symbols.withColumn("context", _context(length))
+            .join(F.broadcast(contexts), "context", "left")
+            .join(F.broadcast(counts), ["context", "symbol"], "left")
+            .withColumns({verdict: _blended(verdict) for verdict in VERDICTS})
+            .select(*symbols.columns)
+        )
     evidence = F.log(F.col(ALLOW) / F.col(BLOCK))
     return symbols.groupBy(*urls.drop("url").columns).agg(F.avg(evidence).alias("score"))
 
@@ -159,7 +161,9 @@ def judge_urls(
     with interim_steps(pages.sparkSession) as store:
         urls = store(ruled.select(url.alias("url"), "verdict").distinct().withColumn("key", key))
         models = store(fit_models(urls.filter(labelled & ~held_out), order, min_count, max_grams))
-        scored = keep(score_urls(urls, models, order))
+        # A URL is much work for its few bytes, which Spark would leave to a handful of tasks.
+        tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        scored = keep(score_urls(urls.repartition(tasks, "key"), models, order))
     probability = _block_probability(scored.filter(labelled & held_out))
 
     def verdicts(found: Column) -> dict[str, Column]:
