@@ -186,6 +186,9 @@ def scan_licenses(
     matched templates included; and as `score` the best containment of a matched template, else 0.
     Labels are distinct, sorted and joined by commas. A null or empty text has no words and no
     labels, and repeated rows each get the same result.
+
+    Long texts are taken whole, ids may be null, no rows give no rows, and other columns stay
+    unless an output has their name.
     """
     matched = (
         match_templates(documents, templates, threshold)

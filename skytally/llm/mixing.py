@@ -69,6 +69,9 @@ class Mixer:
     `size` replaces the number of words in `text` as the measure, for instance by a token count. A
     null size or text counts as 0, and null is a value like any other in `by`. Repeated rows each
     count, and get equal results.
+
+    Long texts are taken whole, ids may be null, no rows give no rows, and other columns stay
+    unless an output has their name.
     """
 
     def __init__(

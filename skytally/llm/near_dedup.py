@@ -153,6 +153,9 @@ def classify_near_duplicates(
 
     A text shorter than a shingle matches only the same words, so null, empty and blank texts form
     one class. A repeated row is not a duplicate of itself.
+
+    Long texts are taken whole, null ids count last, no rows give no rows, and other columns stay
+    unless an output has their name.
     """
     texts, document = identified_bytes(documents), F.struct("doc", "tag")
     with interim_steps(documents.sparkSession) as store:

@@ -72,7 +72,8 @@ def build_index(
     """Index every usable `embedding`, and return the stored index: one row per node of each graph.
 
     Rows without a `vec_id` take no part, nor do vectors that are null, empty or zero, or that hold
-    a null, NaN or infinite value. A repeated row is indexed once. Other columns are ignored.
+    a null, NaN or infinite value. A repeated row is indexed once. Other columns are ignored, and
+    no rows give an empty index, in which nothing is found.
     """
     prepare_workers(embeddings.sparkSession)
     vectors = _usable(embeddings)

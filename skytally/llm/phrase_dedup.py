@@ -103,6 +103,9 @@ def remove_repeated_phrases(
     space after it. Adds the input's `n_words`, `n_removed` and the removed `spans` of word
     positions. A null text stays null, and one shorter than a window is never touched. A repeated
     row is not a repeat of itself. The result does not depend on `shard_words`.
+
+    Long texts are taken whole, null ids count last, no rows give no rows, and other columns stay
+    unless an output has their name.
     """
     layout = routing.Layout(Words, window, max(2 * window // 5, 1), shard_words)
     with interim_steps(documents.sparkSession) as store:

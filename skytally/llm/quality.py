@@ -137,6 +137,9 @@ def apply_quality_rules(
     Adds the `MEASURES` of the original text, `n_removed_lines`, `depleted` (the lines removed held
     more than `max_lost_share` of the characters) and `kept` (neither failed nor depleted). A null
     or empty text stays as it is, with measures of 0, and fails for being short.
+
+    Long texts are taken whole, ids may be null, no rows give no rows, and other columns stay
+    unless an output has their name.
     """
     keys = {**identity(), "host": F.xxhash64(host)}
     boilerplate = _boilerplate(documents, keys, max_documents, max_share)

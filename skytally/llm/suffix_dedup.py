@@ -107,6 +107,9 @@ def remove_repeated_bytes(
     Adds `n_bytes`, `n_removed`, the removed `spans` of byte positions and the `kept_bytes`, which
     may have lost part of a character at a cut. A null text has no bytes, and a repeated row is not
     a repeat of itself. The result does not depend on `shard_bytes`.
+
+    Long texts are taken whole, ids may be null, no rows give no rows, and other columns stay
+    unless an output has their name.
     """
     layout = routing.Layout(Bytes, min_bytes, max(3 * min_bytes // 8, 1), shard_bytes)
     with interim_steps(documents.sparkSession) as store:

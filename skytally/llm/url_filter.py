@@ -151,6 +151,8 @@ def judge_urls(
     that rest lacks a verdict or shows no skill, probabilities are null and only rules block.
 
     A null URL is an empty one. It has an empty host and path, as has any URL without `://`.
+    Long URLs are scored whole, no rows give no rows, and other columns stay unless an output has
+    their name.
     """
     if any(rule.verdict not in VERDICTS for rule in rules):
         raise ValueError(f"A rule's verdict is one of {VERDICTS}")

@@ -94,7 +94,8 @@ def write_archives(
     The payload is the `html` in UTF-8, empty if null. Of pages with equal payloads of at least
     `min_revisit_bytes`, the one with the smallest `page_id` (null last) is a response, and the
     others revisit it. A null `url` is written as `about:blank`, and what a header cannot hold is
-    percent-encoded. A repeated row is written again as the same record. Other columns are ignored.
+    percent-encoded. A repeated row is written again as the same record. Other columns are ignored,
+    long pages are written whole, and no rows give no files.
     """
     spark, html = pages.sparkSession, or_empty("html")
     content = F.sha2(html, 256)
