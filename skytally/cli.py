@@ -128,7 +128,11 @@ def _refresh(arguments: Arguments) -> None:
 def _purge(arguments: Arguments) -> None:
     """Cut the flights and indicators down to their last days."""
     flights, folder = _stored(arguments)
-    target = _config(Arguments(config=arguments.config, store=arguments.target or arguments.store))
+    root = arguments.target or arguments.store
+    target = _config(Arguments(config=arguments.config, store=root))
+    own_paths = {_config(arguments).transform_input, folder}
+    if root != arguments.store and own_paths & {target.transform_input, target.transform_output}:
+        raise ValueError("A configuration with absolute paths cannot be purged to another store")
     tables = {target.transform_input: flights}
     for name, table in stored_indicators(flights.spark, folder).items():
         tables[f"{target.transform_output}/{name}"] = table

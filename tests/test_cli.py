@@ -53,6 +53,14 @@ def test_separate_steps_share_a_store(spark, data_dir, output):
     assert len(kept) == 1 + len(INDICATORS) and all("date=2024-02-29" in name for name in kept)
 
 
+def test_a_purge_to_another_store_never_falls_back_on_its_source(tmp_path, output):
+    paths = {"input_path": f"{output}/flight", "output_path": "kpi"}
+    config = tmp_path / "config.json"
+    config.write_text(json.dumps({"extract": [], "transform": paths, "load": paths}))
+    with pytest.raises(SystemExit, match="absolute paths"):
+        main(["purge", "--store", output, "--config", str(config), "--target", f"{output}/kept"])
+
+
 def test_reports_read_the_store_that_the_extract_writes(data_dir, output, capsys):
     main(["extract", "--data", data_dir, "--store", output])
     main(["query", "top_models_per_airline", "--data", output])
