@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from skytally.llm.balancing import balance
 from skytally.llm.columns import annotate, named, or_empty, spare_name
-from skytally.llm.runtime import keep, prepare_workers, small_table
+from skytally.llm.runtime import keep, keep_for_lookup, prepare_workers, small_table
 from skytally.llm.tables import read_documents
 from skytally.llm.units import word_count
 
@@ -24,7 +24,6 @@ Amounts = Mapping[Hashable, float]
 
 MAX_TARGETS = 200_000
 _LOTS = 256
-_MAX_BROADCAST_STRATA = 30_000
 
 
 def capped_targets(sizes: Amounts, weights: Amounts, total: float, max_copies: float) -> Amounts:
@@ -124,7 +123,7 @@ class Mixer:
         schema = StructType(list(lots.schema)).add("rounded_up", "boolean")
         rounded = lots.groupBy(*groups).applyInArrow(_round_cell, schema)
         chosen = F.collect_list(F.when(F.col("rounded_up"), F.col("lot"))).alias("rounded_up")
-        return keep(rounded.groupBy(*self._stratum, "rate").agg(chosen))
+        return keep_for_lookup(rounded.groupBy(*self._stratum, "rate").agg(chosen))
 
     def mix(self, targets: Mapping[str, Amounts], max_copies: int = 2) -> DataFrame:
         """The documents with their `size`, their `rate` and the whole number of `copies` to take.
@@ -137,8 +136,6 @@ class Mixer:
         if len(wanted) > MAX_TARGETS:
             raise ValueError(f"There are more than {MAX_TARGETS} targets")
         plan = self._plan(balance(self._cells(targets), np.array(wanted, float), max_copies))
-        if plan.count() <= _MAX_BROADCAST_STRATA:
-            plan = F.broadcast(plan)
 
         def copies(stratum: Column) -> dict[str, Column]:
             extra = F.array_contains(stratum["rounded_up"], self._lot).cast("int")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skytally.llm.arrays import lists, ranges, scramble, text_slices
 from skytally.llm.bag_minhash import Bags, band_keys, signatures
 from skytally.llm.columns import LAST_ID, annotate, identified_bytes, identity
-from skytally.llm.runtime import Batches, Store, interim_steps, keep, map_batches
+from skytally.llm.runtime import Batches, Store, interim_steps, keep_for_lookup, map_batches
 from skytally.llm.tables import read_documents
 from skytally.operators.graph import connected_components
 from skytally.operators.joins import lookup
@@ -171,7 +171,7 @@ def classify_near_duplicates(
         firsts = grouped.groupBy("group").agg(F.min("first").alias("head"))
         heads = lookup(grouped, firsts, ["group"])
         headed = signed.join(heads, "digest").filter(document != F.col("head"))
-        duplicates = keep(headed.select("doc", "tag", F.col("head.doc").alias("head")).distinct())
+        duplicates = keep_for_lookup(headed.selectExpr("doc", "tag", "head.doc AS head").distinct())
 
     def membership(found: Column) -> dict[str, Column]:
         head = F.coalesce(F.nullif(found["head"], F.lit(LAST_ID)), F.col("doc_id"))

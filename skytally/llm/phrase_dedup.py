@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skytally.llm import routing
 from skytally.llm.arrays import RollingHash, ranges, run_starts, scramble
 from skytally.llm.columns import annotate, identity, or_empty
-from skytally.llm.runtime import Store, column_function, interim_steps, keep
+from skytally.llm.runtime import Store, column_function, interim_steps, keep_for_lookup
 from skytally.llm.tables import read_documents
 from skytally.llm.units import Words, word_count
 
@@ -109,7 +109,8 @@ def remove_repeated_phrases(
     """
     layout = routing.Layout(Words, window, max(2 * window // 5, 1), shard_words)
     with interim_steps(documents.sparkSession) as store:
-        removals = keep(routing.merge_spans(_later_occurrences(documents, layout, store)))
+        later = _later_occurrences(documents, layout, store)
+        removals = keep_for_lookup(routing.merge_spans(later))
 
     def cut(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.columns import annotate, bind, identity, named, or_empty, spare_name
-from skytally.llm.runtime import interim_steps, keep
+from skytally.llm.runtime import interim_steps, keep_for_lookup
 from skytally.llm.tables import read_documents
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -106,7 +106,8 @@ def _boilerplate(
             .filter(F.col("holders") > max_share * F.col("hosted"))
         )
         found = lines.join(store(frequent.select("line", "host")), ["line", "host"], "left_semi")
-        return keep(found.groupBy(*keys).agg(F.sort_array(F.collect_set("number")).alias("lines")))
+        numbers = F.sort_array(F.collect_set("number")).alias("lines")
+        return keep_for_lookup(found.groupBy(*keys).agg(numbers))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

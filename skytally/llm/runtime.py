@@ -22,6 +22,8 @@ Store = Callable[[DataFrame], DataFrame]
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# At most about 100 MB in memory, for rows of a few numbers.
+_MAX_BROADCAST_ENTRIES = 1_000_000
 
 _supplied_contexts = WeakSet()
 
@@ -87,6 +89,18 @@ def keep(rows: DataFrame) -> DataFrame:
     return _write(rows, new_folder(rows.sparkSession, "step"))
 
 
+def keep_for_lookup(facts: DataFrame) -> DataFrame:
+    """Like `keep`, for a narrow table that whole documents will be joined to.
+
+    Its rows and the items of their arrays are counted. Up to a fixed bound it is broadcast, which
+    is far cheaper than the shuffle of every text that the join takes otherwise.
+    """
+    facts = keep(facts)
+    items = [F.size(name) for name, kind in facts.dtypes if kind.startswith("array")]
+    entries = facts.agg(F.sum(sum(items, F.lit(1)))).first()[0] or 0
+    return F.broadcast(facts) if entries <= _MAX_BROADCAST_ENTRIES else facts
+
+
 @contextmanager
 def interim_steps(spark: SparkSession) -> Iterator[Store]:
     """A function like `keep`, for steps that are not needed once the block has ended."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skytally.llm import routing
 from skytally.llm.arrays import ranges, run_starts
 from skytally.llm.columns import annotate, identity, or_empty
-from skytally.llm.runtime import interim_steps, keep
+from skytally.llm.runtime import interim_steps, keep_for_lookup
 from skytally.llm.tables import read_documents
 from skytally.llm.units import Bytes
 
@@ -116,7 +116,7 @@ def remove_repeated_bytes(
         stretches, copies = routing.route(documents, layout, store)
         search = partial(_search_shard, min_bytes)
         found = routing.search_shards(stretches, layout, search, routing.PLACE_SCHEMA)
-        removals = keep(routing.merge_spans(found.union(copies.drop("later"))))
+        removals = keep_for_lookup(routing.merge_spans(found.union(copies.drop("later"))))
 
     def cut(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array())
