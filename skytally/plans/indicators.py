@@ -121,6 +121,8 @@ INDICATORS = {
         {"label": "aircraft_manufacturer", "value": "flights_number"},
     ),
 }
+# The indicators that count flights. The others reduce their rows before they shuffle.
+COUNTS = [name for name in INDICATORS if "flights_number" in INDICATORS[name].schema.names]
 
 
 def indicator_table(spark: SparkSession, folder: str, name: str) -> SnapshotTable:
@@ -129,12 +131,13 @@ def indicator_table(spark: SparkSession, folder: str, name: str) -> SnapshotTabl
     return SnapshotTable(spark, path, INDICATORS[name].schema, "csv", one_file_per_partition=True)
 
 
-def compute_indicators(flights: DataFrame) -> dict[str, DataFrame]:
-    """All indicators of every snapshot among the stored `flights`, by name."""
+def compute_indicators(flights: DataFrame, skip: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The indicators of every snapshot among the stored `flights`, by name."""
     cleaned = clean_flights(flights)
     return {
         name: indicator.compute(cleaned).select(*indicator.schema.names)
         for name, indicator in INDICATORS.items()
+        if name not in skip
     }
 
 
@@ -157,19 +160,18 @@ def _leaders(cleaned: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFr
     return _most_flights(entrants, [*SNAPSHOT, "indicator", continent], rivals)
 
 
-def compute_indicators_together(flights: DataFrame) -> dict[str, DataFrame]:
-    """Like `compute_indicators`, for a caller that will use all five.
+def compute_counts(flights: DataFrame) -> dict[str, DataFrame]:
+    """The indicators in `COUNTS`, from one scan and one aggregate that they share. It runs now."""
+    columns = {name: INDICATORS[name].schema.names for name in COUNTS}
+    leaders = materialize(_leaders(clean_flights(flights), columns))
+    return {
+        name: leaders.filter(F.col("indicator") == name).select(*columns[name]) for name in COUNTS
+    }
 
-    The three that count flights share one scan and one aggregate, which runs now. The other two
-    reduce their rows before they shuffle.
-    """
-    tables = compute_indicators(flights)
-    layouts = {name: rows.columns for name, rows in tables.items()}
-    counts = {name: columns for name, columns in layouts.items() if "flights_number" in columns}
-    leaders = materialize(_leaders(clean_flights(flights), counts))
-    for name, columns in counts.items():
-        tables[name] = leaders.filter(F.col("indicator") == name).select(*columns)
-    return tables
+
+def compute_indicators_together(flights: DataFrame) -> dict[str, DataFrame]:
+    """Like `compute_indicators`, with fewer scans, for a caller that will use all five."""
+    return compute_indicators(flights, skip=COUNTS) | compute_counts(flights)
 
 
 def _readings(name: str, table: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The transform: compute the indicators and store each under its own name."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,11 @@ from skytally.operators.cleaning import with_airline
 from skytally.operators.snapshots import Snapshot, date_spans
 from skytally.plans.config import EtlConfig
 from skytally.plans.indicators import (
+    COUNTS,
     INDICATORS,
     as_readings,
-    compute_indicators_together,
+    compute_counts,
+    compute_indicators,
     indicator_table,
 )
 from skytally.session import run_together
@@ -59,11 +61,15 @@ def update_indicators(
 
     With `require_airline`, flights without an airline are left out of them all.
     """
-    for span in date_spans(snapshots, _DATES_AT_ONCE) or [[]]:
+
+    def update(span: list[Snapshot], compute: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
         rows = flights.read_snapshots(span)
-        if require_airline:
-            rows = with_airline(rows)
-        store_indicators(flights.spark, compute_indicators_together(rows), folder, span)
+        tables = compute(with_airline(rows) if require_airline else rows)
+        store_indicators(flights.spark, tables, folder, span)
+
+    parts = (compute_counts, partial(compute_indicators, skip=COUNTS))
+    for span in date_spans(snapshots, _DATES_AT_ONCE) or [[]]:
+        run_together(flights.spark, [partial(update, span, compute) for compute in parts])
 
 
 def run_transform(flights: Table, folder: str, require_airline: bool = False) -> list[Snapshot]:
