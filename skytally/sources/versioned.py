@@ -121,8 +121,10 @@ class KeyedTable:
             .join(homes, self.key, "left")
             .select(*self.schema.names, F.coalesce("cohort", F.lit(intake)).alias("cohort"))
         )
-        writer = merged.hint("rebalance", "cohort").write.options(**_MARK_SUCCESS)
-        writer.partitionBy("cohort").parquet(next_version_folder(self.spark, self.path))
+        if len(rewritten) + parts > 1:
+            merged = merged.hint("rebalance", "cohort")
+        writer = merged.write.options(**_MARK_SUCCESS).partitionBy("cohort")
+        writer.parquet(next_version_folder(self.spark, self.path))
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer use, for the storage's lifecycle rules to free."""
