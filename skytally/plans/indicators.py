@@ -141,8 +141,11 @@ def compute_indicators(flights: DataFrame, skip: Sequence[str] = ()) -> dict[str
     }
 
 
-def _leaders(cleaned: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The winners of several counts of flights, each by the traits among its `columns`."""
+def _leaders(cleaned: DataFrame, columns: Sequence[Sequence[str]]) -> DataFrame:
+    """The winners of several counts of flights, each by the traits among its `columns`.
+
+    Every shuffled row says which count it belongs to, so `indicator` is a number and not a name.
+    """
     traits = {
         "continent": F.when(is_regional(), F.col(ORIGIN_CONTINENT)),
         AIRLINE: F.col(AIRLINE),
@@ -150,9 +153,9 @@ def _leaders(cleaned: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFr
         "aircraft_manufacturer": manufacturer_of("aircraft_model"),
     }
     entries = []
-    for name, own in columns.items():
+    for number, own in enumerate(columns):
         entered = is_regional() if "continent" in own else F.lit(True)
-        entries.append(F.when(entered, name))
+        entries.append(F.when(entered, number))
         entries += [F.when(F.lit(trait in own), value) for trait, value in traits.items()]
     stacked = F.stack(F.lit(len(columns)), *entries).alias("indicator", *traits)
     entrants = cleaned.select(*SNAPSHOT, "id", stacked).filter(F.isnotnull("indicator"))
@@ -162,10 +165,11 @@ def _leaders(cleaned: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFr
 
 def compute_counts(flights: DataFrame) -> dict[str, DataFrame]:
     """The indicators in `COUNTS`, from one scan and one aggregate that they share. It runs now."""
-    columns = {name: INDICATORS[name].schema.names for name in COUNTS}
+    columns = [INDICATORS[name].schema.names for name in COUNTS]
     leaders = materialize(_leaders(clean_flights(flights), columns))
     return {
-        name: leaders.filter(F.col("indicator") == name).select(*columns[name]) for name in COUNTS
+        name: leaders.filter(F.col("indicator") == number).select(*columns[number])
+        for number, name in enumerate(COUNTS)
     }
 
 
