@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.stage.maxConsecutiveAttempts": "100",
         }
     )
     session.sparkContext.setLogLevel("OFF")
