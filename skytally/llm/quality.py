@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skytally.llm.columns import annotate, bind, identity, named, or_empty, spare_name
 from skytally.llm.runtime import interim_steps, keep_for_lookup
 from skytally.llm.tables import read_documents
+from skytally.operators.joins import lookup
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -98,13 +99,13 @@ def _boilerplate(
         lines = hashed.select(*keys, "content", F.posexplode("hashes").alias("number", "line"))
         lines = lines.filter(F.isnotnull("line"))
         hosts = hashed.groupBy("host").agg(F.count_distinct("content").alias("hosted"))
-        frequent = (
+        common = (
             lines.groupBy("line", "host")
             .agg(F.count_distinct("content").alias("holders"))
             .filter(F.col("holders") > max_documents)
-            .join(hosts, "host")
-            .filter(F.col("holders") > max_share * F.col("hosted"))
         )
+        widespread = F.col("holders") > max_share * F.col("hosted")
+        frequent = lookup(common, hosts, ["host"], "inner").filter(widespread)
         found = lines.join(store(frequent.select("line", "host")), ["line", "host"], "left_semi")
         numbers = F.sort_array(F.collect_set("number")).alias("lines")
         return keep_for_lookup(found.groupBy(*keys).agg(numbers))
