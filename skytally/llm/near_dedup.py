@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.arrays import lists, ranges, scramble, text_slices
 from skytally.llm.bag_minhash import Bags, band_keys, signatures
-from skytally.llm.columns import LAST_ID, annotate, identified_bytes, identity
+from skytally.llm.columns import LAST_ID, annotate, identified_bytes, identity, named, spare_name
 from skytally.llm.runtime import Batches, Store, interim_steps, keep_for_lookup, map_batches
 from skytally.llm.tables import read_documents
 from skytally.operators.graph import connected_components
@@ -180,6 +180,33 @@ def classify_near_duplicates(
     return annotate(documents, duplicates, identity(), membership)
 
 
+def drop_repeated_rows(documents: DataFrame) -> DataFrame:
+    """Keep one of the rows that agree in `doc_id` and `text`, the same one in every run.
+
+    Only such rows are shuffled, and each task passes on just one of a kind. Null ids agree with
+    each other, and so do null and empty texts. No rows give no rows, and all columns stay.
+    """
+    counts = documents.groupBy(*named(identity())).count()
+    repeated = keep_for_lookup(counts.filter(F.col("count") > 1))
+    if repeated.isEmpty():
+        return documents
+    kind, place = spare_name(), spare_name()
+    marked = annotate(documents, repeated, identity(), lambda found: {kind: found})
+    by_content = Window.partitionBy(kind).orderBy(F.md5(F.to_json(F.struct("*").dropFields(kind))))
+    numbered = marked.filter(F.isnotnull(kind)).withColumn(place, F.row_number().over(by_content))
+    chosen = numbered.filter(F.col(place) == 1).drop(place)
+    return marked.filter(F.isnull(kind)).union(chosen).drop(kind)
+
+
+def remove_near_duplicates(documents: DataFrame, **settings: float) -> DataFrame:
+    """Exactly one row of each class that `classify_near_duplicates` finds with these `settings`.
+
+    It is a row of the class's first document, however often that is stored, with its `class_id`.
+    """
+    classified = classify_near_duplicates(drop_repeated_rows(documents), **settings)
+    return classified.filter(~F.col("is_duplicate")).drop("is_duplicate")
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of exact and near copies."""
     classified = classify_near_duplicates(read_documents(spark, data_dir))

@@ -8,7 +8,12 @@ import pyarrow as pa
 import pytest
 
 from skytally.llm.bag_minhash import Bags, signatures
-from skytally.llm.near_dedup import classify_near_duplicates, near_duplicate_classes
+from skytally.llm.near_dedup import (
+    classify_near_duplicates,
+    drop_repeated_rows,
+    near_duplicate_classes,
+    remove_near_duplicates,
+)
 from tests.llm.corpora import (
     corpus,
     distinct_documents,
@@ -60,6 +65,30 @@ def test_classes_are_those_of_all_pairs(spark, rows):
         assert result["is_duplicate"] == (head != document_of(row))
 
 
+@pytest.mark.parametrize("rows", [odd_rows, list])
+def test_removal_leaves_one_row_of_each_class(spark, rows):
+    rows = rows() * 2
+    kept = remove_near_duplicates(corpus(spark, rows)).toArrow().to_pylist()
+    assert sorted(map(document_of, kept)) == sorted(set(first_of_class(rows).values()))
+
+
+def test_the_choice_among_repeated_rows_does_not_depend_on_their_order(spark):
+    rows = [{**row, "source": source} for source in ("a", None, "b") for row in odd_rows()]
+    table = corpus(spark, rows)
+    one, other = (
+        sorted(drop_repeated_rows(layout).toArrow().to_pylist(), key=document_of)
+        for layout in (table, table.orderBy("serial", ascending=False))
+    )
+    assert one == other
+    assert list(map(document_of, one)) == distinct_documents(rows)
+    assert list(one[0]) == table.columns
+
+
+def test_repeated_rows_are_thinned_out_before_their_shuffle(spark, capsys):
+    drop_repeated_rows(corpus(spark, numbered(["again"]) * 9)).explain()
+    assert "row_number(), 1, Partial" in capsys.readouterr().out
+
+
 def test_sample_classes_are_those_of_all_pairs(spark, small_dir):
     expected = {one[1]: head[1] for one, head in first_of_class(sample_rows(small_dir)).items()}
     found = {row.doc_id: row.class_id for row in near_duplicate_classes(spark, small_dir).collect()}
