@@ -2,8 +2,9 @@
 
 Each stage takes the session, what the stage before kept, and the data folder. All but the last
 return the columns of `documents`, with `n_chars` following the text; other columns are dropped.
-Rows that agree in id and text are one document and stay or go together, null ids, languages and
-sources are carried along, and a stage that gets no rows returns none.
+Rows that agree in id and text are one document: the near-dedup keeps at most one of them, and
+elsewhere they stay or go together. Null ids, languages and sources are carried along, and a stage
+that gets no rows returns none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.bpe import standard_codec
 from skytally.llm.mixing import mix_sources, repeat_copies
-from skytally.llm.near_dedup import classify_near_duplicates
+from skytally.llm.near_dedup import remove_near_duplicates
 from skytally.llm.phrase_dedup import remove_repeated_phrases
 from skytally.llm.quality import apply_quality_rules
 from skytally.llm.runtime import keep
@@ -29,8 +30,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of copies. Texts without words are one class."""
-    return _as_documents(classify_near_duplicates(docs).filter(~F.col("is_duplicate")))
+    """Keep the first document of each class of copies, once. Texts without words are one class."""
+    return _as_documents(remove_near_duplicates(docs))
 
 
 def cut_repeated_phrases(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
