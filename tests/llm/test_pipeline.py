@@ -47,7 +47,7 @@ def test_no_documents_give_no_tokens(spark, tmp_path):
     ("name", "dropped"),
     [
         ("quality_rules", [0, 1, 2, 3, 9, 10, 11, None]),
-        ("near_dedup", [1, 2, 5, 5, 6, 7, None, None]),
+        ("near_dedup", [1, 2, 5, 5, 6, 7, 19, None, None]),
         ("substring_dedup", [5, 5, 6, None]),
         ("source_mix", []),
         ("bpe_encoding", []),
@@ -59,3 +59,10 @@ def test_each_stage_copes_with_odd_rows(spark, name, dropped):
     ids = Counter(row.doc_id for row in kept.collect())
     assert Counter(row.get("doc_id") for row in rows) - ids == Counter(dropped)
     assert kept.columns == SCHEMA.names or name == "bpe_encoding"
+
+
+def test_a_document_that_is_stored_many_times_leaves_the_near_dedup_once(spark):
+    first, second, third = numbered([prose(1, 150), prose(2, 150), edited(prose(1, 150), 70)])
+    rows = [*[first] * 40, {**first, "source": "mirror"}, second, third, third]
+    kept = corpus_pipeline.drop_near_duplicates(spark, corpus(spark, rows), "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
