@@ -96,7 +96,8 @@ def keep_for_lookup(facts: DataFrame) -> DataFrame:
     is far cheaper than the shuffle of every text that the join takes otherwise.
     """
     facts = keep(facts)
-    items = [F.size(name) for name, kind in facts.dtypes if kind.startswith("array")]
+    arrays = [name for name, kind in facts.dtypes if kind.startswith("array")]
+    items = [F.coalesce(F.array_size(name), F.lit(0)) for name in arrays]
     entries = facts.agg(F.sum(sum(items, F.lit(1)))).first()[0] or 0
     return F.broadcast(facts) if entries <= _MAX_BROADCAST_ENTRIES else facts
 

@@ -21,3 +21,10 @@ def test_facts_are_broadcast_only_while_they_and_their_arrays_are_few(spark, set
         facts = spark.range(1000).withColumn("items", F.array_repeat("id", items))
         spark.range(5).join(keep_for_lookup(facts), "id", "left").explain()
         assert ("Broadcast" in capsys.readouterr().out) == broadcast
+
+
+def test_rows_with_null_arrays_count_towards_the_broadcast_bound(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    facts = spark.range(1_000_001).withColumn("items", F.lit(None).cast("array<int>"))
+    spark.range(5).join(keep_for_lookup(facts), "id", "left").explain()
+    assert "Broadcast" not in capsys.readouterr().out
