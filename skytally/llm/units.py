@@ -28,6 +28,10 @@ class Bytes:
         self.bounds = offsets - offsets[0]
         self.values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
 
+    def between(self, cuts: np.ndarray) -> pa.Array:
+        """The bytes from each cut up to the next, without copying them."""
+        return _binary(cuts, self.values)
+
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The text of each range of units."""
         data = self.values.tobytes()
