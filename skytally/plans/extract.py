@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from skytally.functions.aggregates import flights_number
 from skytally.operators.cleaning import as_text, trim_text, unknown_to_null
 from skytally.operators.joins import narrowed_to
-from skytally.operators.snapshots import Snapshot, between_hours, in_snapshots, snapshots_of, stamp
+from skytally.operators.snapshots import (
+    Snapshot,
+    between_hours,
+    date_spans,
+    during,
+    in_snapshots,
+    snapshots_of,
+    stamp,
+)
 from skytally.plans.config import EtlConfig, ExtractTable, extract_table
 from skytally.plans.enrich import ACCEPTED, REJECTED, accepted, enrich, rejected
 from skytally.schemas import AIRLINE, COMPUTED, DISTANCE, SNAPSHOT
@@ -29,6 +37,9 @@ FLIGHT_MOTION = {
     "output_path": "flight_motion",
 }
 
+# A backlog of polls is extracted so many dates at a time, and a stop loses no more than those.
+DATES_AT_ONCE = 7
+
 # A hidden folder of a table, with an entry for each poll whose extract has run to its end.
 _EXTRACTED = "_extracted"
 
@@ -84,13 +95,17 @@ def run_extract(
 
     Only the polls from `first` through `last` are read, by default all. A poll wholly replaces its
     stored snapshot, even if none of its listings is usable, and other snapshots are left alone.
-    With a positive `limit`, each poll stores only its first listings.
+    With a positive `limit`, each poll stores only its first listings. A long backlog is stored in
+    spans of dates, oldest first, and each span reads the details anew.
     """
     if first or last:
         polls = choose_polls(polls, between_hours("observed_at", first, last))
     sizes = stamp(polls.feed, "observed_at").groupBy(*SNAPSHOT).count().collect()
     polled = Counter({Snapshot(date, hour): listings for date, hour, listings in sizes})
-    verdicts = store_polls(enrich(polls, table.columns), table, polled, limit)
+    spans, verdicts = date_spans(polled, DATES_AT_ONCE) or [[]], Counter()
+    for span in spans:
+        part = choose_polls(polls, during("observed_at", span)) if len(spans) > 1 else polls
+        verdicts += store_polls(enrich(part, table.columns), table, span, limit)
     verdicts += Counter({ACCEPTED: polled.total() - verdicts.total()})
     log.info("Extracted %d polls into %s: %s", len(polled), table.table_name, dict(verdicts))
     return verdicts

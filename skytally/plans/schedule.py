@@ -12,16 +12,13 @@ from skytally.maintenance.details import NewestAnswers
 from skytally.operators.cleaning import keep_known
 from skytally.operators.snapshots import Snapshot, date_spans, during, snapshots_of, stamp
 from skytally.plans.config import EtlConfig, ExtractTable
-from skytally.plans.extract import extracted_polls, read_store, run_extract
+from skytally.plans.extract import DATES_AT_ONCE, extracted_polls, read_store, run_extract
 from skytally.sources.folders import new_folder
 from skytally.sources.landed import Arrivals, Polls, read_arrivals
 from skytally.sources.versioned import read_published
 
 log = logging.getLogger(__name__)
 
-# A backlog of polls is extracted so many dates at a time, and a stop loses no more than those.
-_DATES_AT_ONCE = 7
-
 
 def _update_answers(arrivals: Arrivals, store: str) -> NewestAnswers:
     spark = arrivals.flight_feed.sparkSession
@@ -81,7 +78,7 @@ def run_scheduled_extract(
     landed = snapshots_of(stamp(feed, "observed_at")) if polls is None else set(polls)
     for table in tables:
         done = extracted_polls(feed.sparkSession, table) if polls is None else set()
-        for span in date_spans(landed - done, _DATES_AT_ONCE):
+        for span in date_spans(landed - done, DATES_AT_ONCE):
             listings = feed.filter(during("observed_at", span))
             run_extract(Polls(listings, answers.about(listings), airports), table, limit)
 

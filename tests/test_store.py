@@ -1,5 +1,6 @@
 """The jobs working on one store over several polls. All flights are made up for the tests."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -9,8 +10,9 @@ from skytally.maintenance.airports import airport_upsert
 from skytally.maintenance.compaction import history_compaction
 from skytally.maintenance.details import details_upsert
 from skytally.maintenance.retention import retention_purge
+from skytally.plans import extract
 from skytally.plans.config import EtlConfig
-from skytally.plans.extract import extract_job
+from skytally.plans.extract import DATES_AT_ONCE, extract_job, extracted_polls, run_extract
 from skytally.plans.metastore import register_table
 from skytally.plans.transform import transform_job
 from skytally.reports.dashboard import daily_digest, dashboard_indicator_trends
@@ -30,6 +32,7 @@ from tests.builders import (
     json_line,
     land,
     listing,
+    polls,
     values,
 )
 
@@ -58,6 +61,26 @@ def test_extracting_one_poll_leaves_the_others_and_their_indicators_alone(spark,
     assert len(added) == 6 and all("hour=06" in name for name in added)
 
 
+def test_a_stop_in_a_long_backlog_keeps_the_finished_dates(spark, output, monkeypatch):
+    days = range(DATES_AT_ONCE + 2)
+    feed = [listing(number, f"d{number}", at(8) + dt.timedelta(number)) for number in days]
+    backlog = polls(spark, feed, [answer(number, f"d{number}") for number in days[1:-1]])
+    table, store_polls = EtlConfig.under(output).flights, extract.store_polls
+
+    def stop_after_one_span(*arguments):
+        if extracted_polls(spark, table):
+            raise InterruptedError
+        return store_polls(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(extract, "store_polls", stop_after_one_span)
+        run_extract(backlog, table)
+    assert len(extracted_polls(spark, table)) == DATES_AT_ONCE
+
+    assert run_extract(backlog, table) == {"accepted": DATES_AT_ONCE, "no_details": 2}
+    assert values(table.open(spark).read(), "id") == [f"d{number}" for number in days[1:-1]]
+
+
 def test_the_scheduled_extract_takes_only_what_is_new(spark, data_dir, output, caplog):
     command = ["poll", "--data", poll(data_dir, 2), "--store", output]
     main(command)
