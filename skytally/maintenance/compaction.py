@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.clock import snapshot_tick
 from skytally.operators.cleaning import clean_flights
+from skytally.operators.dealing import merge_hot, task_count
 from skytally.operators.snapshots import Snapshot, in_snapshots
 from skytally.schemas import COMPACTED, FLIGHT_COLUMNS, SNAPSHOT
 from skytally.sources.folders import new_folder
 from skytally.sources.landed import COMPACTED_FLIGHTS, read_flights
 from skytally.sources.tables import SnapshotTable
 
+# About 100 MB of hash table.
+_ROWS_PER_TASK = 250_000
+
 
 class CompactionError(RuntimeError):
     """The compacted table does not account for every source row."""
@@ -29,9 +34,17 @@ def verify_compaction(flights: DataFrame, table: SnapshotTable) -> None:
 
 
 def compact(flights: DataFrame, table: SnapshotTable) -> None:
-    """Replace the snapshots of `flights` by their distinct cleaned rows, and verify the result."""
-    distinct = clean_flights(flights).groupBy(*FLIGHT_COLUMNS, *SNAPSHOT)
-    table.replace(distinct.agg(F.count("*").alias("copies")))
+    """Replace the snapshots of `flights` by their distinct cleaned rows, and verify the result.
+
+    One shuffle gives each task a few snapshots, or a slice of a large one, to count and to write.
+    The hash only says where a row goes; rows are compared by all their columns.
+    """
+    rows = clean_flights(flights).select(*FLIGHT_COLUMNS, *SNAPSHOT)
+    place = F.shiftleft(snapshot_tick().cast("long"), 32) + F.hash(*FLIGHT_COLUMNS)
+    rows = merge_hot(rows.withColumns({"place": place, "copies": F.lit(1)}), "place", ["copies"])
+    dealt = rows.repartitionByRange(task_count(flights, _ROWS_PER_TASK), "place")
+    distinct = dealt.groupBy("place", *FLIGHT_COLUMNS, *SNAPSHOT)
+    table.unshuffled().replace(distinct.agg(F.sum("copies").alias("copies")))
     verify_compaction(flights, table)
 
 

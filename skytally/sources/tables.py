@@ -3,14 +3,14 @@
 A table expects one writer at a time.
 """
 
+import dataclasses
 import datetime as dt
 import logging
 import re
 import secrets
 from collections.abc import Collection, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, TypeVar
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +18,13 @@ from pyspark.sql.types import StructType
 
 from skytally.operators.snapshots import Snapshot, in_snapshots, newest_snapshot, snapshots_of
 from skytally.schemas import SNAPSHOT
+from skytally.session import configured
 from skytally.sources import folders
 
 log = logging.getLogger(__name__)
 
+AnyTable = TypeVar("AnyTable", bound="Table")
+
 FORMATS = ("parquet", "orc", "json", "csv")
 
 # The stored CSV dialect: pipe-separated UTF-8 with a header.
@@ -35,6 +38,9 @@ _CSV_WRITE = {
     "maxRecordsPerFile": 1_000_000,
 }
 
+# The files that a task may have open at once. A columnar file needs far larger buffers than text.
+_OPEN_FILES = {"parquet": 32, "orc": 32, "json": 256, "csv": 256}
+
 _BYTES_PER_MICRO_BATCH = 256 * 2**30
 # By default a stream skips files dated a week before its newest, such as restored or moved ones.
 _ANY_FILE_AGE = {"maxFileAge": "365000d"}
@@ -42,7 +48,7 @@ _FILE_LISTING = "path string, modificationTime timestamp, length long, content b
 SNAPSHOT_FOLDER = re.compile(r"date=([0-9]{4}-[0-9]{2}-[0-9]{2})/hour=([01][0-9]|2[0-3])")
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """A file, or a folder of files, that is read with a declared schema.
 
@@ -54,6 +60,7 @@ class Table:
     schema: StructType
     format: str = "parquet"
     one_file_per_partition: bool = False
+    shuffled: bool = dataclasses.field(default=True, compare=False)
 
     partitions: ClassVar[tuple[str, ...]] = ()
 
@@ -105,12 +112,16 @@ class Table:
         """A stream of the `date` and `hour` of whatever lands in the table."""
         return self.stream(files_per_batch).select(*SNAPSHOT)
 
+    def unshuffled(self: AnyTable) -> AnyTable:
+        """The same table, for rows that are to be written by the tasks that already hold them."""
+        return dataclasses.replace(self, shuffled=False)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         # With an attempt number of its own, a write cannot commit the leftovers of a killed one.
         attempt = secrets.randbelow(2**31)
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
-        writer.save(self.path, mode="append")
+        self._save(writer, "append")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that adding them again doubles nothing."""
@@ -146,12 +157,19 @@ class Table:
         if self.one_file_per_partition:
             # The cost lies in creating the files, so all cores share it however few the bytes.
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partitions)
-        else:
+        elif self.shuffled:
             # Rebalancing gives small partitions one file each and splits large ones among tasks.
             rows = rows.hint("rebalance", *self.partitions)
         writer = rows.write.format(self.format).options(**self._write_options())
         return writer.partitionBy(*self.partitions)
 
+    def _save(self, writer: DataFrameWriter, mode: str) -> None:
+        # With a file open for each partition, a task streams its rows in place of sorting them.
+        # Spark goes back to sorting as soon as this many are open.
+        streamed = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES[self.format] + 1)}
+        with configured(self.spark, {} if self.shuffled else streamed):
+            writer.save(self.path, mode=mode)
+
 
 class DailyTable(Table):
     """A table under `date=YYYY-MM-DD` folders."""
@@ -164,7 +182,7 @@ class DailyTable(Table):
         Spark stages the new files out of sight and swaps in each partition's folder whole.
         """
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, mode="overwrite")
+        self._save(writer, "overwrite")
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         dates = [row.date for row in rows.select("date").distinct().collect()]

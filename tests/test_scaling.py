@@ -2,22 +2,25 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from skytally.maintenance.compaction import compact
+from skytally.operators.dealing import merge_hot
 from skytally.operators.joins import lookup
 from skytally.operators.snapshots import Snapshot, between_hours
 from skytally.plans.enrich import accepted, enrich
 from skytally.plans.extract import choose_polls
 from skytally.plans.indicators import airline_with_most_flights, longest_flight
 from skytally.reports.airlines import top_models_per_airline
-from skytally.schemas import STRING, snapshot_record
+from skytally.schemas import COMPACTED, STRING, snapshot_record
 from skytally.sources.landed import read_polls
 from skytally.sources.scratch import materialize_together
 from skytally.sources.tables import SnapshotTable, Table
 from skytally.streaming.matching import match_timely
 from skytally.streaming.runner import run_stream
-from tests.builders import DAY, answer, at, data_files, landed, polls
+from tests.builders import DAY, answer, at, bag, data_files, flight, landed, polls
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -54,6 +57,12 @@ def largest_task_share(rows) -> float:
     return tasks.value_counts(normalize=True).max()
 
 
+def as_flights(ids):
+    """A flight for each `id`, all alike otherwise and in one snapshot."""
+    same = {name: F.lit(value) for name, value in flight(None).items() if name != "id"}
+    return ids.select(F.col("id").cast("string")).withColumns(same)
+
+
 def test_an_indicator_reads_only_its_snapshot_and_its_columns(spark, small_dir, plan_of):
     plan = plan_of(airline_with_most_flights(spark, small_dir))
     assert re.search(r"PushedFilters: .*\(date,\d{4}-.*EqualTo\(hour,", plan)
@@ -128,3 +137,19 @@ def test_hot_keys_are_spread_inside_a_micro_batch_too(spark, skewed, tmp_path, o
     skewed.write.parquet(output)
     run_stream(Table(spark, output, skewed.schema).stream(), join, str(tmp_path / "checkpoint"))
     assert len(shares) == 1 and shares[0] < 0.1
+
+
+def test_compaction_bounds_its_tasks_whatever_the_splits_and_settings(spark, settings, output):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    flights = as_flights(spark.range(600_000, numPartitions=1))
+    compact(flights, SnapshotTable(spark, output, COMPACTED))
+    sizes = [pq.read_metadata(f"{output}/{name}").num_rows for name in data_files(output)]
+    assert sum(sizes) == 600_000 and max(sizes) < 300_000
+
+
+def test_copies_of_a_hot_row_are_merged_before_they_are_dealt_out(spark, skewed, output):
+    merged = merge_hot(skewed.select("id", F.lit(1).alias("copies")), "id", ["copies"])
+    table = SnapshotTable(spark, output, COMPACTED)
+    compact(as_flights(skewed), table)
+    for rows in (merged, table.read()):
+        assert bag(rows.groupBy("copies").count()) == {(ROWS // 3, 1): 1, (1, 2 * ROWS // 3): 1}
