@@ -8,6 +8,7 @@ from skytally.functions.clock import date_and_hour, snapshot_tick
 from skytally.functions.geo import is_on_earth, position
 from skytally.functions.text import manufacturer_of
 from skytally.operators.cleaning import clean_flights, keep_known, regional
+from skytally.operators.dealing import merge_hot, task_count
 from skytally.operators.ranking import exact_percentile, rank_histogram
 from skytally.operators.snapshots import stamp
 from skytally.schemas import AIRLINE, DESTINATION_CONTINENT, DISTANCE, ORIGIN_CONTINENT, SNAPSHOT
@@ -16,26 +17,56 @@ from skytally.sources.landed import read_flights, read_table
 MEDIUM_HAUL_FROM_KM = 1500
 LONG_HAUL_FROM_KM = 4000
 
+# About 120 MB to sort.
+_ROWS_PER_TASK = 1_000_000
+
 
 def _share_within(*keys: str) -> Column:
     return F.col("flights_number") / F.sum("flights_number").over(Window.partitionBy(*keys))
 
 
+def _first_from_depth(levels: list[str]) -> Column:
+    """The least depth at which a row is the first of its flight in its group; null if at none."""
+    in_order = Window.partitionBy("id").orderBy(*levels)
+    depth = F.when(F.isnull("id"), None).when(F.row_number().over(in_order) == 1, 0)
+    for number, level in enumerate(levels, 1):
+        depth = depth.when(~F.equal_null(level, F.lag(level).over(in_order)), number)
+    return depth
+
+
 def subtotals(flights: DataFrame) -> DataFrame:
-    """Flights, rows and mean distance by date, origin continent and airline, at every `depth`."""
+    """Flights, rows and mean distance by date, origin continent and airline, at every `depth`.
+
+    Rows are shuffled once, by flight. Marking a flight's first row in each group turns the exact
+    distinct counts of all depths into sums, so no task holds a table of ids.
+    """
     levels = ["date", "continent", AIRLINE]
+    amounts = {
+        "row_count": F.lit(1),
+        "km": F.col(DISTANCE),
+        "measured": F.isnotnull(DISTANCE).cast("int"),
+    }
+    rows = clean_flights(flights).withColumns({"continent": F.col(ORIGIN_CONTINENT), **amounts})
+    firsts = {f"flights_{n}": F.col("first_from") <= n for n in range(len(levels) + 1)}
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
     return (
-        clean_flights(flights)
-        .withColumnRenamed(ORIGIN_CONTINENT, "continent")
-        .rollup(*levels)
+        merge_hot(rows.select("id", *levels, *amounts), "id", list(amounts))
+        .repartition(task_count(flights, _ROWS_PER_TASK), "id")
+        .withColumn("first_from", _first_from_depth(levels))
+        .groupBy(*levels)
         .agg(
-            depth,
-            flights_number(),
-            F.count("*").alias("row_count"),
-            F.avg(DISTANCE).alias("average_km"),
+            *(F.sum(name).alias(name) for name in amounts),
+            *(F.count_if(test).alias(name) for name, test in firsts.items()),
+        )
+        .rollup(*levels)
+        .agg(depth, *(F.sum(name).alias(name) for name in (*amounts, *firsts)))
+        .select(
+            "depth",
+            *levels,
+            F.get(F.array(*firsts), "depth").alias("flights_number"),
+            "row_count",
+            F.try_divide("km", "measured").alias("average_km"),
         )
-        .select("depth", *levels, "flights_number", "row_count", "average_km")
     )
 
 

@@ -14,6 +14,7 @@ from skytally.plans.enrich import accepted, enrich
 from skytally.plans.extract import choose_polls
 from skytally.plans.indicators import airline_with_most_flights, longest_flight
 from skytally.reports.airlines import top_models_per_airline
+from skytally.reports.traffic import subtotals
 from skytally.schemas import COMPACTED, STRING, snapshot_record
 from skytally.sources.landed import read_polls
 from skytally.sources.scratch import materialize_together
@@ -153,3 +154,21 @@ def test_copies_of_a_hot_row_are_merged_before_they_are_dealt_out(spark, skewed,
     compact(as_flights(skewed), table)
     for rows in (merged, table.read()):
         assert bag(rows.groupBy("copies").count()) == {(ROWS // 3, 1): 1, (1, 2 * ROWS // 3): 1}
+
+
+def test_subtotals_keep_no_hash_table_of_flights(spark, plan_of):
+    plan = plan_of(subtotals(landed(spark, "flight", [flight("a"), flight("b")])))
+    keys = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan)
+    assert keys and not re.search(r"\bid#", " ".join(keys))
+
+
+@pytest.mark.parametrize("hot_id", ["hot", "N/A"])
+def test_subtotals_count_a_hot_flight_once_and_an_unknown_one_never(skewed, hot_id):
+    flights = as_flights(skewed.replace("hot", hot_id))
+    elsewhere = flights.withColumn("origin_airport_continent", F.lit("N/A"))
+    found = subtotals(flights.union(elsewhere)).withColumn("km", F.round("average_km", 6))
+    known = 2 * ROWS // 3 + (hot_id == "hot")
+    assert bag(found, "depth", "flights_number", "row_count", "km") == {
+        **{(depth, known, 2 * ROWS, 111.19): 1 for depth in (0, 1)},
+        **{(depth, known, ROWS, 111.19): 2 for depth in (2, 3)},
+    }
