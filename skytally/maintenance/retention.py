@@ -27,7 +27,8 @@ def purge(table: Table, target: str, days: int = 3, as_of: dt.date | None = None
         as_of = newest.date
     folder = next_version_folder(table.spark, target)
     kept = SnapshotTable(table.spark, folder, table.schema, table.format)
-    kept.append(within_days(table.read(), days, as_of))
+    rows = within_days(table.read(), days, as_of)
+    kept.for_copy_of(rows).append(rows)
     return kept
 
 

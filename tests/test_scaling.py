@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.maintenance.compaction import compact
+from skytally.maintenance.retention import purge
 from skytally.operators.dealing import merge_hot
 from skytally.operators.joins import lookup
 from skytally.operators.snapshots import Snapshot, between_hours
@@ -15,7 +16,7 @@ from skytally.plans.extract import choose_polls
 from skytally.plans.indicators import airline_with_most_flights, longest_flight
 from skytally.reports.airlines import top_models_per_airline
 from skytally.reports.traffic import subtotals
-from skytally.schemas import COMPACTED, STRING, snapshot_record
+from skytally.schemas import COMPACTED, LANDED, STRING, snapshot_record
 from skytally.sources.landed import read_polls
 from skytally.sources.scratch import materialize_together
 from skytally.sources.tables import SnapshotTable, Table
@@ -64,6 +65,16 @@ def as_flights(ids):
     return ids.select(F.col("id").cast("string")).withColumns(same)
 
 
+@pytest.fixture
+def history(spark, settings, tmp_path):
+    """One snapshot in four files that four tasks read. A shuffle would gather them in one."""
+    settings({"spark.sql.shuffle.partitions": "1", "spark.sql.files.openCostInBytes": "128m"})
+    table = SnapshotTable(spark, str(tmp_path / "history"), LANDED["flight"])
+    flights = as_flights(spark.range(80_000, numPartitions=4)).drop("date", "hour")
+    flights.write.parquet(f"{table.path}/date={DAY}/hour=08")
+    return table
+
+
 def test_an_indicator_reads_only_its_snapshot_and_its_columns(spark, small_dir, plan_of):
     plan = plan_of(airline_with_most_flights(spark, small_dir))
     assert re.search(r"PushedFilters: .*\(date,\d{4}-.*EqualTo\(hour,", plan)
@@ -172,3 +183,28 @@ def test_subtotals_count_a_hot_flight_once_and_an_unknown_one_never(skewed, hot_
         **{(depth, known, 2 * ROWS, 111.19): 1 for depth in (0, 1)},
         **{(depth, known, ROWS, 111.19): 2 for depth in (2, 3)},
     }
+
+
+def test_a_purge_copies_its_rows_without_a_shuffle(history, output):
+    assert purge(history, output).read().count() == history.read().count()
+    assert len(data_files(output)) == 4
+
+
+def test_a_copy_still_gathers_rows_that_lie_scattered(spark, output):
+    ids = spark.range(240, numPartitions=8)
+    flights = as_flights(ids).withColumn("hour", F.col("id").cast("int") % 3)
+    table = SnapshotTable(spark, output, LANDED["flight"], "csv")
+    table.copy_in(flights)
+    assert len(data_files(output)) == 3
+    assert bag(table.read(), "id", "hour") == bag(flights, "id", "hour")
+
+
+def test_a_copy_streams_interleaved_snapshots_and_leaves_the_session_as_it_was(spark, output):
+    ids = spark.range(240, numPartitions=1)
+    flights = as_flights(ids).withColumn("hour", F.col("id").cast("int") % 3)
+    table, before = SnapshotTable(spark, output, LANDED["flight"], "csv"), spark.conf.getAll
+    assert not table.for_copy_of(flights).shuffled
+    table.copy_in(flights)
+    table.copy_in(flights)
+    assert len(data_files(output)) == 3 and spark.conf.getAll == before
+    assert bag(table.read(), "id", "hour") == bag(flights, "id", "hour")
