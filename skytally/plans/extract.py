@@ -120,7 +120,7 @@ def read_store(spark: SparkSession, table: ExtractTable) -> DataFrame:
 
 def import_history(history: DataFrame, store: SnapshotTable) -> None:
     """Copy into the store the snapshots of `history` for which it has no folder yet."""
-    store.replace(trim_text(history.filter(~in_snapshots(store.snapshots()))))
+    store.copy_in(trim_text(history.filter(~in_snapshots(store.snapshots()))))
 
 
 def extract_job(
@@ -168,7 +168,7 @@ def snapshot_csv_round_trip(
 ) -> DataFrame:
     """Store the flight history as human-readable CSV snapshots, and read it back."""
     store = EtlConfig.under(output or new_folder(spark, "export")).flights.open(spark)
-    store.replace(trim_text(read_flights(spark, data_dir)))
+    store.copy_in(trim_text(read_flights(spark, data_dir)))
     return store.read()
 
 

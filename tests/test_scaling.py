@@ -12,7 +12,7 @@ from skytally.operators.dealing import merge_hot
 from skytally.operators.joins import lookup
 from skytally.operators.snapshots import Snapshot, between_hours
 from skytally.plans.enrich import accepted, enrich
-from skytally.plans.extract import choose_polls
+from skytally.plans.extract import choose_polls, import_history
 from skytally.plans.indicators import airline_with_most_flights, longest_flight
 from skytally.reports.airlines import top_models_per_airline
 from skytally.reports.traffic import subtotals
@@ -208,3 +208,10 @@ def test_a_copy_streams_interleaved_snapshots_and_leaves_the_session_as_it_was(s
     table.copy_in(flights)
     assert len(data_files(output)) == 3 and spark.conf.getAll == before
     assert bag(table.read(), "id", "hour") == bag(flights, "id", "hour")
+
+
+def test_the_history_is_imported_without_a_shuffle(spark, history, output):
+    store = SnapshotTable(spark, output, LANDED["flight"], "csv")
+    import_history(history.read(), store)
+    assert store.read().count() == history.read().count()
+    assert len(data_files(output)) == 4
