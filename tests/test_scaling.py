@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.maintenance.compaction import compact
+from skytally.maintenance.repair import repair_store
 from skytally.maintenance.retention import purge
 from skytally.operators.dealing import merge_hot
 from skytally.operators.joins import lookup
@@ -16,13 +17,13 @@ from skytally.plans.extract import choose_polls, import_history
 from skytally.plans.indicators import airline_with_most_flights, longest_flight
 from skytally.reports.airlines import top_models_per_airline
 from skytally.reports.traffic import subtotals
-from skytally.schemas import COMPACTED, LANDED, STRING, snapshot_record
+from skytally.schemas import COMPACTED, DISTANCE, LANDED, STRING, snapshot_record
 from skytally.sources.landed import read_polls
 from skytally.sources.scratch import materialize_together
 from skytally.sources.tables import SnapshotTable, Table
 from skytally.streaming.matching import match_timely
 from skytally.streaming.runner import run_stream
-from tests.builders import DAY, answer, at, bag, data_files, flight, landed, polls
+from tests.builders import DAY, airport, answer, at, bag, data_files, flight, landed, polls
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -215,3 +216,11 @@ def test_the_history_is_imported_without_a_shuffle(spark, history, output):
     import_history(history.read(), store)
     assert store.read().count() == history.read().count()
     assert len(data_files(output)) == 4
+
+
+def test_repaired_snapshots_are_stored_without_a_shuffle(spark, history, output):
+    rows = history.read().count()
+    airports = landed(spark, "airports", [airport("AAA", 1.0), airport("BBB", 3.0)])
+    repair_store(history, airports, output)
+    assert bag(history.read().groupBy(DISTANCE).count()) == {("222.39", rows): 1}
+    assert len(data_files(history.path)) == 4
