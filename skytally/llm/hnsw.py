@@ -5,14 +5,16 @@ prefix of them and node 0 is the entry. All links lie in one flat array: each no
 slots for the bottom layer and then `degree` for every layer above, with -1 in the unused ones.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from skytally.llm.arrays import ranges
+from skytally.llm.arrays import ranges, run_starts
 
 _NONE = -1
 _VALUES_AT_ONCE = 1 << 20
+_STEPS_PER_BEAM = 6
 
 
 def _row_blocks(rows: int, values_per_row: int) -> list[np.ndarray]:
@@ -39,10 +41,11 @@ def _select(vectors: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarr
     selected = np.empty((len(vectors), count), np.int32)
     for block in _row_blocks(len(vectors), width * max(width, vectors.shape[1])):
         offered = candidates[block]
-        scores = np.einsum("nd,ncd->nc", vectors[block], vectors[offered])
+        scores = np.einsum("nd,ncd->nc", vectors[block], vectors.take(offered, axis=0))
         scores[offered == _NONE] = -np.inf
         offered, scores = _pick(np.argsort(-scores, axis=1, kind="stable"), offered, scores)
-        shades = vectors[offered] @ vectors[offered].transpose(0, 2, 1) > scores[:, None, :]
+        rivals = vectors.take(offered, axis=0)
+        shades = rivals @ rivals.transpose(0, 2, 1) > scores[:, None, :]
         shaded = offered == _NONE
         for at in range(width - 1):
             shaded[:, at + 1 :] |= shades[:, at, at + 1 :] & ~shaded[:, at, None]
@@ -104,22 +107,46 @@ class Graph(NamedTuple):
         first = (level + 1) * self.degree if level else 0
         return self.offsets[nodes, None] + np.arange(first, (level + 2) * self.degree)
 
+    def _discover(
+        self, seen: np.ndarray, walkers: np.ndarray, nodes: np.ndarray, level: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Mark and return, by walker and once each, the unseen nodes that its `nodes` link to."""
+        marks, stride = seen.reshape(-1), seen.shape[1]
+        pairs = walkers[:, None] * stride + self.neighbours.take(self._slots(nodes, level))
+        pairs = np.sort(pairs.compress(~marks.take(pairs.ravel())))
+        pairs = pairs[run_starts(pairs)]
+        marks[pairs] = True
+        return np.divmod(pairs, stride)
+
+    def _score(
+        self, queries: np.ndarray, nodes: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's run of `nodes` and its inner products with them, as two padded tables."""
+        filled = np.arange(counts.max()) < counts[:, None]
+        near, scores = np.full(filled.shape, _NONE, np.int32), np.full(filled.shape, -np.inf)
+        runs = zip(queries, pairwise([0, *np.cumsum(counts).tolist()]))
+        products = [self.vectors.take(nodes[a:b], axis=0).dot(query) for query, (a, b) in runs]
+        near[filled], scores[filled] = nodes, np.concatenate(products)
+        return near, scores
+
     def _walk(self, queries: np.ndarray, beam: np.ndarray, scores: np.ndarray, level: int) -> None:
-        """Improve all beams in step, until none holds a node whose links it has not followed."""
+        """Improve all beams in step, until none holds a node whose links it has not followed.
+
+        Choosing a beam anew costs more than following one node's links, so a step follows several.
+        """
         active = np.arange(len(queries))
         # The extra column is where the empty slots point.
         seen = np.zeros((len(queries), len(self.vectors) + 1), bool)
         seen[:, _NONE] = seen[active[:, None], beam] = True
         waiting = scores.copy()
         while len(active):
-            best = waiting[active].argmax(axis=1)
-            waiting[active, best] = -np.inf
-            near = self.neighbours[self._slots(beam[active, best], level)]
-            row, column = np.nonzero(~seen[active[:, None], near])
-            query, node = active[row], near[row, column]
-            seen[query, node] = True
-            found = np.full(near.shape, -np.inf)
-            found[row, column] = np.einsum("nd,nd->n", queries[query], self.vectors[node])
+            best = _best(waiting[active], max(beam.shape[1] // _STEPS_PER_BEAM, 1))
+            row, column = np.nonzero(waiting[active[:, None], best] > -np.inf)
+            query, place = active[row], best[row, column]
+            waiting[query, place] = -np.inf
+            query, node = self._discover(seen, query, beam[query, place], level)
+            counts = np.bincount(query, minlength=len(queries))[active]
+            near, found = self._score(queries[active], node, counts)
             merged = [
                 np.hstack([held[active], new])
                 for held, new in ((scores, found), (waiting, found), (beam, near))

@@ -57,6 +57,24 @@ def test_recall_within_one_full_shard_of_structureless_vectors():
     assert np.mean([np.isin(wanted, got) for wanted, got in zip(truth, found)]) >= 0.9
 
 
+def test_a_walk_takes_far_fewer_steps_than_its_beam_has_places(monkeypatch):
+    random = np.random.default_rng(0)
+    queries, vectors = np.split(random.normal(size=(2020, 32)), [20])
+    graph = Graph.build(vectors, draw_levels(len(vectors), 16, random), 16, 64)
+    steps, slots = [], Graph._slots
+
+    def counted(self, nodes, level):
+        steps.append(level)
+        return slots(self, nodes, level)
+
+    monkeypatch.setattr(Graph, "_slots", counted)
+    found = graph.search(queries, 20, 128)
+    truth = np.argsort(-queries @ vectors.T)[:, :20]
+    assert 0 < steps.count(0) < 32
+    assert all(len(set(nodes)) == 20 for nodes in found)
+    assert np.mean([np.isin(wanted, got) for wanted, got in zip(truth, found)]) >= 0.99
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
     rows = [(0, [1, 0]), (5, [2, 1]), (3, [2, 1]), (3, [2, 1]), (4, [2, -9]), (6, [-1, 0])]
