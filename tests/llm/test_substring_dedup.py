@@ -102,6 +102,16 @@ def test_all_repeated_byte_strings_are_removed(spark, rows, window, shard):
         assert [edge for span in result["spans"] for edge in span.values()] == span_edges(removed)
 
 
+def test_a_shared_passage_is_cut_by_its_bytes_and_not_its_words(spark):
+    many_words = " ".join(f"w{number:02}" for number in range(100))
+    few_words = "x" + " ".join(f"{number:039}" for number in range(10))
+    assert (len(many_words), len(few_words)) == (399, 400)
+    rows = numbered([f"({many_words})", f"[{many_words}]", f"({few_words})", f"[{few_words}]"])
+    found = results(remove_repeated_bytes(corpus(spark, rows)), rows)
+    assert [result["n_removed"] for result in found] == [0, 0, 400, 400]
+    assert [result["kept_bytes"] for result in found] == [*map(text_of, rows[:2]), b"()", b"[]"]
+
+
 def test_a_long_periodic_text_is_nearly_all_repeats(spark):
     documents = corpus(spark, numbered(["ha " * 200_000]))
     assert remove_repeated_phrases(documents).first().text == "ha "
